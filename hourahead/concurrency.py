@@ -1,0 +1,23 @@
+"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the actions in threads and return their results in order.
+
+    The threads inherit the caller's job group and scheduler pool, so cancelling the caller
+    cancels them too. If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

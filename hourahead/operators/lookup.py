@@ -1,0 +1,60 @@
+"""Joining many rows to one row per key, when a single key may hold most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hourahead.storage.scratch import checkpoint
+
+# A dimension is broadcast only if it has at most this many cells: about 40 MB of numbers.
+MAX_BROADCAST_CELLS = 5_000_000
+# Beyond that, a key is split over as many tasks as it needs to leave each about this many rows.
+ROWS_PER_TASK = 2_000_000
+# Only this many keys are split, the largest. Any other key has under 1/10,000 of the rows.
+MAX_HOT_KEYS = 10_000
+
+
+def join_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Attach to each fact the dimension's row for its keys, without a hot key stalling the join.
+
+    The dimension holds one row of fixed-width values per key. It is computed once and counted:
+    a small one is broadcast, and a large one is joined with salted keys. If `facts` is a stream,
+    pass rows with a like spread of keys as `sized_like`. Without keys, the dimension's only row
+    applies to all facts.
+    """
+    if not keys:
+        only = dimension.first() or [None] * len(dimension.columns)
+        cells = zip(dimension.schema, only)
+        return facts.withColumns({f.name: F.lit(cell).cast(f.dataType) for f, cell in cells})
+    dimension = checkpoint(dimension)
+    if dimension.count() * len(dimension.columns) <= MAX_BROADCAST_CELLS:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return _join_salted(facts, dimension, keys, how, facts if sized_like is None else sized_like)
+
+
+def _join_salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, sized_like: DataFrame
+) -> DataFrame:
+    """Deal a hot key's facts out over several salts, and repeat its dimension row for each."""
+    key_hash = F.xxhash64(*keys).alias("_key")
+    sizes = sized_like.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_salts"))
+    hot = checkpoint(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        sized = side.select("*", key_hash).join(F.broadcast(hot), "_key", "left")
+        return sized.fillna(1, ["_salts"]).drop("_key")
+
+    # The partition number separates exact copies of a row, and is the same when a task is retried.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    left = with_salts(facts).withColumn("_salt", salt).drop("_salts")
+    right = with_salts(dimension).withColumn("_salt", every_salt).drop("_salts")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
