@@ -19,20 +19,14 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"timestamp_ntz '{moment.isoformat()}'")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from `start` to `end`."""
-    return (end - start).cast("long")
-
-
-def midpoint(start: Column, end: Column) -> Column:
-    """The last instant that is no nearer to `end` than to the earlier `start`."""
-    ticks = F.call_function("div", end - start, F.lit(2 * TICK))
-    return start + F.lit(TICK) * ticks
+def whole_steps(start: Column, end: Column, step: timedelta) -> Column:
+    """How many whole steps lie between `start` and `end`."""
+    return F.call_function("div", end - start, F.lit(step))
 
 
 def block_number(ts: Column, width: timedelta) -> Column:
     """The number of the block that holds `ts`, when time is cut into blocks of equal width."""
-    return F.floor(seconds_between(wall_clock(datetime.min), ts) / width.total_seconds())
+    return whole_steps(wall_clock(datetime.min), ts, width)
 
 
 def month_number(ts: Column | str) -> Column:

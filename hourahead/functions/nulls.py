@@ -16,6 +16,7 @@ def null_count(column: str) -> Column:
     return F.expr(f"count_if(`{column}` is null)")
 
 
-def null_names(columns: Sequence[str]) -> Column:
-    """The names of the row's null columns, separated by commas."""
-    return F.concat_ws(",", *(F.expr(f"nvl2(`{name}`, null, '{name}')") for name in columns))
+def null_names(columns: Sequence[str], *more: Column) -> Column:
+    """The names of the row's null columns and any `more` arrays of names, joined by commas."""
+    names = (F.expr(f"nvl2(`{name}`, null, '{name}')") for name in columns)
+    return F.concat_ws(",", *names, *more)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hourahead.functions.clock import wall_clock
 
-# Spark's own cast also takes "1d", "0x1p3" and "Infinity", which no meter means as numbers.
+# Spark's own cast also takes "1d", "0x1p3" and "Infinity", which no meter means as numbers, and it
+# costs an exception for every text that it refuses. So texts are first held against a pattern.
 _NUMBER = r"\A[\s\p{Z}]*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)[\s\p{Z}]*+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?\z"
 
@@ -18,7 +19,7 @@ _SECONDS_PER_DAY = 86_400
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with any space around it ignored."""
-    number = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    number = F.nullif(F.regexp_extract(text, _NUMBER, 1), F.lit("")).cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 

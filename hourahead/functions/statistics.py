@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def pearson(x: str, y: str) -> Column:
-    """Aggregate: `n_pairs` and `pearson_r` over the rows in which both columns are present.
+def pearson(x: Column, y: Column) -> Column:
+    """Aggregate: the correlation of two columns that are null in the same rows.
 
-    The correlation is null if either side is constant. That is judged by the extremes, because
-    rounding can leave the variance of equal values just above zero.
+    It is null if either side is constant, where `corr` would fail. That is judged by the extremes,
+    because rounding can leave the variance of equal values just above zero.
     """
-    x, y = f"`{x}`", f"`{y}`"
-    paired = f"filter (where {x} is not null and {y} is not null)"
-    varies = " and ".join(f"min({side}) {paired} < max({side}) {paired}" for side in (x, y))
-    r = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
-    return F.expr(f"struct(count(*) {paired} as n_pairs, if({varies}, {r}, null) as pearson_r)")
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def fences(

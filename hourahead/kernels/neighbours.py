@@ -7,14 +7,14 @@ bound shows that no further donor can beat those it has found. Most pairs are ne
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pairs compared in one vectorised step; small enough for the arrays to stay in the CPU's cache.
-_PAIRS_PER_STEP = 1 << 16
+_PAIRS_PER_STEP = 1 << 14
 # A neighbour is held as `distance + 1j * row`. NumPy sorts complex numbers by their real and then
 # their imaginary part, and rows are in time order, so equal distances go to the earlier donor.
 _NO_NEIGHBOUR = complex(np.inf, 0)
@@ -27,6 +27,14 @@ class _Rows:
     tile: np.ndarray
     time: np.ndarray
     values: np.ndarray
+    _sorted: dict = field(default_factory=dict)
+
+    def along(self, axis: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in order of tile and one measure, and each row's place in that order."""
+        if axis not in self._sorted:
+            order = np.lexsort((self.values[axis], self.tile))
+            self._sorted[axis] = order, np.argsort(order)
+        return self._sorted[axis]
 
 
 @dataclass(frozen=True)
@@ -110,8 +118,8 @@ class DonorSearch:
     ) -> np.ndarray:
         """Improve `best` by walking up and down the donors, sorted by tile and then by `axis`."""
         coordinate = rows.values[axis]
-        place = rows.tile + 1j * coordinate
-        donors = donors[np.argsort(place[donors])]
+        order, place = rows.along(axis)
+        donors = order[np.sort(place[donors])]
         above = np.searchsorted(place[donors], place[receivers])
         cursors = {1: above, -1: above - 1}
         least_weight = len(rows.values) / np.sum(~np.isnan(rows.values[:, receivers]), axis=0)
@@ -127,7 +135,8 @@ class DonorSearch:
                     continue
                 for part in np.array_split(walking, 1 + len(walking) * stride // _PAIRS_PER_STEP):
                     steps = cursor[part, None] + direction * np.arange(stride)
-                    met = self._measure(rows, receivers[part, None], donors.take(steps, mode="clip"))
+                    passed = donors.take(steps, mode="clip")
+                    met = self._measure(rows, receivers[part, None], passed)
                     met[~_within(steps, donors)] = _NO_NEIGHBOUR
                     best[part] = np.partition(np.hstack([best[part], met]), self.k - 1)[:, : self.k]
                 cursor[walking] += direction * stride
@@ -137,11 +146,13 @@ class DonorSearch:
     def _measure(self, rows: _Rows, receivers: np.ndarray, donors: np.ndarray) -> np.ndarray:
         """The donors as neighbours of the receivers, or as none where they are out of reach."""
         total = np.zeros(donors.shape)
-        shared = np.zeros(donors.shape, dtype=np.int16)
+        shared = np.full(donors.shape, len(rows.values), dtype=np.int16)
         for measure in rows.values:
-            squared = (measure.take(donors) - measure[receivers]) ** 2
-            shared += ~np.isnan(squared)
-            total += np.fmax(squared, 0)
+            squared = np.square(measure.take(donors) - measure[receivers])
+            missing = np.isnan(squared)
+            squared[missing] = 0
+            shared -= missing
+            total += squared
         in_reach = rows.tile[donors] == rows.tile[receivers]
         if self.radius_hours is not None:
             apart = np.abs(rows.time[donors] - rows.time[receivers])

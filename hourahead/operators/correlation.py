@@ -1,6 +1,6 @@
 """Correlations that justify the choice of features. Each report takes a single aggregation."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ def covariate_correlation(
 ) -> DataFrame:
     """How closely each series' raw demand follows the nearest observation of each covariate."""
     matched = join_asof_nearest(readings.select(*keys, "ts", value), weather, covariates, keys=keys)
-    return _correlate(matched, [({"covariate": name}, name, value) for name in covariates], keys)
+    return _correlate(matched, [(name, value) for name in covariates], keys, covariate=covariates)
 
 
 def demand_by_temperature(
@@ -50,8 +50,9 @@ def demand_by_temperature(
 
 def pairwise_correlation(rows: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     """The correlation of every two measures over all rows, to show which are redundant."""
-    pairs = [({"measure_a": a, "measure_b": b}, a, b) for a, b in combinations(sorted(measures), 2)]
-    return _correlate(rows, pairs, keys=())
+    pairs = list(combinations(sorted(measures), 2))
+    firsts, seconds = zip(*pairs)
+    return _correlate(rows, pairs, (), measure_a=firsts, measure_b=seconds)
 
 
 def autocorrelation(
@@ -61,20 +62,26 @@ def autocorrelation(
     keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """How closely each series' demand follows itself, so many rows earlier."""
-    pairs = [({"lag_rows": n}, lag_column(n), value) for n in lags]
-    return _correlate(lag_features(hourly, lags, value, keys), pairs, keys)
+    pairs = [(lag_column(n), value) for n in lags]
+    return _correlate(lag_features(hourly, lags, value, keys), pairs, keys, lag_rows=lags)
 
 
 def _correlate(
-    rows: DataFrame, pairs: Iterable[tuple[dict, str, str]], keys: Sequence[str]
+    rows: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str], **labels: Sequence
 ) -> DataFrame:
-    """One row per group and pair of columns, under that pair's labels."""
-    entries = [
-        F.struct(
-            F.struct(*(F.lit(label).alias(name) for name, label in labels.items())).alias("labels"),
-            pearson(x, y).alias("figures"),
-        )
-        for labels, x, y in pairs
-    ]
-    totals = rows.groupBy(*keys).agg(F.array(*entries).alias("entries"))
-    return totals.select(*keys, F.inline("entries")).select(*keys, "labels.*", "figures.*")
+    """Per group and pair of columns: the pair's entry of each label, `n_pairs` and `pearson_r`.
+
+    The pairs become rows for a moment before the map-side aggregation. That is many times faster
+    than one aggregate per pair, whose generated code grows too large for the JVM to compile.
+    """
+    xs = ", ".join(f"nvl2(`{y}`, `{x}`, null)" for x, y in pairs)
+    ys = ", ".join(f"nvl2(`{x}`, `{y}`, null)" for x, y in pairs)
+    sides = rows.selectExpr(*keys, f"array({xs}) as xs", f"array({ys}) as ys")
+    points = sides.selectExpr(*keys, "ys", "posexplode(xs) as (pair, x)")
+    pair, x, y = F.col("pair"), F.col("x"), F.expr("ys[pair]")
+    figures = points.groupBy(*keys, pair).agg(
+        *(F.lit(list(values))[pair].alias(name) for name, values in labels.items()),
+        F.count(x).alias("n_pairs"),
+        pearson(x, y).alias("pearson_r"),
+    )
+    return figures.drop("pair")

@@ -42,6 +42,16 @@ def fill_gaps(
     )
 
 
+def fill_array_gaps(rows: DataFrame, column: str, keys: Sequence[str], order: str) -> DataFrame:
+    """`fill_gaps` for each entry of an array column, in series as short as one row per year."""
+    in_order, arrays = Window.partitionBy(*keys).orderBy(order), F.collect_list(column)
+    # The sources of a value, best first: this row, the earlier ones backwards, then all forwards.
+    sources = F.concat(F.reverse(arrays.over(_so_far(in_order))), arrays.over(_whole(in_order)))
+    first_present = "(found, source) -> zip_with(found, source, (a, b) -> coalesce(a, b))"
+    filled = F.expr(f"aggregate(_sources, get(_sources, 0), {first_present})")
+    return rows.withColumn("_sources", sources).withColumn(column, filled).drop("_sources")
+
+
 def fill_raw_gaps(
     rows: DataFrame, columns: Sequence[str], tie_break: str, keys: Sequence[str] = SERIES
 ) -> DataFrame:

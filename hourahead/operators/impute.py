@@ -99,7 +99,10 @@ class KnnImputer:
             for i, name in enumerate(targets)
         }
         roles = {"_donor": is_donor, "_receiver": any_null(targets)}
-        return hourly.withColumns(roles).withColumns(means)
+        # The rows are used twice, for the search and for its result. Stating that the keys are not
+        # null, as a join would infer for one use only, lets both uses share this one shuffle.
+        by_series = hourly.where(~any_null(self.keys)).repartition(*self.keys)
+        return by_series.withColumns(roles).withColumns(means)
 
     def _from_donors(self, prepared: DataFrame, targets: Sequence[str]) -> DataFrame:
         """The estimates of the cells that have donors."""

@@ -1,60 +1,52 @@
-"""From published economic indicators to a yearly dimension with one column per indicator.
+"""From published economic indicators to a yearly dimension.
 
-Indicator names are long and hold any punctuation, so their columns go by the aliases `econ_0`,
-`econ_1` and so on, in the code point order of the names.
+Indicator names are long and hold any punctuation, so the selected ones go by the aliases `econ_0`,
+`econ_1` and so on, in the code point order of the names. An area's values for one year travel as
+the single array `econ`, in that order, which keeps plans small however many indicators there are;
+`spread_indicators` turns it into one column per alias.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.operators.fill import fill_gaps
+from hourahead.operators.fill import fill_array_gaps
 from hourahead.settings import Indicators
 
-# Every selected indicator becomes a column and a feature, which only works for so many.
-MAX_INDICATORS = 2_000
+# Every selected indicator becomes a feature, which only works for so many.
+MAX_INDICATORS = 1_000
 
 _YEAR_COLUMN = re.compile(r"y([0-9]{4})|([0-9]+)")
 _ALIAS = re.compile(r"econ_[0-9]+")
 
 
-def aliases_of(names: Sequence[str]) -> list[str]:
-    """The column names that stand for the given indicator names."""
-    return [f"econ_{position}" for position in range(len(names))]
-
-
-def alias_columns(df: DataFrame) -> list[str]:
-    """The columns of `df` that hold indicators."""
-    return [name for name in df.columns if _ALIAS.fullmatch(name)]
+@dataclass(frozen=True)
+class AnnualDimension:
+    """Rows of `area_id`, `year` and `econ`, and the indicator behind each entry of `econ`."""
 
+    rows: DataFrame
+    names: Sequence[str]
 
-def indicator_array(df: DataFrame) -> Column:
-    """The indicator columns of `df` as the one column `econ`, whose type never changes."""
-    return F.expr(f"cast(array({', '.join(alias_columns(df))}) as array<double>) as econ")
 
-
-def pack_indicators(df: DataFrame, after: str) -> DataFrame:
-    """Replace the indicator columns by their `indicator_array`, placed after the given column."""
-    others = [name for name in df.columns if not _ALIAS.fullmatch(name)]
-    place = others.index(after) + 1
-    return df.select(*others[:place], indicator_array(df), *others[place:])
+def aliases_of(names: Sequence[str]) -> list[str]:
+    """The column names that stand for the given indicator names."""
+    return [f"econ_{position}" for position in range(len(names))]
 
 
 def unpivot_years(
     wide: DataFrame, ids: Sequence[str] = ("area_id", "indicator_name", "indicator_code")
 ) -> DataFrame:
     """One row of `year` and `value` per row and year column, named like `2015` or `y2015`."""
-    matches = filter(None, map(_YEAR_COLUMN.fullmatch, wide.columns))
-    years = {match[0]: match[1] or match[2] for match in matches}
-    if not years:
+    matches = list(filter(None, map(_YEAR_COLUMN.fullmatch, wide.columns)))
+    if not matches:
         raise ValueError(f"no year columns among {wide.columns}")
-    typed = wide.selectExpr(
-        *ids, *(f"try_cast(`{name}` as double) as `{year}`" for name, year in years.items())
-    )
-    long = typed.unpivot(list(ids), None, "year", "value")
-    return long.withColumn("year", F.col("year").cast("int"))
+    years = ", ".join(str(int(match[1] or match[2])) for match in matches)
+    values = ", ".join(f"try_cast(`{match[0]}` as double)" for match in matches)
+    cells = wide.selectExpr(*ids, f"posexplode(array({values})) as (position, value)")
+    return cells.selectExpr(*ids, f"array({years})[position] as year", "value")
 
 
 def yearly_values(indicators: DataFrame) -> DataFrame:
@@ -82,48 +74,75 @@ def relevant_values(indicators: DataFrame, settings: Indicators = Indicators())
 
 def indicator_names(values: DataFrame) -> list[str]:
     """The distinct indicator names, in the order of their aliases. Runs a job."""
-    found = values.select("indicator_name").distinct().orderBy("indicator_name")
-    names = [row.indicator_name for row in found.take(MAX_INDICATORS + 1)]
-    if len(names) > MAX_INDICATORS:
+    found = values.select("indicator_name").distinct().take(MAX_INDICATORS + 1)
+    if len(found) > MAX_INDICATORS:
         raise ValueError(f"over {MAX_INDICATORS} indicators are selected; narrow the keywords")
-    return names
+    return sorted(row.indicator_name for row in found)
 
 
-def alias_indicators(values: DataFrame, names: Sequence[str]) -> DataFrame:
+def alias_indicators(values: DataFrame) -> DataFrame:
     """Each indicator's alias, with the number of areas and the span of years that it covers."""
     return values.groupBy("indicator_name").agg(
-        _translate("indicator_name", names, aliases_of(names)).alias("alias"),
+        F.format_string("econ_%d", _position(indicator_names(values))).alias("alias"),
         F.count_distinct("area_id").alias("n_areas"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
 
 
-def pivot_indicators(values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per area and year, with the mean of each indicator's values under its alias."""
-    aliased = values.withColumn("alias", _translate("indicator_name", names, aliases_of(names)))
-    return aliased.groupBy("area_id", "year").pivot("alias", aliases_of(names)).avg("value")
+def pivot_indicators(values: DataFrame) -> AnnualDimension:
+    """One row per area and year that has any value, with the mean of each indicator's values."""
+    names = indicator_names(values)
+    means = values.groupBy("area_id", "year", _position(names).alias("position")).agg(
+        F.avg("value").alias("mean")
+    )
+    found = "map_from_entries(collect_list(struct(position, mean))) as found"
+    years = means.repartition("area_id").groupBy("area_id", "year").agg(F.expr(found))
+    econ = f"transform(array_repeat(0, {len(names)}), (_, i) -> try_element_at(found, i)) as econ"
+    return AnnualDimension(years.selectExpr("area_id", "year", econ), names)
 
 
 def annual_indicators(
-    values: DataFrame, names: Sequence[str], settings: Indicators = Indicators()
-) -> DataFrame:
-    """The pivot with its gaps filled, clipped afterwards so that outer years can fill inner ones."""
-    filled = fill_gaps(pivot_indicators(values, names), aliases_of(names), ["area_id"], "year")
-    return filter_year_range(filled, settings.first_year, settings.last_year)
+    indicators: DataFrame, settings: Indicators = Indicators()
+) -> AnnualDimension:
+    """Select, pivot and fill the indicators. Clipping comes last, so outer years can fill too."""
+    pivoted = pivot_indicators(relevant_values(indicators, settings))
+    filled = fill_array_gaps(pivoted.rows, "econ", ["area_id"], "year")
+    clipped = filter_year_range(filled, settings.first_year, settings.last_year)
+    return AnnualDimension(clipped, pivoted.names)
 
 
-def unpivot_aliases(annual: DataFrame, names: Sequence[str]) -> DataFrame:
+def unpivot_dimension(annual: AnnualDimension) -> DataFrame:
     """The values of a yearly dimension as one row each, with `indicator_name` and `alias`."""
-    by_alias = F.map_from_arrays(_strings(aliases_of(names)), indicator_array(annual))
-    cells = annual.select("area_id", "year", F.explode(by_alias).alias("alias", "value"))
-    name = _translate("alias", aliases_of(names), names).alias("indicator_name")
-    return cells.where("value is not null").select("area_id", "year", name, "alias", "value")
+    cells = annual.rows.select("area_id", "year", F.posexplode("econ").alias("position", "value"))
+    return cells.where("value is not null").select(
+        "area_id",
+        "year",
+        _strings(annual.names)[F.col("position")].alias("indicator_name"),
+        F.format_string("econ_%d", "position").alias("alias"),
+        "value",
+    )
+
+
+def spread_indicators(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `econ` by one column per alias, in its place."""
+    spread = [f"econ[{position}] as {alias}" for position, alias in enumerate(aliases_of(names))]
+    place = df.columns.index("econ")
+    kept = [f"`{name}`" for name in df.columns]
+    return df.selectExpr(*kept[:place], *spread, *kept[place + 1 :])
+
+
+def pack_indicators(df: DataFrame, after: str) -> DataFrame:
+    """The reverse of `spread_indicators`, which puts `econ` after the given column."""
+    aliases = ", ".join(filter(_ALIAS.fullmatch, df.columns))
+    kept = [f"`{name}`" for name in df.columns if not _ALIAS.fullmatch(name)]
+    kept.insert(kept.index(f"`{after}`") + 1, f"cast(array({aliases}) as array<double>) as econ")
+    return df.selectExpr(kept)
 
 
 def _strings(texts: Sequence[str]) -> Column:
     return F.lit(list(texts)).cast("array<string>")
 
 
-def _translate(column: str, old: Sequence[str], new: Sequence[str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(_strings(old), _strings(new)), column)
+def _position(names: Sequence[str]) -> Column:
+    return (F.array_position(_strings(names), F.col("indicator_name")) - 1).cast("int")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.columns import SERIES
-from hourahead.functions.clock import HOUR, TICK, block_number, midpoint
+from hourahead.functions.clock import HOUR, TICK, block_number
 from hourahead.functions.nulls import null_names
-from hourahead.operators.fill import fill_gaps
-from hourahead.operators.indicators import alias_columns, indicator_array
+from hourahead.operators.fill import fill_array_gaps, fill_gaps
+from hourahead.operators.indicators import AnnualDimension
 
 # The as-of join cuts time into blocks of this many tolerances. Wider blocks repeat fewer
 # observations across their edges, but compare each reading with more of them.
@@ -36,38 +36,56 @@ def latest_observations(weather: DataFrame, keys: Sequence[str] = SERIES) -> Dat
 
 
 def join_annual(
-    hourly: DataFrame, grids: DataFrame, annual: DataFrame, keys: Sequence[str] = SERIES
+    hourly: DataFrame, grids: DataFrame, annual: AnnualDimension, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Attach each series' `area_id` and that area's indicators for the calendar year of `ts`.
+    """Attach each series' `area_id`, and that area's indicators for the year of `ts` as `econ`.
 
     An area's years are packed into one cell and joined to the register of series first. The hours
     then move only by series, never by area, so a large area makes no large task.
     """
-    years = F.map_from_entries(F.collect_list(F.struct("year", indicator_array(annual))))
-    by_area = annual.groupBy("area_id").agg(years.alias("_years"))
+    by_area = _pack_years(annual.rows, ["area_id"], ["econ"])
     by_series = grids.select(*keys, "area_id").join(by_area, "area_id", "left")
-    joined = hourly.join(by_series, list(keys), "left")
-    this_year = joined.withColumn("_values", F.try_element_at("_years", F.year("ts")))
-    values = (f"_values[{i}] as {alias}" for i, alias in enumerate(alias_columns(annual)))
-    return this_year.selectExpr("*", *values).drop("_years", "_values")
+    econ = f"coalesce(_year.econ, array_repeat(double(null), {len(annual.names)})) as econ"
+    return _attach_year(hourly, by_series, keys).selectExpr("*", econ).drop("_year")
 
 
 def merge_sources(
     hourly: DataFrame,
     weather: DataFrame,
     grids: DataFrame,
-    annual: DataFrame,
+    annual: AnnualDimension,
     keys: Sequence[str] = SERIES,
 ) -> DataFrame:
-    """Add weather and yearly indicators to each hour, and fill their gaps within each series.
+    """Add weather and `econ` to each hour, and fill their gaps from the series' other hours.
 
-    `filled` names each hour's columns that were null before filling.
+    `filled` names each hour's columns and aliases that were null before filling. Indicators are
+    the same all year, so they are filled once for each year that a series has, not for each hour.
     """
+    years = hourly.groupBy(*keys, F.year("ts").alias("year")).agg(F.min("ts").alias("ts"))
+    gaps = F.expr("array_compact(transform(econ, (value, i) -> nvl2(value, null, 'econ_' || i)))")
+    published = join_annual(years, grids, annual, keys).withColumn("gaps", gaps)
+    complete = fill_array_gaps(published, "econ", keys, "year")
+    by_series = _pack_years(complete, keys, ["econ", "gaps"])
+
     with_weather = join_covariates(hourly, latest_observations(weather, keys), keys)
-    joined = join_annual(with_weather, grids, annual, keys).drop("area_id")
-    figures = [name for name in joined.columns if name not in (*keys, "ts")]
+    figures = [name for name in with_weather.columns if name not in (*keys, "ts")]
+    joined = _attach_year(with_weather, by_series, keys).withColumns(
+        {"econ": F.col("_year.econ"), "filled": null_names(figures, F.col("_year.gaps"))}
+    )
     added = [name for name in figures if name not in hourly.columns]
-    return fill_gaps(joined.withColumn("filled", null_names(figures)), added, keys)
+    return fill_gaps(joined.drop("_year"), added, keys)
+
+
+def _pack_years(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key, with the map `_years` from each year to its row's columns."""
+    years = F.map_from_entries(F.collect_list(F.struct("year", F.struct(*columns))))
+    return rows.groupBy(*keys).agg(years.alias("_years"))
+
+
+def _attach_year(hourly: DataFrame, packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each hour, as `_year`, what `_pack_years` holds for its series and calendar year."""
+    joined = hourly.join(packed, list(keys), "left")
+    return joined.selectExpr("* except (_years)", "try_element_at(_years, year(ts)) as _year")
 
 
 def join_asof_nearest(
@@ -87,31 +105,36 @@ def join_asof_nearest(
     block of time finds at most one partner per reading and needs no ranking afterwards.
     """
     payload = ["obs_id", *measures]
-    width = max(_TOLERANCES_PER_BLOCK * tolerance, timedelta(seconds=1))
-    ts, observed = F.col("ts"), F.col("weather_ts")
+    reach = tolerance // TICK
+    width = _TOLERANCES_PER_BLOCK * max(reach, 1)
+    instant = block_number(F.col("ts"), TICK)
 
-    times = weather.groupBy(*keys, ts.alias("weather_ts")).agg(
+    times = weather.groupBy(*(F.col(key).alias(f"_weather_{key}") for key in keys), "ts").agg(
+        instant.alias("_observed"),
         *(F.expr(f"min_by(`{name}`, obs_id) as _first_{i}") for i, name in enumerate(payload)),
         *(F.expr(f"max_by(`{name}`, obs_id) as _last_{i}") for i, name in enumerate(payload)),
     )
-    reach = times.withColumns({"_from": observed - tolerance, "_to": observed + tolerance})
-    blocks = F.sequence(block_number(F.col("_from"), width), block_number(F.col("_to"), width))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(observed)
-    stretches = reach.withColumn("_block", F.explode(blocks)).withColumns(
-        {
-            "_from": F.greatest("_from", midpoint(F.lag(observed).over(in_block), observed) + TICK),
-            "_to": F.least("_to", midpoint(observed, F.lead(observed).over(in_block))),
-        }
+    blocks = f"sequence((_observed - {reach}) div {width}, (_observed + {reach}) div {width})"
+    block = [*(f"_weather_{key}" for key in keys), "_weather_block"]
+    in_order = Window.partitionBy(*block).orderBy("_observed")
+    stretches = (
+        times.withColumnRenamed("ts", "weather_ts")
+        .withColumn("_weather_block", F.explode(F.expr(blocks)))
+        .withColumn("_previous", F.lag("_observed").over(in_order))
+        .withColumn("_next", F.lead("_observed").over(in_order))
+        .selectExpr(
+            "*",
+            f"greatest(_observed - {reach}, (_previous + _observed) div 2 + 1) as _from",
+            f"least(_observed + {reach}, (_observed + _next) div 2) as _to",
+        )
+        .hint("merge")
     )
 
-    left = readings.withColumn("_reading_block", block_number(ts, width))
-    right = stretches.withColumnsRenamed({key: f"_weather_{key}" for key in keys})
-    on = [F.col(key) == F.col(f"_weather_{key}") for key in keys]
-    on += [F.col("_reading_block") == F.col("_block"), ts.between(F.col("_from"), F.col("_to"))]
+    placed = readings.withColumn("_read", instant).selectExpr("*", f"_read div {width} as _block")
+    on = [F.col(mine) == F.col(theirs) for mine, theirs in zip([*keys, "_block"], block)]
+    matched = placed.join(stretches, [*on, F.expr("_read >= _from and _read <= _to")], "left")
     obs_id, *values = (
-        F.expr(f"if(weather_ts <= ts, _last_{i}, _first_{i}) as `{name}`")
+        F.expr(f"if(_observed <= _read, _last_{i}, _first_{i}) as `{name}`")
         for i, name in enumerate(payload)
     )
-    return left.join(right.hint("merge"), on, "left").select(
-        *readings.columns, obs_id, observed, *values
-    )
+    return matched.select(*readings.columns, obs_id, "weather_ts", *values)

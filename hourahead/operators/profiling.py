@@ -1,13 +1,14 @@
 """Reports on the completeness, timing and seasonality of data before it is cleaned."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hourahead.columns import DEMAND, SERIES
 from hourahead.functions.calendar import seasons
-from hourahead.functions.clock import HOUR, seconds_between
+from hourahead.functions.clock import HOUR, whole_steps
 from hourahead.functions.nulls import null_count
 from hourahead.operators.features import in_time_order
 from hourahead.operators.selection import drop_undated
@@ -79,7 +80,7 @@ def infer_frequency(hours: DataFrame, head: int = 100, keys: Sequence[str] = SER
     steps = hours.select(
         *keys,
         F.row_number().over(window).alias("row_no"),
-        seconds_between(F.lag("ts").over(window), F.col("ts")).alias("step"),
+        whole_steps(F.lag("ts").over(window), F.col("ts"), timedelta(seconds=1)).alias("step"),
     )
 
     def if_even(step: Column) -> Column:
@@ -100,7 +101,7 @@ def hourly_gaps(hours: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         *keys,
         start.alias("gap_start"),
         (resumed - HOUR).alias("gap_end"),
-        F.floor(seconds_between(start, resumed) / HOUR.total_seconds()).alias("missing_hours"),
+        whole_steps(start, resumed, HOUR).alias("missing_hours"),
     )
 
 

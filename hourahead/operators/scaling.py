@@ -7,24 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def feature_array(features: Sequence[str]) -> Column:
+    """The named columns as the one column `unscaled`, an array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)}) as unscaled")
+
+
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, numbered from 1: the count, mean and scale of its values, all series pooled.
 
     The scale is the population standard deviation, or 1 if all values are equal. A feature
     without values has neither mean nor scale.
     """
-    values = ", ".join(f"double(`{name}`)" for name in features)
+    return fit_scaler_on_arrays(train.select(feature_array(features)), features)
+
+
+def fit_scaler_on_arrays(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`fit_scaler` for rows that hold their `feature_array` already."""
     # One row of nulls lists every feature even when there are no train rows.
-    blank = train.sparkSession.range(1).selectExpr(f"array_repeat(double(null), {len(features)})")
-    rows = train.selectExpr(f"array({values}) as row").union(blank)
-    cells = rows.select(F.posexplode("row").alias("position", "value"))
-    is_constant = F.min("value") == F.max("value")
+    blank = train.sparkSession.sql(f"select array_repeat(double(null), {len(features)})")
+    cells = train.select("unscaled").union(blank).selectExpr("posexplode(unscaled) as (position, x)")
     figures = cells.groupBy("position").agg(
         F.lit(list(features))[F.col("position")].alias("feature"),
-        (F.col("position") + 1).alias("feature_no"),
-        F.count("value").alias("n_values"),
-        F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean_value"),
-        F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")).alias("scale"),
+        F.expr("position + 1 as feature_no"),
+        F.expr("count(x) as n_values"),
+        F.expr("if(min(x) = max(x), min(x), avg(x)) as mean_value"),
+        F.expr("if(min(x) = max(x), 1, stddev_pop(x)) as scale"),
     )
     return figures.drop("position")
 
@@ -43,14 +50,22 @@ class Scaler:
         rows = sorted(figures.collect(), key=lambda row: row.feature_no)
         return cls(*([row[name] for row in rows] for name in ("feature", "mean_value", "scale")))
 
-    def columns(self) -> dict[str, Column]:
-        """Each feature as `(value - mean) / scale`; nulls stay null."""
-        return {
-            name: F.expr("double(null)" if mean is None else f"(`{name}` - {mean!r}d) / {scale!r}d")
-            for name, mean, scale in zip(self.features, self.means, self.scales)
-        }
+    def scale_array(self) -> Column:
+        """The `feature_array`, standardised; nulls stay null."""
+        means, scales = (f"array({', '.join(map(_double, xs))})" for xs in (self.means, self.scales))
+        return F.expr(f"transform(unscaled, (x, i) -> (x - {means}[i]) / {scales}[i])")
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:
     """Standardise the features in place; other columns, such as the target, stay as they are."""
-    return df.withColumns(scaler.columns())
+    return df.withColumns(
+        {
+            name: F.expr(f"(`{name}` - {_double(mean)}) / {_double(scale)}")
+            for name, mean, scale in zip(scaler.features, scaler.means, scaler.scales)
+        }
+    )
+
+
+def _double(value: float | None) -> str:
+    """The SQL literal that is exactly this value."""
+    return "double(null)" if value is None else f"{value!r}d"

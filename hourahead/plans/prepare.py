@@ -7,29 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hourahead.columns import SERIES
-from hourahead.operators import cleaning, indicators, splits
+from hourahead.operators import cleaning, splits
 from hourahead.operators.features import feature_frame
 from hourahead.operators.fill import fill_report
+from hourahead.operators.indicators import (
+    AnnualDimension,
+    aliases_of,
+    annual_indicators,
+    pack_indicators,
+    spread_indicators,
+)
 from hourahead.operators.joins import merge_sources
 from hourahead.operators.scaling import Scaler, apply_scaler, fit_scaler
 from hourahead.settings import Settings
 from hourahead.sources.tables import RawTables
 from hourahead.storage.output import OutputFolder, small_table
-
-
-@dataclass(frozen=True)
-class AnnualDimension:
-    """One row per area and year, with a column for each of the indicators in `names`."""
-
-    rows: DataFrame
-    names: Sequence[str]
-
-    @classmethod
-    def build(cls, published: DataFrame, settings: Settings = Settings()) -> "AnnualDimension":
-        """Select, pivot and fill the published indicators. Runs a job to find their names."""
-        values = indicators.relevant_values(published, settings.indicators)
-        names = indicators.indicator_names(values)
-        return cls(indicators.annual_indicators(values, names, settings.indicators), names)
+from hourahead.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -42,11 +35,15 @@ class LabelledHours:
     @classmethod
     def build(cls, raw: RawTables, settings: Settings = Settings()) -> "LabelledHours":
         """Plan the whole way from raw tables. Models need no other measure than demand."""
-        annual = AnnualDimension.build(raw.indicators, settings)
+        annual = annual_indicators(raw.indicators, settings.indicators)
         demand = cleaning.clean_demand(raw.readings, settings.cleaning)
-        featured = add_features(demand, raw.weather, raw.grids, annual.rows, settings)
+        featured = spread_indicators(add_features(demand, raw, annual, settings), annual.names)
         return cls(splits.label_hours(featured, settings), annual.names)
 
+    def checkpoint(self) -> "LabelledHours":
+        """Compute the rows once, for the several passes that training and scoring make."""
+        return LabelledHours(checkpoint(self.rows), self.indicator_names)
+
     @property
     def train(self) -> DataFrame:
         """The rows to learn from."""
@@ -69,12 +66,10 @@ class LabelledHours:
 
 
 def add_features(
-    hourly: DataFrame, weather: DataFrame, grids: DataFrame, annual: DataFrame, settings: Settings
+    hourly: DataFrame, raw: RawTables, annual: AnnualDimension, settings: Settings
 ) -> DataFrame:
-    """Give cleaned hours their weather, indicators and calendar, lag and rolling features."""
-    weather = cleaning.clean_weather(weather, settings.cleaning.weather_start)
-    merged = merge_sources(hourly, weather, grids, annual).drop("filled")
-    return feature_frame(merged, settings.features)
+    """Give cleaned hours their weather, `econ` and calendar, lag and rolling features."""
+    return feature_frame(_merge(hourly, raw, annual, settings).drop("filled"), settings.features)
 
 
 def write_clean_readings(
@@ -101,13 +96,13 @@ def write_annual_indicators(
 ) -> AnnualDimension:
     """Write the wide `annual_indicators`, and the `indicator_aliases` that explain its columns."""
     spark = published.sparkSession
-    annual = AnnualDimension.build(published, settings)
-    legend = zip(indicators.aliases_of(annual.names), annual.names)
+    annual = annual_indicators(published, settings.indicators)
+    legend = zip(aliases_of(annual.names), annual.names)
     stored = OutputFolder(spark, output).tables(
-        annual_indicators=lambda: annual.rows,
+        annual_indicators=lambda: spread_indicators(annual.rows, annual.names),
         indicator_aliases=lambda: small_table(spark, legend, "alias string, indicator_name string"),
     )
-    return AnnualDimension(stored["annual_indicators"], annual.names)
+    return AnnualDimension(pack_indicators(stored["annual_indicators"], "year"), annual.names)
 
 
 def write_merged(
@@ -115,10 +110,9 @@ def write_merged(
 ) -> dict[str, DataFrame]:
     """Write `merged`, the cleaned hours with weather and indicators, and its `fill_report`."""
     folder = OutputFolder(raw.spark, output)
-    weather = cleaning.clean_weather(raw.weather, settings.cleaning.weather_start)
-    annual = AnnualDimension.build(raw.indicators, settings)
-    merge = partial(merge_sources, _cleaned(raw, settings), weather, raw.grids, annual.rows)
-    merged = folder.table("merged", merge)
+    annual = annual_indicators(raw.indicators, settings.indicators)
+    hours = _merge(_cleaned(raw, settings), raw, annual, settings)
+    merged = folder.table("merged", partial(spread_indicators, hours, annual.names))
     figures = merged.drop(*SERIES, "ts", "filled").columns
     report = folder.table("fill_report", partial(fill_report, merged, figures))
     return {"merged": merged.drop("filled"), "fill_report": report}
@@ -126,15 +120,15 @@ def write_merged(
 
 def write_features(raw: RawTables, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write `features`: the merged hours, all measures included, with every feature."""
-    annual = AnnualDimension.build(raw.indicators, settings)
-    featured = add_features(_cleaned(raw, settings), raw.weather, raw.grids, annual.rows, settings)
-    return OutputFolder(raw.spark, output).table("features", lambda: featured)
+    annual = annual_indicators(raw.indicators, settings.indicators)
+    build = partial(add_features, _cleaned(raw, settings), raw, annual, settings)
+    return OutputFolder(raw.spark, output).table("features", build)
 
 
 def write_labelled_hours(
     raw: RawTables, output: str, settings: Settings = Settings(), *, resume: bool = False
 ) -> LabelledHours:
-    """Write `labelled_hours`, so that the many passes of training start from a stored table."""
+    """Write `labelled_hours`, from which a later run can train or score without cleaning again."""
     planned = LabelledHours.build(raw, settings)
     stored = OutputFolder(raw.spark, output, resume).table("labelled_hours", lambda: planned.rows)
     return LabelledHours(stored, planned.indicator_names)
@@ -146,7 +140,7 @@ def write_training_sets(raw: RawTables, output: str, settings: Settings = Settin
     Raises `SplitError` unless both splits have rows and training ends before testing starts.
     """
     folder = OutputFolder(raw.spark, output)
-    hours = write_labelled_hours(raw, output, settings)
+    hours = LabelledHours.build(raw, settings).checkpoint()
     splits.require_no_overlap(hours.rows, settings.test_start)
     reports = folder.tables(
         scaler=partial(fit_scaler, hours.train, hours.features),
@@ -159,3 +153,10 @@ def write_training_sets(raw: RawTables, output: str, settings: Settings = Settin
 
 def _cleaned(raw: RawTables, settings: Settings) -> DataFrame:
     return cleaning.clean_readings(raw.readings, settings.cleaning).drop(*cleaning.NOTES)
+
+
+def _merge(
+    hourly: DataFrame, raw: RawTables, annual: AnnualDimension, settings: Settings
+) -> DataFrame:
+    weather = cleaning.clean_weather(raw.weather, settings.cleaning.weather_start)
+    return merge_sources(hourly, weather, raw.grids, annual)

@@ -12,7 +12,7 @@ from hourahead.operators.selection import drop_empty_rows
 from hourahead.operators.splits import next_step_target
 from hourahead.operators.totals import add_totals, hourly_totals, with_hourly_means
 from hourahead.settings import Features
-from hourahead.storage.merging import MergeTable, replace_rows
+from hourahead.storage.merging import MergeTable
 from hourahead.storage.scratch import cached
 
 
@@ -24,7 +24,7 @@ class LagTable:
     """
 
     def __init__(self, spark: SparkSession, output: str, lags: Sequence[int] = Features.lags):
-        self._table = MergeTable(spark, f"{output}/lag_features", "month")
+        self._table = MergeTable(spark, f"{output}/lag_features", [*SERIES, "ts"], "month")
         self._lags = lags
 
     def merge(self, batch: str, readings: DataFrame) -> None:
@@ -74,5 +74,4 @@ class LagTable:
         before_longest_lag = F.lag("_touched", max(self._lags) + 1, 0).over(window)
         affected = counted.withColumn("_affected", through_next_row > before_longest_lag)
         changes = affected.where("_affected").drop("_affected", "_touched", "n_new", "target_ts")
-        stamped = changes.withColumn("batch", F.lit(batch))
-        self._table.merge(batch, stamped, replace_rows([*SERIES, "ts"]))
+        self._table.merge(batch, changes.withColumn("batch", F.lit(batch)))

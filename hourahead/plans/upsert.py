@@ -17,6 +17,7 @@ from hourahead.plans.ingest import ingest
 from hourahead.sources.deliveries import INDICATORS, READINGS, DeliveryKind
 from hourahead.storage.merging import MergeTable, hash_bucket
 
+_GRID_HOUR = (*SERIES, "ts")
 _NO_DELIVERY = ("bigint(null) as file_id", "cast(null as timestamp_ntz) as received_at")
 
 
@@ -27,7 +28,7 @@ class HourlyReadings:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = MergeTable(spark, f"{output}/hourly_readings", "month")
+        self._table = MergeTable(spark, f"{output}/hourly_readings", _GRID_HOUR, "month")
 
     def merge(self, batch: str, readings: DataFrame) -> None:
         """Add a batch of readings, unless a batch of that name has been added before."""
@@ -60,10 +61,9 @@ def merge_workbook_deliveries(readings: DataFrame, workbooks: DataFrame, output:
         hourly = resample_hourly(rows, keys=[*SERIES, *sources])
         return hourly.withColumn("month", month_number("ts"))
 
-    table = MergeTable(readings.sparkSession, f"{output}/delivered_hours", "month")
-    keys = [*SERIES, "ts"]
-    _merge_deliveries(table, keys, hours(readings), workbooks, READINGS, hours, output)
-    return table.read().select(*keys, "file_id", "n_readings", *KEPT_MEASURES)
+    table = MergeTable(readings.sparkSession, f"{output}/delivered_hours", _GRID_HOUR, "month")
+    _merge_deliveries(table, hours(readings), workbooks, READINGS, hours, output)
+    return table.read().select(*_GRID_HOUR, "file_id", "n_readings", *KEPT_MEASURES)
 
 
 def upsert_indicator_releases(
@@ -80,15 +80,14 @@ def upsert_indicator_releases(
         means = yearly_values(rows).groupBy(*keys, *sources).agg(F.avg("value").alias("value"))
         return means.withColumn("bucket", hash_bucket(["area_id"], buckets))
 
-    table = MergeTable(published.sparkSession, f"{output}/indicator_values", "bucket")
+    table = MergeTable(published.sparkSession, f"{output}/indicator_values", keys, "bucket")
     start = values(published).withColumn("previous_value", F.col("value"))
-    _merge_deliveries(table, keys, start, releases, INDICATORS, values, output)
+    _merge_deliveries(table, start, releases, INDICATORS, values, output)
     return table.read().select(*keys, "value", "previous_value", "file_id")
 
 
 def _merge_deliveries(
     table: MergeTable,
-    keys: Sequence[str],
     start: DataFrame,
     deliveries: DataFrame,
     kind: DeliveryKind,
@@ -96,7 +95,7 @@ def _merge_deliveries(
     output: str,
 ) -> None:
     """Start the table if need be, load the new files, and merge each load that it still lacks."""
-    combine = partial(_latest_delivery_wins, keys=[*keys, table.partition])
+    combine = partial(_latest_delivery_wins, keys=[*table.keys, table.partition])
     _, loaded = concurrently(
         table.spark,
         [

@@ -6,3 +6,17 @@ that train use the `QUICK` settings; call `plans` and `streaming` directly to ch
 
 The `*_sql` modules state the same results in plain DuckDB SQL, as an independent check.
 """
+
+# The modules that hold the queries, in the order in which data passes through their subjects.
+TOPICS = (
+    "ingest",
+    "profiling",
+    "cleaning",
+    "indicators",
+    "joins",
+    "features",
+    "forecasting",
+    "evaluation",
+    "upserts",
+    "streams",
+)

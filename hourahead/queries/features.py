@@ -38,8 +38,7 @@ def feature_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the merged hours with their 23 calendar, lag and rolling features."""
-    stored = write_features(RawTables.read(spark, sf_dir), run_folder(spark, "feature_frame"))
-    return pack_indicators(stored, after=KEPT_WEATHER[-1])
+    return write_features(RawTables.read(spark, sf_dir), run_folder(spark, "feature_frame"))
 
 
 def next_step_target(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,18 +16,17 @@ def unpivot_years(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pivot_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each area's relevant indicators side by side per year, as published."""
     values = indicators.relevant_values(inputs.indicators(spark, sf_dir))
-    pivoted = indicators.pivot_indicators(values, indicators.indicator_names(values))
-    return indicators.pack_indicators(pivoted, after="year")
+    return indicators.pivot_indicators(values).rows
 
 
 def alias_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The indicators that the keywords select, with the alias and coverage of each."""
     values = indicators.relevant_values(inputs.indicators(spark, sf_dir))
-    return indicators.alias_indicators(values, indicators.indicator_names(values))
+    return indicators.alias_indicators(values)
 
 
 def annual_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the gap-filled yearly dimension, and return its values one per row."""
     output = run_folder(spark, "annual_indicators")
     annual = write_annual_indicators(inputs.indicators(spark, sf_dir), output)
-    return indicators.unpivot_aliases(annual.rows, annual.names)
+    return indicators.unpivot_dimension(annual)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hourahead.columns import DEMAND, KEPT_WEATHER, MAIN_WEATHER, SERIES
 from hourahead.operators import joins
 from hourahead.operators.cleaning import clean_weather
-from hourahead.operators.indicators import pack_indicators
-from hourahead.plans.prepare import AnnualDimension, write_merged
+from hourahead.operators.indicators import annual_indicators, pack_indicators
+from hourahead.plans.prepare import write_merged
 from hourahead.queries import inputs
 from hourahead.sources.tables import RawTables, read_table
 from hourahead.storage.scratch import run_folder
@@ -27,10 +27,9 @@ def join_covariates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def join_annual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly demand with the indicators of its grid's area for that calendar year."""
-    annual = AnnualDimension.build(inputs.indicators(spark, sf_dir))
+    annual = annual_indicators(inputs.indicators(spark, sf_dir))
     grids = read_table(spark, sf_dir, "grids")
-    joined = joins.join_annual(inputs.hourly_demand(spark, sf_dir), grids, annual.rows)
-    return pack_indicators(joined, after="area_id")
+    return joins.join_annual(inputs.hourly_demand(spark, sf_dir), grids, annual)
 
 
 def merge_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -126,9 +126,9 @@ FULL = Settings()
 
 # Fewer, shallower trees with a higher learning rate, for trials and frequent retraining.
 QUICK = Settings(
-    forest=replace(FULL.forest, trees=10, max_depth=8, max_bins=64),
-    deep=replace(FULL.deep, trees=10, max_depth=6, learning_rate=0.5, max_bins=64),
-    compact=replace(FULL.compact, trees=10, learning_rate=0.5, max_bins=64),
+    forest=replace(FULL.forest, trees=10, max_depth=7, max_bins=32),
+    deep=replace(FULL.deep, trees=10, max_depth=5, learning_rate=0.6, max_bins=32),
+    compact=replace(FULL.compact, trees=10, max_leaves=16, learning_rate=0.7, max_bins=32),
     anchor="demand_lag_1h",
 )
 

@@ -31,7 +31,8 @@ def decode_indicator_files(files: DataFrame) -> DataFrame:
     headers = _fields(F.coalesce(F.get("_lines", 0), F.lit("")))
     years = F.transform("_headers", lambda h: F.when(h.rlike(r"\A[0-9]+\z"), h.try_cast("int")))
     located = (
-        files.transform(with_column_once, "_lines", lines)
+        files.hint("rebalance")
+        .transform(with_column_once, "_lines", lines)
         .transform(with_column_once, "_headers", headers)
         .transform(with_column_once, "_years", years)
     )
@@ -42,21 +43,24 @@ def decode_indicator_files(files: DataFrame) -> DataFrame:
         missing_header=F.concat(F.lit("no header '"), F.get(absent, 0), F.lit("'")),
     )
 
-    data_lines = verdicts.if_accepted(F.slice("_lines", 2, F.size("_lines")))
-    records = judged.select("*", F.posexplode_outer(F.transform(data_lines, _fields)))
-    each_year = F.when(F.col("pos").isNotNull(), F.array_distinct(F.array_compact("_years")))
-    cells = records.withColumn("year", F.explode_outer(each_year))
-
     def field(names: str, name: Column) -> Column:
-        return F.get("col", (F.array_position(names, name) - 1).cast("int"))
+        return F.get("_fields", (F.array_position(names, name) - 1).cast("int"))
 
-    typed = {
-        "record_no": F.col("pos") + 1,
-        "indicator_name": F.nullif(field("_headers", F.lit(NAME_HEADER)), F.lit("")),
-        "indicator_code": F.nullif(field("_headers", F.lit(CODE_HEADER)), F.lit("")),
-        "value": parse_number(field("_years", F.col("year"))),
-    }
-    return cells.withColumns(typed).drop("_lines", "_headers", "_years", "pos", "col")
+    data_lines = verdicts.if_accepted(F.slice("_lines", 2, F.size("_lines")))
+    each_record = F.posexplode_outer(F.transform(data_lines, _fields)).alias("_index", "_fields")
+    records = judged.select("*", each_record).withColumns(
+        {
+            "record_no": F.col("_index") + 1,
+            "indicator_name": F.nullif(field("_headers", F.lit(NAME_HEADER)), F.lit("")),
+            "indicator_code": F.nullif(field("_headers", F.lit(CODE_HEADER)), F.lit("")),
+        }
+    )
+    each_year = F.when(F.col("_index").isNotNull(), F.array_distinct(F.array_compact("_years")))
+    return (
+        records.withColumn("year", F.explode_outer(each_year))
+        .withColumn("value", parse_number(field("_years", F.col("year"))))
+        .drop("_lines", "_headers", "_years", "_index", "_fields")
+    )
 
 
 def _fields(record: Column) -> Column:

@@ -65,15 +65,17 @@ def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
         bad_time=F.concat(F.lit("malformed or impossible time in row "), bad_row),
     )
     rows = judged.select("*", F.inline_outer(verdicts.if_accepted(F.col("sheet.rows"))))
-    cells = F.col("cells")
+    cells, measure_places = F.col("cells"), F.slice("_places", 2, len(layout.measures))
+    numbers = F.transform(measure_places, lambda place: parse_number(F.get(cells, place).text))
     typed = {
         "ts": _time(cell(cells, layout.time_header)),
-        **{name: parse_number(cell(cells, name).text) for name in layout.measures},
+        **{name: F.expr(f"_numbers[{i}]") for i, name in enumerate(layout.measures)},
         **{name: cell(cells, name).text for name in layout.texts},
     }
-    return rows.withColumns(typed).drop("sheet", "_places", "cells")
+    decoded = rows.withColumn("_numbers", numbers).withColumns(typed)
+    return decoded.drop("sheet", "_places", "cells", "_numbers")
 
 
 def _time(cell: Column) -> Column:
-    serial = serial_timestamp(cell.text.try_cast("double"))
-    return F.when(cell.numeric, serial).otherwise(parse_timestamp(cell.text))
+    days = F.when(cell.numeric, cell.text).try_cast("double")
+    return F.coalesce(serial_timestamp(days), parse_timestamp(cell.text))

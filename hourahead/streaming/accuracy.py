@@ -39,4 +39,4 @@ def read_daily_accuracy(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/daily_accuracy", "month")
+    return MergeTable(spark, f"{output}/daily_accuracy", [*_GRID_DAY, "model"], "month")

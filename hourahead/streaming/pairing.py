@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.columns import DEMAND, KEPT_WEATHER, SERIES
+from hourahead.functions.clock import TICK, wall_clock, whole_steps
 from hourahead.operators.resample import with_clock_hour
 from hourahead.streaming.sinks import start_appending
 
@@ -24,11 +27,25 @@ def start_weather_pairs(
     readings: DataFrame,
     weather: DataFrame,
     output: str,
+    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append to `weather_pairs` each reading with each observation of its grid and clock hour."""
-    demand = with_clock_hour(readings.select(*SERIES, "ts", DEMAND), "hour")
-    observed = weather.selectExpr(*SERIES, "ts as hour", "obs_id", *KEPT_WEATHER)
+    """Append to `weather_pairs` each reading with each observation of its grid and clock hour.
+
+    State is keyed by grid and hour, so a busy grid spreads over all tasks. By default rows pair up
+    however late either comes, and so all stay in the state. `max_lateness`, such as "60 days",
+    bounds it: an hour that far behind both feeds is forgotten, and later rows for it are dropped.
+    """
+    sides = [
+        with_clock_hour(readings.select(*SERIES, "ts", DEMAND), "hour"),
+        weather.selectExpr(*SERIES, "ts as hour", "obs_id", *KEPT_WEATHER),
+    ]
+    if max_lateness is not None:
+        # A watermark needs a time with a zone, so the wall-clock hour is taken to be in UTC.
+        since_epoch = whole_steps(wall_clock(datetime(1970, 1, 1)), F.col("hour"), TICK)
+        zoned = (side.withColumn("hour", F.timestamp_micros(since_epoch)) for side in sides)
+        sides = [side.withWatermark("hour", max_lateness) for side in zoned]
+    demand, observed = sides
     pairs = demand.join(observed, [*SERIES, "hour"]).drop("hour")
     with _session_settings(readings.sparkSession, _STATE_ON_DISK):
         return start_appending(pairs, output, "weather_pairs", interval)

@@ -4,7 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from hourahead.plans.forecast import ForecastRun, run_forecast
+from hourahead.settings import QUICK
+from hourahead.sources.tables import RawTables
 from tests.support.awkward import write_awkward_tables
+from tests.support.seasonal import write_seasonal_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +47,19 @@ def sample_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def seasonal_tables(tmp_path_factory) -> str:
+    return write_seasonal_tables(tmp_path_factory.mktemp("seasonal"))
+
+
+@pytest.fixture(scope="session")
+def run_output(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("forecast")
+
+
+@pytest.fixture(scope="session")
+def run(spark, seasonal_tables, run_output) -> ForecastRun:
+    """One finished forecast on the seasonal tables, shared by the tests that only read it."""
+    return run_forecast(RawTables.read(spark, seasonal_tables), str(run_output), QUICK)
