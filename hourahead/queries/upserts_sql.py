@@ -1,7 +1,8 @@
-"""DuckDB SQL for the queries in `upserts` that need no delivered files, as full rebuilds."""
+"""DuckDB SQL for the queries in `upserts`, stated as full rebuilds."""
 
 from hourahead.columns import KEPT_MEASURES
 from hourahead.queries.features_sql import LAG_FEATURES_SQL
+from hourahead.queries.indicators_sql import UNPIVOT_YEARS_SQL
 from hourahead.queries.inputs_sql import IN_TIME_ORDER, READINGS_SQL, each
 
 UPSERT_HOURLY_READINGS_SQL = f"""
@@ -30,3 +31,35 @@ FROM ({LAG_FEATURES_SQL}) lagged LEFT JOIN touched USING (grid_id, ts)
 {IN_TIME_ORDER}
 QUALIFY bool_or(is_touched) OVER (w ROWS BETWEEN 168 PRECEDING AND 1 FOLLOWING)
 """
+
+# SQL cannot unpack delivered files, so these two read their accepted rows from `decoded_rows`.
+
+LATEST_DELIVERED_HOURS_SQL = f"""
+WITH hours AS (
+    SELECT grid_id, date_trunc('hour', ts) AS ts, file_id, count(*) AS n_readings,
+           {each("avg({0}) AS {0}", KEPT_MEASURES)}
+    FROM ({READINGS_SQL} UNION ALL BY NAME SELECT * FROM decoded_rows)
+    WHERE ts IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT hours.*
+FROM hours LEFT JOIN reading_workbooks USING (grid_id, file_id)
+WHERE coalesce({each("{0}", KEPT_MEASURES)}) IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY grid_id, ts ORDER BY received_at DESC NULLS LAST, file_id DESC
+) = 1
+"""
+
+LATEST_INDICATOR_VALUES_SQL = f"""
+WITH means AS (
+    SELECT area_id, indicator_name, year, file_id, avg(value) AS value
+    FROM ({UNPIVOT_YEARS_SQL} UNION ALL BY NAME SELECT * FROM decoded_rows)
+    WHERE indicator_name IS NOT NULL AND value IS NOT NULL
+    GROUP BY ALL
+)
+SELECT area_id, indicator_name, year, value,
+       max(value) FILTER (file_id IS NULL) OVER w AS previous_value, file_id
+FROM means LEFT JOIN indicator_files USING (area_id, file_id)
+WINDOW w AS (PARTITION BY area_id, indicator_name, year)
+QUALIFY row_number() OVER (w ORDER BY received_at DESC NULLS LAST, file_id DESC) = 1
+"""

@@ -9,12 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL with each table of the folder as a view."""
+def run_sql(sql: str, folder: str, **more: pa.Table) -> pa.Table:
+    """Run DuckDB SQL with each table of the folder, and any `more`, as a view."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
+        for name, table in more.items():
+            database.register(name, table)
         return pa.table(database.sql(sql))
 
 
