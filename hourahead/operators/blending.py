@@ -22,9 +22,8 @@ def blend_predictions(
     forecasts: DataFrame, weights: Sequence[float] = Settings.blend_weights
 ) -> DataFrame:
     """Add `blend_mw`. The weights are used as given, and one missing forecast makes it null."""
-    first, *others = (
-        F.col(forecast_column(model)) * weight for model, weight in zip(MODELS, weights, strict=True)
-    )
+    columns = (F.col(forecast_column(model)) for model in MODELS)
+    first, *others = (column * weight for column, weight in zip(columns, weights, strict=True))
     return forecasts.withColumn(forecast_column(BLEND), sum(others, first))
 
 

@@ -49,7 +49,8 @@ def clean_demand(
     readings: DataFrame, cleaning: Cleaning = Cleaning(), keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """The demand column of `clean_readings`, without the cost of imputing the other measures."""
-    return clean_readings(readings, cleaning, keys=keys, wanted=[DEMAND]).select(*keys, "ts", DEMAND)
+    cleaned = clean_readings(readings, cleaning, keys=keys, wanted=[DEMAND])
+    return cleaned.drop(*NOTES)
 
 
 def cleaning_report(

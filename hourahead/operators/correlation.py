@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hourahead.columns import DEMAND, MAIN_WEATHER, SERIES, WEATHER_MEASURES, lag_column
 from hourahead.functions.statistics import pearson
+from hourahead.operators.asof import join_asof_nearest
 from hourahead.operators.features import lag_features
-from hourahead.operators.joins import join_asof_nearest
 from hourahead.settings import Features
 
 

@@ -15,10 +15,10 @@ from hourahead.functions import errors
 from hourahead.operators.blending import blend_predictions
 from hourahead.operators.features import lag_features, rolling_means
 from hourahead.operators.histogram import histogram
-from hourahead.operators.lookup import join_lookup
 from hourahead.operators.profiling import group_by_season
 from hourahead.operators.quantiles import SKETCH_ACCURACY
 from hourahead.operators.selection import drop_incomplete_rows
+from hourahead.operators.skew import join_lookup
 from hourahead.operators.splits import TEST, label_hours, rows_of
 from hourahead.settings import Settings
 
@@ -95,7 +95,8 @@ def error_histograms(
     both = residuals(scores, forecast).selectExpr(
         *keys, "residual_mw as residual", "pct_error as `percent`"
     )
-    return histogram(both.unpivot(list(keys), None, "kind", "error"), bins, "error", [*keys, "kind"])
+    by_kind = both.unpivot(list(keys), None, "kind", "error")
+    return histogram(by_kind, bins, "error", [*keys, "kind"])
 
 
 def worst_forecast_hours(
@@ -139,7 +140,8 @@ def approx_error_quantiles(
     def figures(actual: Column, forecast: Column) -> dict[str, Column]:
         ranks = [p / 100 for p in percentiles]
         sketch = F.percentile_approx(F.abs(actual - forecast), ranks, SKETCH_ACCURACY)
-        return {"n_rows": F.count("*"), **{f"p{p}_mw": sketch[i] for i, p in enumerate(percentiles)}}
+        estimates = {f"p{p}_mw": sketch[i] for i, p in enumerate(percentiles)}
+        return {"n_rows": F.count("*"), **estimates}
 
     return _by_model(scores, forecasts, figures, keys)
 

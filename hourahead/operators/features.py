@@ -129,7 +129,8 @@ def clock_lag_features(
     values = {name: F.max(value).over(window.rangeBetween(n, n)) for name, n in offsets.items()}
     span = F.lead(hour).over(window) - F.lag(hour, max(lags)).over(window)
     numbered = hourly.withColumn("_hour", block_number(F.col("ts"), HOUR))
-    return numbered.withColumns({**values, "unbroken": span.eqNullSafe(max(lags) + 1)}).drop("_hour")
+    unbroken = span.eqNullSafe(max(lags) + 1)
+    return numbered.withColumns({**values, "unbroken": unbroken}).drop("_hour")
 
 
 def first_rows(hourly: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.columns import DEMAND, SERIES
-from hourahead.operators.lookup import join_lookup
+from hourahead.operators.skew import join_lookup
 
 
 def histogram(

@@ -46,13 +46,14 @@ class KnnImputer:
     tile_donors: int = 32_768
 
     def estimates(self, hourly: DataFrame) -> DataFrame:
-        """One row per missing cell: `measure`, `value`, `n_donors` and `donor_ts`, nearest first."""
+        """Per missing cell: `measure`, `value`, `n_donors`, and `donor_ts` from the nearest on."""
         prepared = self._prepare(hourly, self.measures, F.lit(True))
         cells = ", ".join(
             f"named_struct('measure', '{name}', '_missing', `{name}` is null, '_mean', _mean_{i})"
             for i, name in enumerate(self.measures)
         )
-        missing = prepared.where("_receiver").selectExpr(*self.keys, "ts", f"inline(array({cells}))")
+        receivers = prepared.where("_receiver")
+        missing = receivers.selectExpr(*self.keys, "ts", f"inline(array({cells}))")
         cell = [*self.keys, "ts", "measure"]
         estimated = self._from_donors(prepared, self.measures)
         return (
@@ -106,14 +107,15 @@ class KnnImputer:
 
     def _from_donors(self, prepared: DataFrame, targets: Sequence[str]) -> DataFrame:
         """The estimates of the cells that have donors."""
-        tiled = self._hash_tiles(prepared) if self.radius_hours is None else self._time_tiles(prepared)
+        cut_tiles = self._hash_tiles if self.radius_hours is None else self._time_tiles
         tile, hour = [*self.keys, "tile"], [*self.keys, "ts"]
         search = DonorSearch(
             self.keys, self.measures, targets, self.neighbours, self.slack, self.radius_hours
         )
         found = "measure string, donor_ts timestamp_ntz, distance double, donor_value double"
         candidates = (
-            tiled.select(*tile, "ts", "receives", "donates", *self.measures)
+            cut_tiles(prepared)
+            .select(*tile, "ts", "receives", "donates", *self.measures)
             .repartition(*tile)
             .sortWithinPartitions(*tile, "ts")
             .mapInArrow(search, f"{prepared.select(*hour).schema.toDDL()}, {found}")
@@ -146,11 +148,12 @@ class KnnImputer:
         row, column = "pmod(xxhash64(ts), _rows)", "pmod(xxhash64(ts), _columns)"
         along_row = f"sequence({row} * _columns, ({row} + 1) * _columns - 1)"
         down_column = f"sequence({column}, _rows * _columns - 1, _columns)"
-        tiles = f"array_union(if(_receiver, {along_row}, array()), if(_donor, {down_column}, array()))"
+        as_receiver = f"if(_receiver, {along_row}, array())"
+        as_donor = f"if(_donor, {down_column}, array())"
         return (
             prepared.withColumns(blocks)
             .where("_rows > 0 and _columns > 0")
-            .selectExpr("*", f"explode({tiles}) as tile")
+            .selectExpr("*", f"explode(array_union({as_receiver}, {as_donor})) as tile")
             .selectExpr(
                 "*",
                 f"_receiver and tile div _columns = {row} as receives",

@@ -1,20 +1,15 @@
-"""Attaching weather and yearly indicators to readings."""
+"""Attaching weather and yearly indicators to hourly rows."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.columns import SERIES
-from hourahead.functions.clock import HOUR, TICK, block_number
 from hourahead.functions.nulls import null_names
 from hourahead.operators.fill import fill_array_gaps, fill_gaps
 from hourahead.operators.indicators import AnnualDimension
-
-# The as-of join cuts time into blocks of this many tolerances. Wider blocks repeat fewer
-# observations across their edges, but compare each reading with more of them.
-_TOLERANCES_PER_BLOCK = 8
+from hourahead.operators.skew import allow_skew_split
 
 
 def join_covariates(
@@ -43,7 +38,7 @@ def join_annual(
     An area's years are packed into one cell and joined to the register of series first. The hours
     then move only by series, never by area, so a large area makes no large task.
     """
-    by_area = _pack_years(annual.rows, ["area_id"], ["econ"])
+    by_area = allow_skew_split(_pack_years(annual.rows, ["area_id"], ["econ"]))
     by_series = grids.select(*keys, "area_id").join(by_area, "area_id", "left")
     econ = f"coalesce(_year.econ, array_repeat(double(null), {len(annual.names)})) as econ"
     return _attach_year(hourly, by_series, keys).selectExpr("*", econ).drop("_year")
@@ -86,55 +81,3 @@ def _attach_year(hourly: DataFrame, packed: DataFrame, keys: Sequence[str]) -> D
     """Give each hour, as `_year`, what `_pack_years` holds for its series and calendar year."""
     joined = hourly.join(packed, list(keys), "left")
     return joined.selectExpr("* except (_years)", "try_element_at(_years, year(ts)) as _year")
-
-
-def join_asof_nearest(
-    readings: DataFrame,
-    weather: DataFrame,
-    measures: Sequence[str],
-    tolerance: timedelta = HOUR,
-    keys: Sequence[str] = SERIES,
-) -> DataFrame:
-    """Attach to every raw reading the observation nearest in time, at most `tolerance` away.
-
-    Adds `obs_id`, `weather_ts` and the measures. At equal distance the earlier time wins. Of
-    several observations at one time, a reading takes the one loaded last if that time is not after
-    its own, and otherwise the one loaded first.
-
-    Each observed time owns the stretch up to halfway to its neighbours, so a join on series and
-    block of time finds at most one partner per reading and needs no ranking afterwards.
-    """
-    payload = ["obs_id", *measures]
-    reach = tolerance // TICK
-    width = _TOLERANCES_PER_BLOCK * max(reach, 1)
-    instant = block_number(F.col("ts"), TICK)
-
-    times = weather.groupBy(*(F.col(key).alias(f"_weather_{key}") for key in keys), "ts").agg(
-        instant.alias("_observed"),
-        *(F.expr(f"min_by(`{name}`, obs_id) as _first_{i}") for i, name in enumerate(payload)),
-        *(F.expr(f"max_by(`{name}`, obs_id) as _last_{i}") for i, name in enumerate(payload)),
-    )
-    blocks = f"sequence((_observed - {reach}) div {width}, (_observed + {reach}) div {width})"
-    block = [*(f"_weather_{key}" for key in keys), "_weather_block"]
-    in_order = Window.partitionBy(*block).orderBy("_observed")
-    stretches = (
-        times.withColumnRenamed("ts", "weather_ts")
-        .withColumn("_weather_block", F.explode(F.expr(blocks)))
-        .withColumn("_previous", F.lag("_observed").over(in_order))
-        .withColumn("_next", F.lead("_observed").over(in_order))
-        .selectExpr(
-            "*",
-            f"greatest(_observed - {reach}, (_previous + _observed) div 2 + 1) as _from",
-            f"least(_observed + {reach}, (_observed + _next) div 2) as _to",
-        )
-        .hint("merge")
-    )
-
-    placed = readings.withColumn("_read", instant).selectExpr("*", f"_read div {width} as _block")
-    on = [F.col(mine) == F.col(theirs) for mine, theirs in zip([*keys, "_block"], block)]
-    matched = placed.join(stretches, [*on, F.expr("_read >= _from and _read <= _to")], "left")
-    obs_id, *values = (
-        F.expr(f"if(_observed <= _read, _last_{i}, _first_{i}) as `{name}`")
-        for i, name in enumerate(payload)
-    )
-    return matched.select(*readings.columns, obs_id, "weather_ts", *values)

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourahead.columns import SERIES
+from hourahead.operators import skew
+from hourahead.storage.scratch import checkpoint
 
 
 def sort_by_time(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -17,11 +19,22 @@ def rank_by_time(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add to dated rows `time_rank`: 1 plus the number of the series' rows with an earlier time.
 
     Rows are ranked within their day, and the days before it are added from a count per day, so no
-    task ever sorts a whole series.
+    task ever sorts a whole series. If even one day is too large for a task, as when a clock is
+    stuck, only the distinct times are ranked and the rows then look their rank up.
     """
     day = [*keys, "_day"]
     dated = rows.withColumn("_day", F.col("ts").cast("date"))
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_day"))
-    offsets = dated.groupBy(*day).count().select(*day, (so_far - F.col("count")).alias("_earlier"))
-    rank = F.col("_earlier") + F.rank().over(Window.partitionBy(*day).orderBy("ts"))
-    return dated.join(offsets, day).select(*rows.columns, rank.alias("time_rank"))
+    days = checkpoint(dated.groupBy(*day).count())
+    earlier_days = _count_before(Window.partitionBy(*keys).orderBy("_day")).alias("_earlier")
+    offsets, in_day = days.select(*day, earlier_days), Window.partitionBy(*day).orderBy("ts")
+
+    if days.where(F.col("count") > skew.ROWS_PER_TASK).isEmpty():
+        rank = F.col("_earlier") + F.rank().over(in_day)
+        return dated.join(offsets, day).select(*rows.columns, rank.alias("time_rank"))
+    times = dated.groupBy(*day, "ts").count().join(offsets, day)
+    rank = F.col("_earlier") + _count_before(in_day) + 1
+    return skew.join_lookup(rows, times.select(*keys, "ts", rank.alias("time_rank")), [*keys, "ts"])
+
+
+def _count_before(in_order: WindowSpec) -> Column:
+    return F.sum("count").over(in_order) - F.col("count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourahead.columns import DEMAND, SERIES
 from hourahead.functions.statistics import fences, outside
-from hourahead.operators.lookup import join_lookup
+from hourahead.operators.skew import join_lookup
 from hourahead.settings import Cleaning
 
 _OUTER_QUARTILES = [0.25, 0.75]

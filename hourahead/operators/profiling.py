@@ -106,7 +106,7 @@ def hourly_gaps(hours: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def group_by_season(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group dated rows by `dimension` and `bucket`: once by hour, once by weekday, once by month."""
+    """Group dated rows by `dimension` and `bucket`: once each by hour, weekday and month."""
     buckets = seasons(F.col("ts"))
     placed = drop_undated(rows).withColumns(buckets)
     others = [name for name in rows.columns if name not in buckets]

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from hourahead.columns import DEMAND, SERIES
 from hourahead.functions.statistics import QUARTILES, fences
-from hourahead.operators.lookup import join_lookup
+from hourahead.operators.skew import groups_larger_than, join_lookup
 from hourahead.settings import Cleaning
 
 # Spark's exact percentile holds a group's distinct values in one task's memory.
-MAX_VALUES_IN_MEMORY = 1_000_000
-# A sketch misplaces a quantile by at most this fraction of the values, inverted.
+MAX_VALUES_IN_MEMORY = 250_000
+# A sketch misplaces a quantile by at most one in this many of the values.
 SKETCH_ACCURACY = 10_000
 
 
 def quartiles(rows: DataFrame, value: str = DEMAND, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series: `n_values` and the exact, linearly interpolated `q1`, `median_mw` and `q3`."""
     values = _present_values(rows, value, keys)
-    sizes = values.groupBy(*keys).count()
-    if not sizes.where(F.col("count") > MAX_VALUES_IN_MEMORY).isEmpty():
-        values = _collapse_between_quartiles(values, value, keys)
+    large = groups_larger_than(values, keys, MAX_VALUES_IN_MEMORY)
+    if not large.isEmpty():
+        values = _collapse_between_quartiles(values, large, value, keys)
     return _summarise(values, F.percentile(value, list(QUARTILES)), keys)
 
 
@@ -65,23 +65,23 @@ def _summarise(values: DataFrame, three_quartiles: Column, keys: Sequence[str])
     return values.groupBy(*keys).agg(F.count("*").alias("n_values"), *named)
 
 
-def _collapse_between_quartiles(values: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Leave few distinct values per series without changing its quartiles.
+def _collapse_between_quartiles(
+    values: DataFrame, large: DataFrame, value: str, keys: Sequence[str]
+) -> DataFrame:
+    """Leave few distinct values in each of the `large` series without changing its quartiles.
 
     A sketch gives a narrow bracket that is sure to hold each quartile. Every value outside the
     brackets moves to the edge of one, which keeps the order, and so the ranks inside them.
     """
     margin = 3 / SKETCH_ACCURACY + 2 / MAX_VALUES_IN_MEMORY
     ranks = [min(max(p + side * margin, 0.0), 1.0) for p in QUARTILES for side in (-1, 1)]
-    brackets = values.groupBy(*keys).agg(
-        *(
-            F.percentile_approx(value, ranks, SKETCH_ACCURACY)[i].alias(f"_edge_{i}")
-            for i in range(len(ranks))
-        )
-    )
+    sketch = F.percentile_approx(value, ranks, SKETCH_ACCURACY)
+    edges = (sketch[i].alias(f"_edge_{i}") for i in range(len(ranks)))
+    brackets = join_lookup(values, large, keys).groupBy(*keys).agg(*edges)
     x = F.col(value)
     lowest, *inner, highest = (F.col(f"_edge_{i}") for i in range(len(ranks)))
     moved = F.when(x < lowest, lowest).when(x > highest, highest)
     for gap_start, gap_end in zip(inner[::2], inner[1::2]):
         moved = moved.when((x > gap_start) & (x < gap_end), gap_start)
-    return join_lookup(values, brackets, keys).select(*keys, moved.otherwise(x).alias(value))
+    bracketed = join_lookup(values, brackets, keys, "left")
+    return bracketed.select(*keys, moved.otherwise(x).alias(value))

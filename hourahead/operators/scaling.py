@@ -25,7 +25,8 @@ def fit_scaler_on_arrays(train: DataFrame, features: Sequence[str]) -> DataFrame
     """`fit_scaler` for rows that hold their `feature_array` already."""
     # One row of nulls lists every feature even when there are no train rows.
     blank = train.sparkSession.sql(f"select array_repeat(double(null), {len(features)})")
-    cells = train.select("unscaled").union(blank).selectExpr("posexplode(unscaled) as (position, x)")
+    arrays = train.select("unscaled").union(blank)
+    cells = arrays.selectExpr("posexplode(unscaled) as (position, x)")
     figures = cells.groupBy("position").agg(
         F.lit(list(features))[F.col("position")].alias("feature"),
         F.expr("position + 1 as feature_no"),
@@ -52,8 +53,9 @@ class Scaler:
 
     def scale_array(self) -> Column:
         """The `feature_array`, standardised; nulls stay null."""
-        means, scales = (f"array({', '.join(map(_double, xs))})" for xs in (self.means, self.scales))
-        return F.expr(f"transform(unscaled, (x, i) -> (x - {means}[i]) / {scales}[i])")
+        mean = f"array({', '.join(map(_double, self.means))})[i]"
+        scale = f"array({', '.join(map(_double, self.scales))})[i]"
+        return F.expr(f"transform(unscaled, (x, i) -> (x - {mean}) / {scale})")
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:

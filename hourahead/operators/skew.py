@@ -1,8 +1,8 @@
-"""Joining many rows to one row per key, when a single key may hold most of the rows."""
+"""Tools for data in which a single key may hold most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.storage.scratch import checkpoint
@@ -15,6 +15,20 @@ ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 
 
+def groups_larger_than(rows: DataFrame, keys: Sequence[Column | str], limit: int) -> DataFrame:
+    """The keys of the groups that have more than `limit` rows."""
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+
+
+def allow_skew_split(grouped: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregation for a join on its own keys.
+
+    Adaptive execution splits a hot key's partition only if both sides of the join come straight
+    from a shuffle, which a side that is already partitioned by the keys would not.
+    """
+    return grouped.hint("rebalance")
+
+
 def join_lookup(
     facts: DataFrame,
     dimension: DataFrame,

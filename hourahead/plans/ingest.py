@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourahead.operators.skew import allow_skew_split
 from hourahead.sources.deliveries import DeliveryKind
 from hourahead.storage import files
 from hourahead.storage.output import is_finished, write_table
@@ -91,7 +92,7 @@ def audit_deliveries(deliveries: Mapping[DeliveryKind, DataFrame]) -> DataFrame:
     same_content = ["source_name", "digest"]
     copies = reduce(DataFrame.union, digests).groupBy(same_content)
     repeated = copies.agg(F.min("file_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    audited = reduce(DataFrame.union, verdicts).distinct().join(repeated, same_content, "left")
-    return audited.selectExpr(
+    judged = reduce(DataFrame.union, verdicts).distinct()
+    return judged.join(allow_skew_split(repeated), same_content, "left").selectExpr(
         "source_name", "file_id", "status", "n_rows", "nullif(first, file_id) as same_as"
     )

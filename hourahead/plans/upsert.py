@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.columns import KEPT_MEASURES, SERIES
-from hourahead.concurrency import concurrently
 from hourahead.functions.clock import month_number, wall_clock
 from hourahead.operators.indicators import yearly_values
 from hourahead.operators.resample import resample_hourly
 from hourahead.operators.totals import add_totals, hourly_totals, with_hourly_means
 from hourahead.plans.ingest import ingest
+from hourahead.session import concurrently
 from hourahead.sources.deliveries import INDICATORS, READINGS, DeliveryKind
 from hourahead.storage.merging import MergeTable, hash_bucket
 

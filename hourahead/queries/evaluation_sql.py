@@ -35,7 +35,8 @@ FROM (SELECT model, {ACCURACY} FROM ({FORECASTS_BY_MODEL_SQL}) WHERE actual_mw <
 """
 
 EVALUATION_REPORT_SQL = f"""
-SELECT grid_id, model AS best_model, n_rows, min(ts) AS first_ts, max(ts) AS last_ts, mape, mae, rmse
+SELECT grid_id, model AS best_model, n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
+       mape, mae, rmse
 FROM ({MODEL_LEADERBOARD_SQL}) JOIN ({_COMPARABLE}) USING (grid_id)
 WHERE rank_no = 1
 GROUP BY ALL

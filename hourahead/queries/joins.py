@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourahead.columns import DEMAND, KEPT_WEATHER, MAIN_WEATHER, SERIES
-from hourahead.operators import joins
+from hourahead.operators import asof, joins
 from hourahead.operators.cleaning import clean_weather
 from hourahead.operators.indicators import annual_indicators, pack_indicators
 from hourahead.plans.prepare import write_merged
@@ -15,7 +15,7 @@ from hourahead.storage.scratch import run_folder
 def join_asof_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw reading with the nearest weather observation within one hour."""
     demand = inputs.readings(spark, sf_dir).select(*SERIES, "ts", DEMAND)
-    return joins.join_asof_nearest(demand, inputs.weather(spark, sf_dir), MAIN_WEATHER)
+    return asof.join_asof_nearest(demand, inputs.weather(spark, sf_dir), MAIN_WEATHER)
 
 
 def join_covariates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hourahead.concurrency import concurrently
+from hourahead.session import concurrently
 from hourahead.storage import files
 
 FINISHED_MARKER = "_SUCCESS"

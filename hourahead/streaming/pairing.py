@@ -1,7 +1,5 @@
 """Pairing live readings with live weather, whichever arrives first."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourahead.columns import DEMAND, KEPT_WEATHER, SERIES
 from hourahead.functions.clock import TICK, wall_clock, whole_steps
 from hourahead.operators.resample import with_clock_hour
+from hourahead.session import session_settings
 from hourahead.streaming.sinks import start_appending
 
 # The join's state can outgrow the heap, so it is kept on disk and saved as a log of changes.
@@ -47,26 +46,10 @@ def start_weather_pairs(
         sides = [side.withWatermark("hour", max_lateness) for side in zoned]
     demand, observed = sides
     pairs = demand.join(observed, [*SERIES, "hour"]).drop("hour")
-    with _session_settings(readings.sparkSession, _STATE_ON_DISK):
+    with session_settings(readings.sparkSession, _STATE_ON_DISK):
         return start_appending(pairs, output, "weather_pairs", interval)
 
 
 def read_weather_pairs(spark: SparkSession, output: str) -> DataFrame:
     """The pairs made so far."""
     return spark.read.parquet(f"{output}/weather_pairs")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings inside the block only. A stream keeps those that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

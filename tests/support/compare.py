@@ -35,7 +35,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
             assert found.is_null().equals(wanted.is_null()), name
         else:
-            assert found.to_pylist() == wanted.to_pylist(), name
+            assert found.equals(wanted), name
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 from tests.support.tables import add_file
@@ -43,9 +44,8 @@ def write_seasonal_tables(folder: Path) -> str:
     add_file(folder, "grid_readings", [row for grid in LEVELS for row in seasonal_readings(grid)])
     times = [FIRST_HOUR + timedelta(hours=hour) for hour in range(HOURS)]
     weather = [
-        {"obs_id": grid * HOURS + hour, "grid_id": grid, "ts": ts, "temperature_2m": temperature(ts)}
-        for grid in (1, 2)
-        for hour, ts in enumerate(times)
+        {"obs_id": number, "grid_id": grid, "ts": ts, "temperature_2m": temperature(ts)}
+        for number, (grid, ts) in enumerate(product((1, 2), times))
     ]
     add_file(folder, "weather_obs", weather)
     add_file(folder, "grids", [{"grid_id": grid, "area_id": grid} for grid in (1, 2)])

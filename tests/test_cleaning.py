@@ -52,7 +52,7 @@ def test_only_values_strictly_beyond_a_fence_or_the_cap_are_masked(spark, cap, u
     ],
 )
 def test_filling_stays_within_a_series(spark, operator, expected):
-    both = demand_series(spark, [None, 3, None, 7, None]).union(demand_series(spark, [None], grid=2))
+    both = demand_series(spark, [None, 3, None, 7, None]).union(demand_series(spark, [None], 2))
     filled = operator(both, ["demand_mw"])
     assert values_of(filled, "demand_mw", ["grid_id", "ts"]) == [*expected, None]
 
@@ -81,7 +81,8 @@ def test_the_stored_table_and_report_say_what_was_changed(spark, tmp_path):
     write_clean_readings(frame(spark, "grid_readings", rows), str(tmp_path))
     spike = spark.read.parquet(f"{tmp_path}/clean_readings").where("is_outlier").first()
     assert (spike.ts, spike.demand_mw) == (at(4), 16)
-    report = {row[1]: row[2:] for row in spark.read.parquet(f"{tmp_path}/cleaning_report").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/cleaning_report")
+    report = {row.column_name: row[2:] for row in stored.collect()}
     assert (report["demand_mw"], report["gas"], report["coal"]) == ((1, 0, 1), (1, 0, 0), (5, 5, 0))
 
 

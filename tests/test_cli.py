@@ -53,7 +53,8 @@ def test_commands_write_their_tables(spark, data_root, tmp_path, command, table)
 
 
 def test_forecasts_are_issued_from_the_models_of_a_run(spark, seasonal_tables, run, tmp_path):
-    main(["issue", "--tables", seasonal_tables, "--models", run.model_folder, "--output", str(tmp_path)])
+    inputs = ["--tables", seasonal_tables, "--models", run.model_folder]
+    main(["issue", *inputs, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/issued_forecasts/rows").count() == 3
 
 

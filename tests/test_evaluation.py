@@ -21,7 +21,8 @@ def log_of(spark, scores):
 
 
 def mape(scores, weights):
-    return 100 * np.mean(np.abs(1 - np.atleast_2d(weights) @ scores[:, 1:].T / scores[:, 0]), axis=1)
+    blends = np.atleast_2d(weights) @ scores[:, 1:].T
+    return 100 * np.mean(np.abs(1 - blends / scores[:, 0]), axis=1)
 
 
 def assert_nearly_best(fitted, scores):
@@ -74,7 +75,8 @@ def test_weights_can_be_fitted_to_very_few_rows(spark, rows):
 
 
 def test_weights_fitted_to_the_samples(spark, sample_tables):
-    usable = inputs.forecast_log(spark, sample_tables).select(COLUMNS).dropna().where("actual_mw != 0")
+    log = inputs.forecast_log(spark, sample_tables)
+    usable = log.select(COLUMNS).dropna().where("actual_mw != 0")
     assert_nearly_best(fit_on_tables(spark, sample_tables).first(), np.array(usable.collect()))
 
 
@@ -93,12 +95,14 @@ def test_the_evaluation_stores_the_ranking_and_the_winners_errors(spark, awkward
     assert_same_rows(stored["best_forecasts"].select(best.column_names), best)
     window = run_sql(evaluation_sql.FORECAST_WINDOW_SQL, awkward_tables).drop_columns("blend_mw")
     assert_same_rows(stored["first_days"].select(window.column_names), window)
-    counted = stored["error_histograms"].where("kind = 'residual'").groupBy("grid_id").sum("n_values")
+    residuals = stored["error_histograms"].where("kind = 'residual'")
+    counted = residuals.groupBy("grid_id").sum("n_values")
     assert tuples_of(counted) == tuples_of(stored["final_metrics"], "grid_id", "n_rows")
 
 
 def test_the_profile_stores_every_report(spark, awkward_tables, tmp_path):
-    readings, weather = inputs.readings(spark, awkward_tables), inputs.weather(spark, awkward_tables)
+    readings = inputs.readings(spark, awkward_tables)
+    weather = inputs.weather(spark, awkward_tables)
     reports = set(write_profile(readings, weather, str(tmp_path))) - {"summary"}
     assert len(reports) == 7
     for name in reports:

@@ -20,6 +20,11 @@ from tests.support.seasonal import FIRST_HOUR, HOURS, LEVELS
 from tests.support.tables import tuples_of, values_of
 
 
+@pytest.fixture
+def raw(spark, seasonal_tables):
+    return RawTables.read(spark, seasonal_tables)
+
+
 def change_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -51,15 +56,15 @@ def test_models_are_saved_with_their_features_scaler_and_indicators(run, run_out
     assert saved["scaler"]["means"][0] == pytest.approx(train_mean)
 
 
-def test_a_rerun_of_a_finished_run_writes_nothing(spark, seasonal_tables, run, run_output):
+def test_a_rerun_of_a_finished_run_writes_nothing(raw, run, run_output):
     before = change_times(run_output)
-    again = run_forecast(RawTables.read(spark, seasonal_tables), str(run_output), QUICK)
+    again = run_forecast(raw, str(run_output), QUICK)
     assert change_times(run_output) == before
     assert again.best_model == run.best_model
 
 
-def test_a_stopped_run_resumes_at_the_model_it_lacks(spark, seasonal_tables, run, tmp_path, monkeypatch):
-    raw, fit_model, fitted = RawTables.read(spark, seasonal_tables), trees.fit_model, []
+def test_a_stopped_run_resumes_at_the_model_it_lacks(raw, run, tmp_path, monkeypatch):
+    fit_model, fitted = trees.fit_model, []
 
     def stop_at_first_try_of_deep(examples, settings):
         fitted.append(settings)
@@ -77,18 +82,18 @@ def test_a_stopped_run_resumes_at_the_model_it_lacks(spark, seasonal_tables, run
     assert_same_rows(resumed.forecasts, run.forecasts)
 
 
-def test_stages_from_other_inputs_or_settings_are_never_reused(spark, seasonal_tables, run, run_output):
-    raw = RawTables.read(spark, seasonal_tables)
+def test_stages_from_other_inputs_or_settings_are_never_reused(raw, run, run_output):
+    fewer_rows = replace(raw, readings=raw.readings.where("grid_id = 1"))
     with pytest.raises(StaleOutputError):
         run_forecast(raw, str(run_output), replace(QUICK, blend_weights=(1, 0, 0)))
     with pytest.raises(StaleOutputError):
-        run_forecast(replace(raw, readings=raw.readings.where("grid_id = 1")), str(run_output), QUICK)
+        run_forecast(fewer_rows, str(run_output), QUICK)
 
 
-def test_a_run_fails_without_a_test_period(spark, seasonal_tables, tmp_path):
+def test_a_run_fails_without_a_test_period(raw, tmp_path):
     settings = replace(QUICK, test_start=datetime(2030, 1, 1))
     with pytest.raises(SplitError):
-        run_forecast(RawTables.read(spark, seasonal_tables), str(tmp_path), settings)
+        run_forecast(raw, str(tmp_path), settings)
     assert not (tmp_path / "models").exists()
 
 

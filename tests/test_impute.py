@@ -5,7 +5,6 @@ import random
 from datetime import timedelta
 from statistics import fmean
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -124,7 +123,7 @@ def test_tiles_are_searched_whole_however_batches_cut_them(cells, k, batch_size)
     schema = f"{SCHEMA}, tile bigint, receives boolean, donates boolean"
     batches = arrow_table(schema, [(*row, 0, True, True) for row in rows]).to_batches(batch_size)
     search = DonorSearch(["grid_id"], MEASURES, MEASURES, k, slack=1.0, radius_hours=None)
-    found = [tuple(row.values()) for batch in search(batches) for row in pa.table(batch).to_pylist()]
+    found = [tuple(row.values()) for batch in search(batches) for row in batch.to_pylist()]
     expected = [
         (*cell, ts, apart, value)
         for cell, donors in brute_force(rows, k).items()

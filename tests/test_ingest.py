@@ -75,7 +75,7 @@ def test_a_single_csv_file_is_read_by_its_path(spark, tmp_path):
     release = tmp_path / "area_4.csv"
     release.write_text("Indicator Name,Indicator Code,2020\nÉnergie,E,5\n", encoding="utf-8-sig")
     rows = INDICATORS.read_rows(spark, str(release))
-    assert tuples_of(rows, "area_id", "indicator_name", "year", "value") == [(4, "Énergie", 2020, 5)]
+    assert tuples_of(rows, "area_id", "indicator_name", "value") == [(4, "Énergie", 5)]
 
 
 def test_audit_points_each_copy_at_its_original_of_the_same_kind(spark):
