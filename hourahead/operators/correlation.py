@@ -52,7 +52,10 @@ def pairwise_correlation(rows: DataFrame, measures: Sequence[str] = WEATHER_MEAS
     """The correlation of every two measures over all rows, to show which are redundant."""
     pairs = list(combinations(sorted(measures), 2))
     firsts, seconds = zip(*pairs)
-    return _correlate(rows, pairs, (), measure_a=firsts, measure_b=seconds)
+    # One row of nulls lists every pair even when there are no rows.
+    blank = rows.sparkSession.range(1, numPartitions=1)
+    padded = rows.select(*measures).unionByName(blank, allowMissingColumns=True)
+    return _correlate(padded, pairs, (), measure_a=firsts, measure_b=seconds)
 
 
 def autocorrelation(

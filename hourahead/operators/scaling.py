@@ -1,6 +1,6 @@
 """Standardising features with the statistics of the train rows alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,21 +51,18 @@ class Scaler:
         rows = sorted(figures.collect(), key=lambda row: row.feature_no)
         return cls(*([row[name] for row in rows] for name in ("feature", "mean_value", "scale")))
 
-    def scale_array(self) -> Column:
-        """The `feature_array`, standardised; nulls stay null."""
-        mean = f"array({', '.join(map(_double, self.means))})[i]"
-        scale = f"array({', '.join(map(_double, self.scales))})[i]"
-        return F.expr(f"transform(unscaled, (x, i) -> (x - {mean}) / {scale})")
+    def standardise(self, values: Iterable[str]) -> list[str]:
+        """Given SQL for each feature's value, SQL for `(value - mean) / scale`; nulls stay null."""
+        return [
+            f"({value} - {_double(mean)}) / {_double(scale)}"
+            for value, mean, scale in zip(values, self.means, self.scales, strict=True)
+        ]
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler) -> DataFrame:
     """Standardise the features in place; other columns, such as the target, stay as they are."""
-    return df.withColumns(
-        {
-            name: F.expr(f"(`{name}` - {_double(mean)}) / {_double(scale)}")
-            for name, mean, scale in zip(scaler.features, scaler.means, scaler.scales)
-        }
-    )
+    scaled = scaler.standardise(f"`{name}`" for name in scaler.features)
+    return df.withColumns(dict(zip(scaler.features, map(F.expr, scaled))))
 
 
 def _double(value: float | None) -> str:

@@ -37,15 +37,14 @@ class LoadedFiles:
         with cached(self.kind.decode(deliveries)) as decoded:
             for table, rows in (
                 ("rows", self.kind.accepted_rows(decoded)),
-                ("quarantine", self.kind.rejected_files(decoded)),
+                ("quarantine", self.kind.rejected_files(decoded).hint("rebalance")),
                 ("ledger", self.kind.verdicts(decoded)),
             ):
                 write_table(rows, f"{self.path}/{table}/load={number}")
 
     def count_loads(self) -> int:
         """The number of finished loads, which are numbered from 0."""
-        begun = files.entry_names(self.spark, f"{self.path}/ledger")
-        last = sum(name.startswith("load=") for name in begun) - 1
+        last = files.count_matches(self.spark, f"{self.path}/ledger/load=*") - 1
         if last < 0 or is_finished(self.spark, f"{self.path}/ledger/load={last}"):
             return last + 1
         return last

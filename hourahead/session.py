@@ -1,5 +1,7 @@
 """Helpers for working with a Spark session that belongs to the caller."""
 
+import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +14,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_settings_lock = threading.RLock()
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, to keep the cluster busy; returns results in order.
@@ -24,17 +28,24 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def count_partitions(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int) -> int:
+    """One partition per core, as far as that leaves each between `least_rows` and `most_rows`."""
+    busy_cores = min(math.ceil(n_rows / least_rows), spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(n_rows / most_rows), 1)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings inside the block only. A stream keeps those that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply settings inside a short block only, for a stream or cache that is set up there."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

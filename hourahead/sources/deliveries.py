@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.columns import READING_MEASURES, WEATHER_MEASURES
+from hourahead.session import count_partitions
 from hourahead.sources.indicator_csv import decode_indicator_files
 from hourahead.sources.verdicts import ACCEPTED
 from hourahead.sources.workbooks import SheetLayout, decode_workbooks
@@ -16,6 +17,8 @@ from hourahead.storage.output import small_table
 # The grid or area of a file whose path names none, as when there is only one.
 DEFAULT_OWNER = 0
 
+_MAX_FILES_PER_TASK = 5_000
+
 READING_SHEET = SheetLayout(1, "datetime", READING_MEASURES, texts=("remarks",))
 WEATHER_SHEET = SheetLayout(4, "time", WEATHER_MEASURES, units_in_headers=True)
 
@@ -28,7 +31,7 @@ class DeliveryKind:
         table: The name of the table that holds such files.
         owner: The column that says whose file it is.
         extension: The extension of such files in a folder.
-        decode: Takes files and returns their rows and verdicts; see `sources.verdicts`.
+        decoder: Takes files and returns their rows and verdicts; see `sources.verdicts`.
         row_key: The columns that, with `file_id`, identify a decoded row.
         contents: The other decoded columns.
     """
@@ -36,10 +39,15 @@ class DeliveryKind:
     table: str
     owner: str
     extension: str
-    decode: Callable[[DataFrame], DataFrame]
+    decoder: Callable[[DataFrame], DataFrame]
     row_key: tuple[str, ...]
     contents: tuple[str, ...]
 
+    def decode(self, files: DataFrame) -> DataFrame:
+        """Run the decoder. That costs far more than moving the files, so they are spread first."""
+        parts = count_partitions(files.sparkSession, files.count(), 1, _MAX_FILES_PER_TASK)
+        return self.decoder(files.repartition(parts))
+
     def accepted_rows(self, decoded: DataFrame) -> DataFrame:
         """The typed rows of the accepted files."""
         rows = decoded.dropna(subset=list(self.row_key))
@@ -64,7 +72,8 @@ class DeliveryKind:
             path, recursiveFileLookup=True, pathGlobFilter=f"*.{self.extension}"
         )
         filled = found.withColumn("file_path", F.input_file_name())
-        # Spark lists files of zero length but gives no row for them; they must be rejected too.
+        # Files of zero length must be rejected too. Spark gives no row for them, but has their
+        # names in the listing that it made for the scan.
         listed = small_table(spark, zip(found.inputFiles()), "file_path string")
         empty = listed.join(filled, "file_path", "anti").withColumn("content", F.lit(b""))
 
@@ -94,7 +103,7 @@ READINGS = DeliveryKind(
     table="reading_workbooks",
     owner="grid_id",
     extension="xlsx",
-    decode=partial(decode_workbooks, layout=READING_SHEET),
+    decoder=partial(decode_workbooks, layout=READING_SHEET),
     row_key=("sheet_row",),
     contents=READING_SHEET.columns,
 )
@@ -102,7 +111,7 @@ WEATHER = DeliveryKind(
     table="weather_workbooks",
     owner="grid_id",
     extension="xlsx",
-    decode=partial(decode_workbooks, layout=WEATHER_SHEET),
+    decoder=partial(decode_workbooks, layout=WEATHER_SHEET),
     row_key=("sheet_row",),
     contents=WEATHER_SHEET.columns,
 )
@@ -110,7 +119,7 @@ INDICATORS = DeliveryKind(
     table="indicator_files",
     owner="area_id",
     extension="csv",
-    decode=decode_indicator_files,
+    decoder=decode_indicator_files,
     row_key=("record_no", "year"),
     contents=("indicator_name", "indicator_code", "value"),
 )

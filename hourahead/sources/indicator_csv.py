@@ -1,10 +1,6 @@
-"""Typed rows from indicator releases: wide CSV texts, each with its own set of year columns.
+"""Indicator releases: wide CSV with a name, a code and one column per year."""
 
-Spark's CSV source needs files on disk that share one header. These texts are cells of a table and
-differ in their headers, so they are split with regular expressions, which stays inside the JVM.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.functions.parsing import parse_number
@@ -21,18 +17,37 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
+def read_indicator_csv(
+    spark: SparkSession, path: str, area_id: int, *, line_breaks_in_fields: bool = True
+) -> DataFrame:
+    """One area's CSV file, or a folder of files with the same header, as a wide indicator table.
+
+    This suits files too large to be one `payload`. Spark can split a file over many tasks only if
+    no field holds a line break.
+    """
+    wide = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_fields)
+    return wide.select(
+        F.lit(area_id).cast("long").alias("area_id"),
+        wide[NAME_HEADER].alias("indicator_name"),
+        wide[CODE_HEADER].alias("indicator_code"),
+        *(parse_number(wide[year]).alias(f"y{year}") for year in filter(str.isdigit, wide.columns)),
+    )
+
+
 def decode_indicator_files(files: DataFrame) -> DataFrame:
     """Decode each file's `payload` to one row per record and year; see `verdicts` for the shape.
 
     Year columns are those headed by digits alone; of several for one year, the leftmost counts.
+
+    Spark's CSV source needs files on disk that share one header. These texts are cells of a table
+    and differ in their headers, so they are split with regular expressions, inside the JVM.
     """
     text = F.regexp_replace(F.coalesce("payload", F.lit("")), _BYTE_ORDER_MARK, "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     headers = _fields(F.coalesce(F.get("_lines", 0), F.lit("")))
     years = F.transform("_headers", lambda h: F.when(h.rlike(r"\A[0-9]+\z"), h.try_cast("int")))
     located = (
-        files.hint("rebalance")
-        .transform(with_column_once, "_lines", lines)
+        files.transform(with_column_once, "_lines", lines)
         .transform(with_column_once, "_headers", headers)
         .transform(with_column_once, "_years", years)
     )

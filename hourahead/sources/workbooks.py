@@ -39,8 +39,7 @@ def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
     file, because readings at the wrong hour do more harm than missing ones.
     """
     with_sheet = StructType([*files.schema, StructField("sheet", from_arrow_type(SHEET))])
-    # Unpacking costs far more than moving the payloads, so they are first spread evenly.
-    sheets = files.hint("rebalance").mapInArrow(SheetReader(layout.header_row), with_sheet)
+    sheets = files.mapInArrow(SheetReader(layout.header_row), with_sheet)
 
     headers = F.col("sheet.header.text")
     if layout.units_in_headers:

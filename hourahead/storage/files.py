@@ -21,6 +21,12 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a pattern with wildcards."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location))
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -9,8 +9,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourahead.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, even a tiny cached result keeps one partition per shuffle partition.
+_SIZE_CACHE_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _setup_lock = threading.RLock()
 
 
@@ -55,7 +60,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. Lost partitions are computed again."""
-    df.persist()
+    with session_settings(df.sparkSession, _SIZE_CACHE_BY_DATA):
+        df.persist()
     try:
         yield df
     finally:
