@@ -36,6 +36,15 @@ class _Rows:
             self._sorted[axis] = order, np.argsort(order)
         return self._sorted[axis]
 
+    def later_copies(self, keep: int) -> np.ndarray:
+        """Rows that follow `keep` identical ones in their tile, as a stuck meter makes them."""
+        bits = self.values.view(np.int64)
+        order = np.lexsort((bits.sum(axis=0), self.tile))
+        content = np.vstack([self.tile, bits]).take(order, axis=1)
+        is_new = np.append(True, (content[:, 1:] != content[:, :-1]).any(axis=0))
+        place = np.arange(len(order))
+        return order[place - np.maximum.accumulate(place * is_new) >= keep]
+
 
 @dataclass(frozen=True)
 class DonorSearch:
@@ -75,6 +84,8 @@ class DonorSearch:
         values = np.array([table[name].to_numpy() for name in self.measures], dtype=float)
         rows = _Rows(self._number_tiles(table), table["ts"].to_numpy(), values)
         receives, donates = table["receives"].to_numpy(), table["donates"].to_numpy()
+        # Copies all tie, so no bound could rule them out; but only the earliest k can ever win.
+        donates[rows.later_copies(self.k)] = False
         # The measures that move most from hour to hour rule out the most donors.
         axes = np.argsort(-np.nansum(np.abs(np.diff(values)), axis=1), kind="stable")
         for target in self.targets:

@@ -2,7 +2,7 @@
 
 The operators share these conventions:
 
-- `keys` names the columns that identify a series; they are never null.
+- `keys` names the columns that identify a series, and are never null. One series needs none.
 - `ts` is the time column, a wall-clock time without a zone.
 - A missing number is null, not NaN; see `selection.nan_to_null`.
 - *Raw* rows may be spread over the series in any way, so an operator on raw rows never gathers a

@@ -102,8 +102,9 @@ class KnnImputer:
         roles = {"_donor": is_donor, "_receiver": any_null(targets)}
         # The rows are used twice, for the search and for its result. Stating that the keys are not
         # null, as a join would infer for one use only, lets both uses share this one shuffle.
-        by_series = hourly.where(~any_null(self.keys)).repartition(*self.keys)
-        return by_series.withColumns(roles).withColumns(means)
+        if self.keys:
+            hourly = hourly.where(~any_null(self.keys)).repartition(*self.keys)
+        return hourly.withColumns(roles).withColumns(means)
 
     def _from_donors(self, prepared: DataFrame, targets: Sequence[str]) -> DataFrame:
         """The estimates of the cells that have donors."""
@@ -138,7 +139,8 @@ class KnnImputer:
     def _hash_tiles(self, prepared: DataFrame) -> DataFrame:
         """Deal a series' receivers and donors into blocks; a tile pairs one block of each kind.
 
-        A series that fits in one tile, as most do, has none of its rows repeated.
+        The tiles form a matrix with a row per block of receivers and a column per block of donors.
+        A series that fits in one tile, as most do, has none of its hours repeated.
         """
         series = Window.partitionBy(*self.keys)
         blocks = {

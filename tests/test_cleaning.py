@@ -64,6 +64,12 @@ def test_series_may_be_named_by_several_columns_of_any_type(spark, awkward_table
     assert_same_rows(renamed, clean_readings(readings).withColumns(names).select(renamed.columns))
 
 
+def test_a_single_series_needs_no_key(spark, awkward_tables):
+    readings = read_table(spark, awkward_tables, "grid_readings").where("grid_id = 1")
+    unkeyed = clean_demand(readings.drop("grid_id"), keys=())
+    assert_same_rows(unkeyed, clean_demand(readings).drop("grid_id"))
+
+
 def test_cleaning_without_leakage_gives_the_same_past_whatever_follows(spark, awkward_tables):
     readings, cut_off = read_table(spark, awkward_tables, "grid_readings"), Settings.test_start
     cleaning = Cleaning(learn_before=cut_off)

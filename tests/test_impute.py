@@ -109,24 +109,44 @@ def test_approximate_query_covers_the_same_cells_as_the_exact_one(spark, sample_
     assert_same_rows(approximate, knn_impute(spark, sample_tables).drop("value"))
 
 
+def search_tiles(rows, k, batch_size=10_000):
+    """Run the in-task search alone, with each grid as one tile."""
+    schema = f"{SCHEMA}, tile bigint, receives boolean, donates boolean"
+    batches = arrow_table(schema, [(*row, 0, True, True) for row in rows]).to_batches(batch_size)
+    search = DonorSearch(["grid_id"], MEASURES, MEASURES, k, slack=1.0, radius_hours=None)
+    return [tuple(row.values()) for batch in search(batches) for row in batch.to_pylist()]
+
+
 CELL = st.none() | st.integers(-3, 3).map(float)
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, database=None)
 @given(
-    st.lists(st.tuples(st.integers(1, 3), CELL, CELL, CELL), min_size=1, max_size=40),
-    st.integers(1, 4),
-    st.integers(1, 15),
+    cells=st.lists(st.tuples(st.integers(1, 3), CELL, CELL, CELL), min_size=1, max_size=30),
+    copies=st.integers(1, 4),
+    k=st.integers(1, 4),
+    batch_size=st.integers(1, 15),
 )
-def test_tiles_are_searched_whole_however_batches_cut_them(cells, k, batch_size):
-    rows = sorted((grid, at(hour), *values) for hour, (grid, *values) in enumerate(cells))
-    schema = f"{SCHEMA}, tile bigint, receives boolean, donates boolean"
-    batches = arrow_table(schema, [(*row, 0, True, True) for row in rows]).to_batches(batch_size)
-    search = DonorSearch(["grid_id"], MEASURES, MEASURES, k, slack=1.0, radius_hours=None)
-    found = [tuple(row.values()) for batch in search(batches) for row in batch.to_pylist()]
+def test_tiles_are_searched_whole_however_batches_cut_them(cells, copies, k, batch_size):
+    rows = sorted((grid, at(hour), *values) for hour, (grid, *values) in enumerate(cells * copies))
     expected = [
         (*cell, ts, apart, value)
         for cell, donors in brute_force(rows, k).items()
         for apart, ts, value in donors
     ]
-    assert sorted(found) == sorted(expected)
+    assert sorted(search_tiles(rows, k, batch_size)) == sorted(expected)
+
+
+@pytest.mark.parametrize("levels", [1, 100_000], ids=["stuck meter", "varied"])
+def test_few_of_all_pairs_are_compared(monkeypatch, levels):
+    compared, measure = [], DonorSearch._measure
+
+    def counting(search, rows, receivers, donors):
+        compared.append(donors.size)
+        return measure(search, rows, receivers, donors)
+
+    monkeypatch.setattr(DonorSearch, "_measure", counting)
+    loads = random.Random(1).choices(range(levels), k=10_000)
+    rows = [(1, at(hour), load, load, 1 if hour % 2 else None) for hour, load in enumerate(loads)]
+    assert len(search_tiles(rows, k=5)) == 5 * 5_000
+    assert sum(compared) < 0.01 * 5_000**2
