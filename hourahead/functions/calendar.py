@@ -17,14 +17,13 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
     return {**seasons(ts), "quarter": F.quarter(ts)}
 
 
-def weekend_flag(ts: Column, days: Sequence[int]) -> dict[str, Column]:
+def weekend_flag(dayofweek: Column, days: Sequence[int]) -> dict[str, Column]:
     """1 on the given weekdays (Monday is 0), else 0."""
-    return {"is_weekend": F.weekday(ts).isin(*days).cast("int")}
+    return {"is_weekend": dayofweek.isin(*days).cast("int")}
 
 
-def peak_flags(ts: Column, day: tuple[int, int], evening: tuple[int, int]) -> dict[str, Column]:
+def peak_flags(hour: Column, day: tuple[int, int], evening: tuple[int, int]) -> dict[str, Column]:
     """1 inside each range of hours, both ends included, else 0."""
-    hour = F.hour(ts)
     return {
         "is_day_peak": hour.between(*day).cast("int"),
         "is_evening_peak": hour.between(*evening).cast("int"),

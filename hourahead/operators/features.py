@@ -23,15 +23,13 @@ def in_time_order(keys: Sequence[str] = SERIES) -> WindowSpec:
 
 def calendar_features(df: DataFrame, settings: Features = Features()) -> DataFrame:
     """Add calendar parts, weekend and peak flags, and the cyclical hour and month."""
-    ts = F.col("ts")
-    parts = calendar_parts(ts)
-    return df.withColumns(
+    hour = F.col("hour")
+    return df.withColumns(calendar_parts(F.col("ts"))).withColumns(
         {
-            **parts,
-            **weekend_flag(ts, settings.weekend_days),
-            **peak_flags(ts, settings.day_peak, settings.evening_peak),
-            **cyclical_encoding("hour", parts["hour"], 24),
-            **cyclical_encoding("month", parts["month"], 12),
+            **weekend_flag(F.col("dayofweek"), settings.weekend_days),
+            **peak_flags(hour, settings.day_peak, settings.evening_peak),
+            **cyclical_encoding("hour", hour, 24),
+            **cyclical_encoding("month", F.col("month"), 12),
         }
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourahead.columns import SERIES
+from hourahead.operators import skew
 
 
 def forward_fill(
@@ -55,37 +56,35 @@ def fill_array_gaps(rows: DataFrame, column: str, keys: Sequence[str], order: st
 def fill_raw_gaps(
     rows: DataFrame, columns: Sequence[str], tie_break: str, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """`fill_gaps` for raw rows in the order of `ts` and `tie_break`; adds `n_filled` per row.
+    """`fill_gaps` for raw rows ordered by `ts` and the serial `tie_break`; adds `n_filled`.
 
-    Each day of a series is filled on its own. What it needs from other days comes from a summary
-    with one row per day, so no task ever sorts a whole series.
+    Each block of a series, normally a day, is filled on its own. What it needs from other blocks
+    comes from a summary with one row per block, so no task ever sorts a whole series.
     """
-    day = [*keys, "_day"]
-    dated = rows.withColumn("_day", F.col("ts").cast("date"))
+    block, blocked = [*keys, "_block"], _with_blocks(rows, tie_break, keys)
     ends = [
         F.expr(f"{pick}(`{name}`, nvl2(`{name}`, struct(ts, `{tie_break}`), null)) as {end}_{i}")
         for i, name in enumerate(columns)
         for end, pick in (("_first", "min_by"), ("_last", "max_by"))
     ]
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    earlier_days, all_days = by_day.rowsBetween(Window.unboundedPreceding, -1), _whole(by_day)
+    by_block = Window.partitionBy(*keys).orderBy("_block")
+    earlier, every = by_block.rowsBetween(Window.unboundedPreceding, -1), _whole(by_block)
     openings = [
         F.coalesce(
-            F.last(f"_last_{i}", True).over(earlier_days),
-            F.first(f"_first_{i}", True).over(all_days),
+            F.last(f"_last_{i}", True).over(earlier), F.first(f"_first_{i}", True).over(every)
         ).alias(f"_opening_{i}")
         for i in range(len(columns))
     ]
-    summary = dated.groupBy(*day).agg(*ends).select(*day, *openings)
+    summary = blocked.groupBy(*block).agg(*ends).select(*block, *openings)
 
-    today = _so_far(Window.partitionBy(*day).orderBy("ts", tie_break))
+    in_block = _so_far(Window.partitionBy(*block).orderBy("ts", tie_break))
     filled = {
-        name: F.coalesce(F.last(name, True).over(today), f"_opening_{i}")
+        name: F.coalesce(F.last(name, True).over(in_block), f"_opening_{i}")
         for i, name in enumerate(columns)
     }
     n_present = F.expr(" + ".join(f"nvl2(`{name}`, 1, 0)" for name in columns))
     return (
-        dated.join(summary, day)
+        blocked.join(summary, block)
         .withColumns({"_present": n_present, **filled})
         .select(*rows.columns, (n_present - F.col("_present")).alias("n_filled"))
     )
@@ -111,6 +110,17 @@ def fill_report(
     return totals.select(*keys, F.inline("_counts"), *figures)
 
 
+def _with_blocks(rows: DataFrame, tie_break: str, keys: Sequence[str]) -> DataFrame:
+    """Add `_block`, which sorts as the rows do: the day, cut finer where a day is too large."""
+    dated = rows.withColumn("_day", F.col("ts").cast("date"))
+    crowded = skew.crowded_days(rows, keys).withColumn("_cut", F.lit(True))
+    if crowded.isEmpty():
+        return dated.withColumnRenamed("_day", "_block")
+    marked = skew.join_lookup(dated, crowded, [*keys, "_day"], "left")
+    piece = f"if(_cut, struct(ts, `{tie_break}` div {skew.ROWS_PER_TASK}), null)"
+    return marked.selectExpr("*", f"struct(_day, {piece}) as _block")
+
+
 def _so_far(in_order: WindowSpec) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -126,7 +126,7 @@ def unpivot_dimension(annual: AnnualDimension) -> DataFrame:
 
 def spread_indicators(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace `econ` by one column per alias, in its place."""
-    spread = [f"econ[{position}] as {alias}" for position, alias in enumerate(aliases_of(names))]
+    spread = [f"get(econ, {i}) as {alias}" for i, alias in enumerate(aliases_of(names))]
     place = df.columns.index("econ")
     kept = [f"`{name}`" for name in df.columns]
     return df.selectExpr(*kept[:place], *spread, *kept[place + 1 :])

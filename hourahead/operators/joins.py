@@ -9,18 +9,25 @@ from hourahead.columns import SERIES
 from hourahead.functions.nulls import null_names
 from hourahead.operators.fill import fill_array_gaps, fill_gaps
 from hourahead.operators.indicators import AnnualDimension
-from hourahead.operators.skew import allow_skew_split
+from hourahead.operators.skew import allow_skew_split, crowded_days, join_lookup
 
 
 def join_covariates(
     hourly: DataFrame, covariates: DataFrame, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Attach the covariate rows of exactly the same time; an hour with several is repeated."""
+    """Attach the covariate rows of exactly the same time; an hour with several is repeated.
+
+    Spark cannot split the right side of a left join. So if a time may have too many covariate rows
+    for one task, those look up their hour instead, and the hours without any are added.
+    """
     on = [*keys, "ts"]
     clashes = set(hourly.columns) & set(covariates.columns) - set(on)
     if clashes:
         raise ValueError(f"both sides have the columns {sorted(clashes)}")
-    return hourly.join(covariates, on, "left")
+    if crowded_days(covariates, keys).isEmpty():
+        return hourly.join(covariates, on, "left")
+    unmatched = hourly.join(covariates.select(on).distinct(), on, "anti")
+    return unmatched.unionByName(join_lookup(covariates, hourly, on), allowMissingColumns=True)
 
 
 def latest_observations(weather: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -62,7 +69,7 @@ def merge_sources(
     complete = fill_array_gaps(published, "econ", keys, "year")
     by_series = _pack_years(complete, keys, ["econ", "gaps"])
 
-    with_weather = join_covariates(hourly, latest_observations(weather, keys), keys)
+    with_weather = hourly.join(latest_observations(weather, keys), [*keys, "ts"], "left")
     figures = [name for name in with_weather.columns if name not in (*keys, "ts")]
     joined = _attach_year(with_weather, by_series, keys).withColumns(
         {"econ": F.col("_year.econ"), "filled": null_names(figures, F.col("_year.gaps"))}

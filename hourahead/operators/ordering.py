@@ -12,7 +12,9 @@ from hourahead.storage.scratch import checkpoint
 
 def sort_by_time(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Sort by series and time. The ranges of the sort cut a large series over many tasks."""
-    return rows.orderBy(*keys, "ts")
+    # The input partition breaks ties, so that the ranges can cut even the rows of a single time.
+    numbered = rows.withColumn("_origin", F.spark_partition_id())
+    return numbered.orderBy(*keys, "ts", "_origin").drop("_origin")
 
 
 def rank_by_time(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

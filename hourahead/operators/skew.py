@@ -20,6 +20,11 @@ def groups_larger_than(rows: DataFrame, keys: Sequence[Column | str], limit: int
     return rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
 
 
+def crowded_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and `_day` of each day on which one series has more rows than a task should take."""
+    return groups_larger_than(rows, [*keys, F.col("ts").cast("date").alias("_day")], ROWS_PER_TASK)
+
+
 def allow_skew_split(grouped: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation for a join on its own keys.
 
