@@ -18,7 +18,7 @@ def per_series_forecasts(
     Returns `target`, the previous row's demand `lag_mw`, `predicted_mw` and `n_train`. The trees
     learn the change from `lag_mw`, which even a few days of history can teach.
 
-    One task fits one series, so millions of them train at once where MLlib would take a job per
+    One task fits one series, so many of them train at once, where MLlib would take a job per
     tree level for each. A series of hourly rows is bounded by the calendar: 3 MB for each year.
     """
     lag = lag_column(1)

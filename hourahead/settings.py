@@ -57,6 +57,10 @@ class Features:
     day_peak: tuple[int, int] = (12, 15)
     evening_peak: tuple[int, int] = (18, 21)
 
+    def __post_init__(self):
+        if not self.lags or min(*self.lags, *self.mean_windows, self.std_window) < 1:
+            raise ValueError("lags are needed, and they and all windows must be at least 1 row")
+
     @property
     def history_rows(self) -> int:
         """How many earlier rows the features of an hour can depend on."""

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +46,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let Spark write checkpoints to the shared folder, unless it has a place for them already."""
+    """Point Spark's checkpoints at the shared folder, unless they go there already."""
     with _setup_lock:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+        if current is None or urlparse(folder).path not in current:
+            spark.sparkContext.setCheckpointDir(folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -20,10 +20,15 @@ def test_a_settings_file_overrides_only_what_it_names(tmp_path):
     assert settings.cleaning == FULL.cleaning
 
 
-def test_a_misspelt_setting_is_an_error(tmp_path):
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("[cleaning]\ncap = 1", "unknown settings"), ("[features]\nlags = [0]", "at least 1")],
+    ids=["misspelt", "would leak the current hour"],
+)
+def test_a_bad_setting_is_an_error(tmp_path, text, complaint):
     path = tmp_path / "settings.toml"
-    path.write_text("[cleaning]\ncap = 1\n")
-    with pytest.raises(ValueError, match="cap"):
+    path.write_text(text)
+    with pytest.raises(ValueError, match=complaint):
         load_settings(path)
 
 
@@ -61,6 +66,11 @@ def test_forecasts_are_issued_from_the_models_of_a_run(spark, seasonal_tables, r
     assert spark.read.parquet(f"{tmp_path}/issued_forecasts/rows").count() == 3
 
 
+def test_a_refused_run_ends_with_its_reason(seasonal_tables, run, run_output):
+    with pytest.raises(SystemExit, match="use a new output folder"):
+        main(["forecast", "--tables", seasonal_tables, "--output", str(run_output)])
+
+
 def test_one_grid_is_forecast_from_its_three_files(spark, tmp_path, capsys):
     readings = seasonal_readings(1)
     sheet = [["datetime", "demand_mw", "generation_mw"]]
