@@ -128,11 +128,14 @@ class Settings:
 
 FULL = Settings()
 
-# Fewer, shallower trees with a higher learning rate, for trials and frequent retraining.
+# Fewer, shallower trees with a higher learning rate, for trials and frequent retraining. Still
+# higher rates, or smaller leaves, overfit when there are only a few grids, or noisy ones.
 QUICK = Settings(
     forest=replace(FULL.forest, trees=10, max_depth=7, max_bins=32),
-    deep=replace(FULL.deep, trees=10, max_depth=5, learning_rate=0.6, max_bins=32),
-    compact=replace(FULL.compact, trees=10, max_leaves=16, learning_rate=0.7, max_bins=32),
+    deep=replace(
+        FULL.deep, trees=10, max_depth=5, learning_rate=0.3, min_leaf_rows=20, max_bins=32
+    ),
+    compact=replace(FULL.compact, trees=10, max_leaves=16, learning_rate=0.5, max_bins=32),
     anchor="demand_lag_1h",
 )
 
