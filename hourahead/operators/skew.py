@@ -34,6 +34,32 @@ def allow_skew_split(grouped: DataFrame) -> DataFrame:
     return grouped.hint("rebalance")
 
 
+class Lookup:
+    """A dimension that is computed and counted once, to be joined without a hot key stalling it.
+
+    It holds few rows per key, each of `width` fixed-width values; by default, one per column.
+    A small dimension is broadcast, and a large one is joined with salted keys.
+    """
+
+    def __init__(self, dimension: DataFrame, keys: Sequence[str], width: int | None = None):
+        self.rows = checkpoint(dimension)
+        self.keys = list(keys)
+        self.n_rows = self.rows.count()
+        self.is_small = self.n_rows * (width or len(dimension.columns)) <= MAX_BROADCAST_CELLS
+
+    def join(
+        self, facts: DataFrame, how: str = "inner", sized_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Attach to each fact the rows for its keys.
+
+        If `facts` is a stream, pass rows with a like spread of keys as `sized_like`.
+        """
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        spread = facts if sized_like is None else sized_like
+        return _join_salted(facts, self.rows, self.keys, how, spread)
+
+
 def join_lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -42,21 +68,15 @@ def join_lookup(
     *,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach to each fact the dimension's row for its keys, without a hot key stalling the join.
+    """Attach to each fact the dimension's row for its keys, as a `Lookup` does.
 
-    The dimension holds one row of fixed-width values per key. It is computed once and counted:
-    a small one is broadcast, and a large one is joined with salted keys. If `facts` is a stream,
-    pass rows with a like spread of keys as `sized_like`. Without keys, the dimension's only row
-    applies to all facts.
+    Without keys, the dimension's only row applies to all facts.
     """
     if not keys:
         only = dimension.first() or [None] * len(dimension.columns)
         cells = zip(dimension.schema, only)
         return facts.withColumns({f.name: F.lit(cell).cast(f.dataType) for f, cell in cells})
-    dimension = checkpoint(dimension)
-    if dimension.count() * len(dimension.columns) <= MAX_BROADCAST_CELLS:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return _join_salted(facts, dimension, keys, how, facts if sized_like is None else sized_like)
+    return Lookup(dimension, keys).join(facts, how, sized_like)
 
 
 def _join_salted(
