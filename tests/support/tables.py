@@ -15,6 +15,8 @@ START = datetime(2023, 12, 1)
 _TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "long": pa.int64(),
+    "array<int>": pa.list_(pa.int32()),
     "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
