@@ -82,13 +82,23 @@ class _ScoredTree:
         self.chars = _totals(page, ((p.element, len(p.text)) for p in paragraphs))
         self.link_chars = _totals(page, ((p.element, p.link_chars) for p in paragraphs))
         self.n_paragraphs = _totals(page, ((p.element, 1) for p in paragraphs))
+        # An element that holds nothing but one other is the same container as that one.
+        outermost, self.innermost, bonuses = {}, {}, Counter()
+        for element in filter(self.chars.get, page.elements):
+            is_all = self.chars[element] == self.chars[element.parent]
+            outer = outermost[element] = outermost[element.parent] if is_all else element
+            self.innermost[outer], bonuses[outer] = element, max(bonuses[outer], _bonus(element))
+
         points = Counter()
         for paragraph in paragraphs:
             earned = _points(paragraph.text) * (1 - paragraph.link_chars / len(paragraph.text))
-            for share, ancestor in zip(_SHARES, _lineage(self._container_of(paragraph))):
-                points[ancestor] += share * earned
+            container = self._container_of(paragraph)
+            for share in _SHARES:
+                points[outermost[container]] += share * earned
+                if (container := outermost[container].parent) is None:
+                    break
         self.scores = Counter(
-            {e: n * (1 - self._link_density(e)) * _bonus(e) for e, n in points.items()}
+            {e: n * (1 - self._link_density(e)) * bonuses[e] for e, n in points.items()}
         )
 
     def article(self) -> list[Element]:
@@ -97,7 +107,7 @@ class _ScoredTree:
         if best is None or self.scores[best] <= 0:
             return []
         bar = _SIBLING_SHARE * self.scores[best]
-        declared = next((element for element in _lineage(best) if _is_declared(element)), None)
+        declared = next(filter(_is_declared, _lineage(self.innermost[best])), None)
         best = declared or self._widen(best)
         siblings = [e for e in self.page.elements if e.parent is best.parent and self.chars[e]]
         if declared:
