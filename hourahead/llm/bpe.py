@@ -2,16 +2,28 @@
 
 The file may lie wherever Spark can read. It is read once and sent to the tasks, and nothing is
 shuffled. No special tokens are added, and the file's truncation and padding are not applied.
+A ValueError refuses tokenizers other than byte-level BPE that splits at words.
 """
 
+import json
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hourahead.llm.documents import apply_kernel, valid_text
-from hourahead.llm.kernels.chunks import ChunkedEncoder, library_encoder, require_safe_cuts
-from hourahead.llm.kernels.vocabulary import BpeDecoder, BpeEncoder
+from hourahead.llm.kernels.chunks import TextEncoder
+from hourahead.llm.kernels.vocabulary import Decoder, LibraryModel, SpeculativeModel
+from hourahead.llm.kernels.words import WordSplitter
 from hourahead.storage import files
 
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
+# Holds each kind of place at which texts are cut, to try a tokenizer on.
+_PROBE = "It's 12.5, or  so!?\n\nNext: ÉTÉ;\tdone \n x.com well-known iPhone"
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `token_ids`, by speculating and verifying. Null and empty texts get an empty list.
@@ -19,21 +31,12 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Greedy longest matches propose each word's tokens, all adjacent pairs are checked at once, and
     only words that fail are merged step by step. The ids equal those of the tokenizers library.
     """
-    definition = _read_definition(docs.sparkSession, tokenizer_path)
-    encoder = BpeEncoder(definition)
-    require_safe_cuts(definition)
-    ids = apply_kernel(lambda: ChunkedEncoder(encoder.encode), valid_text(), "array<int>")
-    return docs.withColumn("token_ids", ids)
+    return _encode(docs, tokenizer_path, SpeculativeModel)
 
 
 def encode_with_library(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Like `encode`, but by the tokenizers library, and so for its other models too."""
-    definition = _read_definition(docs.sparkSession, tokenizer_path)
-    require_safe_cuts(definition)
-    ids = apply_kernel(
-        lambda: ChunkedEncoder(library_encoder(definition)), valid_text(), "array<int>"
-    )
-    return docs.withColumn("token_ids", ids)
+    """Like `encode`, but with the tokenizers library's own merging."""
+    return _encode(docs, tokenizer_path, LibraryModel)
 
 
 def decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -41,12 +44,35 @@ def decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A null list gives an empty text, and null or unknown ids are skipped.
     """
-    decoder = BpeDecoder(_read_definition(docs.sparkSession, tokenizer_path))
+    decoder = Decoder(_read_spec(docs.sparkSession, tokenizer_path))
     text = apply_kernel(lambda: decoder.decode, F.col("token_ids"), "string")
     return docs.withColumn("decoded", text)
 
 
-def _read_definition(spark: SparkSession, path: str) -> str:
+def _encode(docs: DataFrame, tokenizer_path: str, model_class: type) -> DataFrame:
+    spec = _read_spec(docs.sparkSession, tokenizer_path)
+    start = partial(TextEncoder, WordSplitter(spec), model_class(spec).encode)
+
+    probe = _PROBE + "".join("  {content}  a{content}.".format(**t) for t in spec["added_tokens"])
+    whole = Tokenizer.from_str(json.dumps(spec)).encode(probe, add_special_tokens=False)
+    if start()(pa.array([probe])).to_pylist() != [whole.ids]:
+        raise ValueError("this tokenizer does not split texts at words")
+    return docs.withColumn("token_ids", apply_kernel(start, valid_text(), "array<int>"))
+
+
+def _read_spec(spark: SparkSession, path: str) -> dict:
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
-    return files.read_text(spark, path)
+    spec = json.loads(files.read_text(spark, path)) | {"truncation": None, "padding": None}
+
+    splitter = spec["pre_tokenizer"] or {"type": None}
+    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    kinds = spec["model"]["type"], last_step["type"], (spec["decoder"] or last_step)["type"]
+    if kinds != ("BPE", "ByteLevel", "ByteLevel"):
+        raise ValueError("only byte-level BPE tokenizers are supported")
+    token_options = _UNSUPPORTED_TOKEN_OPTIONS + ("normalized",) * bool(spec["normalizer"])
+    used = [option for option in _UNSUPPORTED_OPTIONS if spec["model"].get(option)]
+    used += [option for option in token_options if any(t[option] for t in spec["added_tokens"])]
+    if used:
+        raise ValueError(f"unsupported tokenizer options: {', '.join(used)}")
+    return spec

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourahead.llm.kernels.arrays import runs_of_size, sizes_of
 from hourahead.operators.skew import Lookup
 
-# A kernel gets about this many bytes of text, or token ids, at a time, which bounds its memory.
+# A kernel gets about this many bytes of text or of token ids at a time, which bounds its memory.
 KERNEL_INPUT_SIZE = 4 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
@@ -26,15 +26,23 @@ def valid_text(column: str = "text") -> Column:
 
 
 def apply_kernel(start: Callable[[], Kernel], values: Column, result_type: str) -> Column:
-    """A column computed in Python. Each task calls `start` once, and its kernel many times."""
+    """A column computed in Python. Each task calls `start` once, and its kernel many times.
+
+    Spark runs a kernel whose only input is another kernel's result in the same worker, so that
+    result never passes through the JVM.
+    """
     size = KERNEL_INPUT_SIZE
 
     @F.arrow_udf(result_type)
     def kernel_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
         for batch in batches:
-            for run in runs_of_size(sizes_of(batch), size):
+            item_bytes = batch.type.value_type.byte_width if pa.types.is_list(batch.type) else 1
+            for run in runs_of_size(sizes_of(batch), size // item_bytes):
                 yield kernel(batch[run])
+        # The worker outlives the task, and should not sit idle on all that memory.
+        kernel = batch = None
+        pa.default_memory_pool().release_unused()
 
     return kernel_results(values)
 

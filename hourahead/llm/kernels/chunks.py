@@ -1,100 +1,87 @@
-"""Tokenizing each distinct chunk of text only once.
+"""Tokenizing each distinct piece of text only once.
 
-Most of a corpus is the same few hundred thousand words over again. Texts are cut at places where
-no token can span the cut, only unseen chunks are encoded, and Arrow puts the ids back together.
+Most of a corpus is the same few hundred thousand words over again. Texts are cut into chunks at
+places where no token can span the cut, only unseen chunks are split into words, only unseen words
+are encoded, and Arrow puts the ids back together.
 """
 
-import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from hourahead.llm.kernels.arrays import as_binaries, as_lists, flat_bytes
+from hourahead.llm.kernels.words import WordSplitter
 
-ID_LISTS = pa.list_(pa.int32())
-# A task forgets the chunks that it has seen once they and their ids take this many bytes.
-MAX_MEMO_BYTES = 32 << 20
+# A memo forgets what it has seen once that and its ids take this many bytes.
+MAX_MEMO_BYTES = 24 << 20
 
 # The kinds of bytes, as bit flags. In UTF-8, all white space beyond ASCII starts with C2 or E1-E3.
-_BREAK, _MAYBE_SPACE, _ALPHANUMERIC, _STOP = 1, 2, 4, 8
+_BREAK, _MAYBE_SPACE, _ALPHANUMERIC, _MARK = 1, 2, 4, 8
 _KINDS = np.array([_ALPHANUMERIC * bytes([byte]).isalnum() for byte in range(256)], np.uint8)
 _KINDS[list(b" \n\r\t")] |= _BREAK
 _KINDS[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] |= _MAYBE_SPACE
-_KINDS[list(b".,!?;:")] |= _STOP
+_KINDS[list(b'!"#$%&()*+,-.:;=?@')] |= _MARK
 
-# Holds each kind of cut, to try a tokenizer on.
-_PROBE = "It's 12.5, or  so!?\n\nNext: ÉTÉ;\tdone \n x.y"
+# Takes binary values and returns the list of ids of each.
+Encode = Callable[[pa.Array], pa.ListArray]
 
-EncodeChunks = Callable[[list[str]], pa.ListArray]
 
+class TextEncoder:
+    """Encodes whole texts, and remembers their chunks and words from call to call."""
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer in a JSON definition, without truncation or padding."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def __init__(self, splitter: WordSplitter, encode_words: Encode):
+        ids_of_words = _Memo(encode_words, splitter.added_words)
 
+        def encode_chunks(chunks: pa.Array) -> pa.ListArray:
+            words = splitter.split(chunks)
+            return _concatenate(ids_of_words(words.values), words.offsets.to_numpy())
 
-def library_encoder(definition: str) -> EncodeChunks:
-    """Encodes with the tokenizers library, on the one core that a task has."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = load_tokenizer(definition)
+        self._ids_of_chunks = _Memo(encode_chunks, {})
 
-    def encode(chunks: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
-
-    return encode
-
-
-def require_safe_cuts(definition: str) -> None:
-    """Raise a ValueError if the tokenizer would encode chunks otherwise than whole texts."""
-    added = load_tokenizer(definition).get_added_tokens_decoder().values()
-    probe = _PROBE + "".join(f"  {token.content}  a{token.content}." for token in added)
-    encode = library_encoder(definition)
-    if ChunkedEncoder(encode)(pa.array([probe])) != encode([probe]):
-        raise ValueError("this tokenizer has tokens that span white space or punctuation")
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        cuts = _cuts(data, offsets)
+        ids = self._ids_of_chunks(as_binaries(data, cuts))
+        return _concatenate(ids, np.searchsorted(cuts, offsets))
 
 
-class ChunkedEncoder:
-    """Encodes whole texts by way of their chunks, which it remembers from call to call."""
+class _Memo:
+    """Calls `encode` only for values that it has not seen, nor has a `fixed` id for."""
 
-    def __init__(self, encode_chunks: EncodeChunks):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode: Encode, fixed: Mapping[bytes, int]):
+        self._encode, self._fixed = encode, fixed
         self._forget()
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = flat_bytes(texts)
-        cuts = _cuts(data, offsets)
-        chunks = as_binaries(data, cuts).dictionary_encode()
-        ids = self._recall(chunks.dictionary).take(chunks.indices)
-        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
-
-    def _recall(self, distinct: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > MAX_MEMO_BYTES:
+    def __call__(self, values: pa.Array) -> pa.ListArray:
+        if self._seen.nbytes + self._ids.nbytes > MAX_MEMO_BYTES:
             self._forget()
-        places = np.array(pc.index_in(distinct, self._chunks).fill_null(-1))
-        unseen = distinct.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(unseen))
-        new_ids = self._encode_chunks(unseen.cast(pa.string()).to_pylist())
-        self._chunks = pa.concat_arrays([self._chunks, unseen])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(places)
+        distinct = values.dictionary_encode()
+        places = np.array(pc.index_in(distinct.dictionary, self._seen).fill_null(-1))
+        unseen = distinct.dictionary.filter(places < 0)
+        if len(unseen):
+            places[places < 0] = len(self._seen) + np.arange(len(unseen))
+            self._seen = pa.concat_arrays([self._seen, unseen])
+            self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
+        return self._ids.take(places).take(distinct.indices)
 
     def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._seen = pa.array(list(self._fixed), pa.binary())
+        self._ids = pa.array([[i] for i in self._fixed.values()], pa.list_(pa.int32()))
+
+
+def _concatenate(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """One list for all those between each two offsets."""
+    return as_lists(lists.values, lists.offsets.to_numpy()[offsets])
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Between texts, before the last white space ahead of a word, and between word and stop."""
-    kinds = _KINDS.take(data)
+    """Between texts, before the last white space ahead of a word, and between word and mark."""
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     left, right = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (left & _BREAK > 0) & (right & _MAYBE_SPACE == 0)
-    is_cut[1:-1] |= (left & _ALPHANUMERIC > 0) & (right & _STOP > 0)
+    is_cut[1:-1] |= (left & _ALPHANUMERIC > 0) & (right & _MARK > 0)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hourahead.llm.kernels.arrays import (
     as_binaries,
@@ -30,28 +31,40 @@ from hourahead.llm.kernels.vbyte import GROUP, GROUP_BYTES, decode, encode
 
 MAGIC = b"TOKBLK01"
 END_MARK = b"\n"
-CODED = "n_tokens long, control binary, data binary"
+_CODES = "control binary, data binary, n_tokens long"
+STAGED = f"{_CODES}, tally array<struct<id int, count long>>"
 BLOCKS = "part int, end long, is_last boolean, block binary"
-DOCUMENTS = "doc_id long, start long, token_ids array<int>"
+DOCUMENTS = "doc_id long, start long, n_tokens long, record binary"
+# Ids must lie below this, which bounds the table of ranks that is sent to the tasks.
+ID_LIMIT = 1 << 24
 
 _HEADER, _CHECKSUM = "<8s5Q", "<I"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 
-def code_documents(rank_of_id: np.ndarray, id_lists: pa.Array) -> pa.StructArray:
-    """Each list of ids in the form `CODED`."""
+def stage_documents(end_id: int | None, id_lists: pa.Array) -> pa.StructArray:
+    """Each list with the end id, coded but not yet ranked, in the form `STAGED`.
+
+    The first row carries the `tally` of the ids in all of them, where -1 counts unusable ones.
+    """
     ids, offsets = flat_items(id_lists)
+    if end_id is not None:
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    counts = np.bincount(np.where(ids.view(np.uint32) < ID_LIMIT, ids + 1, 0))
+    found = np.flatnonzero(counts).astype(np.int32)
+    tally = pa.StructArray.from_arrays([found - 1, counts[found]], ["id", "count"])
+
     lengths = np.diff(offsets)
-    padding = -lengths % GROUP
-    control, data = encode(np.insert(rank_of_id.take(ids), np.repeat(offsets[1:], padding), 0))
-    control_offsets = offsets_of((lengths + padding) // GROUP)
-    data_offsets = offsets_of(GROUP_BYTES.take(control))[control_offsets]
-    fields = [lengths, as_binaries(control, control_offsets), as_binaries(data, data_offsets)]
-    return pa.StructArray.from_arrays(fields, ["n_tokens", "control", "data"])
+    control, data = encode(np.insert(ids, np.repeat(offsets[1:], -lengths % GROUP), 0))
+    tallies = as_lists(tally, np.where(np.arange(len(offsets)), len(tally), 0))
+    fields = [*_per_document(control, data, lengths), lengths, tallies]
+    return pa.StructArray.from_arrays(fields, ["control", "data", "n_tokens", "tally"])
 
 
-def build_blocks(block_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the coded documents of one part, in their order, into rows of the form `BLOCKS`."""
+def build_blocks(
+    rank_of_id: np.ndarray, block_tokens: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rank the staged documents of one part and join them, in order, as rows of `BLOCKS`."""
     end, previous = 0, None
     for batch in batches:
         lengths = batch["n_tokens"].to_numpy()
@@ -60,32 +73,54 @@ def build_blocks(block_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterat
                 yield _block_row(*previous, is_last=False)
             part, start = batch["part"][0].as_py(), end
             end += int(lengths[run].sum())
-            previous = part, end, _block(batch[run], part, start)
+            previous = part, end, _block(batch[run], rank_of_id, part, start)
     if previous:
         yield _block_row(*previous, is_last=True)
 
 
-def read_blocks(
-    id_of_rank: np.ndarray, part_starts: Mapping[int, int], files: Iterable[pa.RecordBatch]
+def split_blocks(
+    part_starts: Mapping[int, int], files: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The documents in the `content` of files, in the form `DOCUMENTS`, one block at a time."""
+    """The documents in the `content` of files as rows of `DOCUMENTS`, still coded.
+
+    A document's `record` is its number of tokens as uint32, its control bytes and its data bytes.
+    """
     for batch in files:
         for path, content in zip(batch["path"], batch["content"]):
             rest = np.frombuffer(content.as_buffer(), np.uint8)
             while len(rest):
                 try:
-                    documents, rest = _read_block(rest, id_of_rank, part_starts)
+                    documents, rest = _split_block(rest, part_starts)
                 except (ValueError, struct.error) as error:
                     raise ValueError(f"{path} is damaged: {error}") from error
                 yield documents
 
 
-def _block(documents: pa.RecordBatch, part: int, start: int) -> bytes:
+def decode_records(id_of_rank: np.ndarray, records: pa.Array) -> pa.ListArray:
+    """The token ids of each record."""
+    content, offsets = flat_bytes(records)
+    lengths = content[offsets[:-1, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
+    padding = -lengths % GROUP
+    cuts = np.stack([offsets[:-1] + 4, offsets[:-1] + 4 + (lengths + padding) // GROUP, offsets[1:]])
+    pieces = np.split(content, cuts.T.ravel())
+    ranks = decode(np.concatenate(pieces[1::3]), np.concatenate(pieces[2::3]))
+    pads = np.repeat(np.cumsum(lengths + padding), padding) - 1 - positions_within(padding)
+    return as_lists(id_of_rank.take(np.delete(ranks, pads)), offsets_of(lengths))
+
+
+def _per_document(control: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
+    control_offsets = offsets_of(-(-lengths // GROUP))
+    data_offsets = offsets_of(GROUP_BYTES.take(control))[control_offsets]
+    return [as_binaries(control, control_offsets), as_binaries(data, data_offsets)]
+
+
+def _block(documents: pa.RecordBatch, rank_of_id: np.ndarray, part: int, start: int) -> bytes:
     entries = np.empty(len(documents), _ENTRY)
     entries["doc_id"] = documents["doc_id"].fill_null(0)
     entries["is_null"] = documents["doc_id"].is_null()
     entries["n_tokens"] = documents["n_tokens"]
-    control, data = (flat_bytes(documents[name])[0] for name in ("control", "data"))
+    ids = decode(*(flat_bytes(documents[name])[0] for name in ("control", "data")))
+    control, data = encode(rank_of_id.take(ids))
     header = struct.pack(_HEADER, MAGIC, part, start, len(entries), len(control), len(data))
     body = b"".join([header, entries.tobytes(), control, data])
     return body + struct.pack(_CHECKSUM, zlib.crc32(body))
@@ -96,8 +131,8 @@ def _block_row(part: int, end: int, block: bytes, is_last: bool) -> pa.RecordBat
     return pa.record_batch({"part": pa.array([part], pa.int32()), **columns})
 
 
-def _read_block(
-    content: np.ndarray, id_of_rank: np.ndarray, part_starts: Mapping[int, int]
+def _split_block(
+    content: np.ndarray, part_starts: Mapping[int, int]
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """The documents of the first block, and the bytes after it."""
     magic, part, start, n_documents, n_control, n_data = struct.unpack_from(_HEADER, content)
@@ -111,12 +146,11 @@ def _read_block(
 
     entries = entries.view(_ENTRY)
     lengths = entries["n_tokens"].astype(np.int64)
-    padding, offsets = -lengths % GROUP, offsets_of(lengths)
-    pads = np.repeat(np.cumsum(lengths + padding), padding) - 1 - positions_within(padding)
-    ids = id_of_rank.take(np.delete(decode(control, data), pads))
+    counts = as_binaries(lengths.astype("<u4"), 4 * np.arange(n_documents + 1))
     documents = {
         "doc_id": pa.array(entries["doc_id"].copy(), mask=entries["is_null"].copy()),
-        "start": part_starts[part] + start + offsets[:-1],
-        "token_ids": as_lists(ids, offsets),
+        "start": part_starts[part] + start + offsets_of(lengths)[:-1],
+        "n_tokens": lengths,
+        "record": pc.binary_join_element_wise(counts, *_per_document(control, data, lengths), b""),
     }
     return pa.record_batch(documents), rest[struct.calcsize(_CHECKSUM) + len(END_MARK) :]

@@ -1,89 +1,82 @@
-"""A byte-level BPE vocabulary, read from a tokenizer's JSON definition."""
+"""From words to ids and from ids to text, by a byte-level BPE tokenizer's parsed JSON file."""
 
 import json
-import re
+import os
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hourahead.llm.kernels.arrays import as_lists, flat_items, offsets_of
+from hourahead.llm.kernels.arrays import as_lists, flat_bytes, flat_items, offsets_of
 from hourahead.llm.kernels.merges import Merges
+from hourahead.llm.kernels.words import CHARACTER_OF_BYTE, bytes_of
 
-# Tokens are spelled with one visible character per byte: its own, or else the next from U+0100.
-_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
-_BYTE_OF_CHARACTER = {byte: byte for byte in _VISIBLE} | dict(enumerate(_HIDDEN, 256))
+_WORDS_AT_ONCE = 200
 
-_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
+class SpeculativeModel:
+    """Encodes words by speculating and verifying."""
 
-class BpeEncoder:
-    """Turns chunks of text into ids.
-
-    The definition's own normaliser and word splitter are run by the tokenizers library, whose
-    Unicode tables they depend on. The words are then encoded by `Merges`.
-    """
-
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
-        _require_supported(spec)
+    def __init__(self, spec: dict):
         ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], max(ids.values()) + 1)
-
-        self._inner_symbol, self._last_symbol = np.zeros((2, max(_BYTE_OF_CHARACTER) + 1), np.int32)
-        for code in _BYTE_OF_CHARACTER:
-            self._inner_symbol[code] = ids[chr(code)]
-            self._last_symbol[code] = ids[chr(code) + suffix]
-
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._preparation = json.dumps(spec | no_model)
-
-    def encode(self, chunks: list[str]) -> pa.ListArray:
-        """The ids of each chunk. An added token's string is that token wherever it occurs."""
-        words, word_offsets, added_at = [], [0], {}
-        for chunk in chunks:
-            for part in self._added_pattern.split(chunk):
-                if part in self._added:
-                    added_at[len(words)] = self._added[part]
-                    words.append("\0")
-                else:
-                    words += self._split_words(part)
-            word_offsets.append(len(words))
-
-        characters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        symbols, lasts = self._inner_symbol[characters], offsets[1:] - 1
-        symbols[lasts] = self._last_symbol[characters[lasts]]
-        symbols[lasts[list(added_at)]] = list(added_at.values())
-        tokens, token_offsets = self.merges.encode(symbols, offsets)
-        return as_lists(tokens, token_offsets[word_offsets])
+        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merges = Merges(rules, max(ids.values()) + 1)
+        self._inner_symbol, self._last_symbol = (
+            np.array([ids[chr(code) + ending] for code in CHARACTER_OF_BYTE], np.int32)
+            for ending in ("", suffix)
+        )
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        data, offsets = flat_bytes(words)
+        symbols, lasts = self._inner_symbol[data], offsets[1:] - 1
+        symbols[lasts] = self._last_symbol[data[lasts]]
+        return as_lists(*self._merges.encode(symbols, offsets))
+
+
+class LibraryModel:
+    """Encodes words with the tokenizers library."""
+
+    def __init__(self, spec: dict):
+        at_spaces = {"type": "CharDelimiterSplit", "delimiter": " "}
+        self._definition = json.dumps({"pre_tokenizer": at_spaces, "model": spec["model"]})
+        ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
+        self._n_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+        self._n_bytes[list(ids.values())] = [len(token.removesuffix(suffix)) for token in ids]
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Many go in one call, and the tokens' lengths tell them apart."""
+        data, offsets = flat_bytes(words)
+        spelled = np.insert(np.array(CHARACTER_OF_BYTE, "<u2")[data], offsets[1:], ord(" "))
+        text, starts = spelled.tobytes().decode("utf-16-le"), offsets + np.arange(len(offsets))
+        spans = pairwise([*starts[::_WORDS_AT_ONCE].tolist(), len(text)])
+        encodings = (self._tokenizer.encode_batch_fast([text[a:b]])[0] for a, b in spans)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return as_lists(ids, np.searchsorted(offsets_of(self._n_bytes[ids]), offsets))
 
     @cached_property
-    def _split_words(self):
-        steps = Tokenizer.from_str(self._preparation)
-        normalise = steps.normalizer.normalize_str if steps.normalizer else str
-        split = steps.pre_tokenizer.pre_tokenize_str
-        return lambda text: [word for word, _ in split(normalise(text))]
+    def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._definition)
 
 
-class BpeDecoder:
-    """Turns ids into text: by their bytes, or, if the definition has no decoder, as spaced tokens."""
+class Decoder:
+    """Turns ids into text: by their bytes, or, if the file names no decoder, as spaced tokens."""
 
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
-        _require_supported(spec)
-        self._is_spaced = spec["decoder"] is None
-        spellings = {i: self._spell(token) for token, i in spec["model"]["vocab"].items()}
+    def __init__(self, spec: dict):
+        self._between = b"" if spec["decoder"] else b" "
+        spell = bytes_of if spec["decoder"] else str.encode
+        spellings = {i: spell(token) for token, i in spec["model"]["vocab"].items()}
         spellings |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.large_binary())
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
@@ -91,23 +84,5 @@ class BpeDecoder:
         is_known = np.array(self._spellings.is_valid())[ids.clip(-1, len(self._spellings) - 1)]
         offsets = offsets - np.searchsorted(np.flatnonzero(~is_known), offsets)
         tokens = as_lists(self._spellings.take(ids[is_known]), offsets)
-        joined = pc.binary_join(tokens, pa.scalar(b" " * self._is_spaced, pa.large_binary()))
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-
-    def _spell(self, token: str) -> bytes:
-        if self._is_spaced:
-            return token.encode()
-        return token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
-
-
-def _require_supported(spec: dict) -> None:
-    splitter = spec["pre_tokenizer"] or {"type": None}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
-    decoder = spec["decoder"] or last_step
-    if (spec["model"]["type"], last_step["type"], decoder["type"]) != ("BPE", *["ByteLevel"] * 2):
-        raise ValueError("only byte-level BPE tokenizers are supported")
-    token_options = _UNSUPPORTED_TOKEN_OPTIONS + ("normalized",) * bool(spec["normalizer"])
-    used = [option for option in _UNSUPPORTED_OPTIONS if spec["model"].get(option)]
-    used += [option for option in token_options if any(t[option] for t in spec["added_tokens"])]
-    if used:
-        raise ValueError(f"unsupported tokenizer options: {', '.join(used)}")
+        texts = pc.binary_join(tokens, self._between).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())

@@ -92,7 +92,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(_documents(spark, sf_dir), tokenizer), tokenizer)
     return decoded.select(
         "doc_id",
-        _n_tokens(),
+        F.size("token_ids").cast("long").alias("n_tokens"),
         apply_kernel(lambda: sha256_of_ids, F.col("token_ids"), "string").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -104,7 +104,7 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokens = bpe.encode_with_library(_documents(spark, sf_dir), tokenizer_path())
     write_token_files(tokens, folder, END_ID)
     checksum = apply_kernel(lambda: crc32_of_ids, F.col("token_ids"), "long").alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", _n_tokens(), checksum)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,7 +133,3 @@ def _flag(held_out: Column) -> Column:
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", _flag(held_out), "score", predicted)
-
-
-def _n_tokens() -> Column:
-    return F.size("token_ids").cast("long").alias("n_tokens")

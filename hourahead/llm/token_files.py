@@ -17,44 +17,45 @@ from pyspark.sql import functions as F
 from hourahead.llm.documents import apply_kernel
 from hourahead.llm.kernels.token_blocks import (
     BLOCKS,
-    CODED,
     DOCUMENTS,
     END_MARK,
+    ID_LIMIT,
+    STAGED,
     build_blocks,
-    code_documents,
-    read_blocks,
+    decode_records,
+    split_blocks,
+    stage_documents,
 )
 from hourahead.storage import files
 from hourahead.storage.scratch import run_folder
 
 MANIFEST = "_manifest.json"
-# Ids must lie below this, which bounds the table of ranks that is sent to the tasks.
-ID_LIMIT = 1 << 24
 
 
 def write_token_files(
     docs: DataFrame,
     path: str,
     end_id: int | None = None,
-    block_tokens: int = 1 << 20,
-    blocks_per_file: int = 32,
+    block_tokens: int = 1 << 18,
+    blocks_per_file: int = 128,
 ) -> None:
     """Write `doc_id` and `token_ids`, with `end_id` after each document, to a new folder.
 
     A null list counts as empty, and a null or negative id is an error. Null `doc_id`s come first,
-    and rows with the same id follow a hash of their tokens. The input is computed only once.
+    and rows with the same id follow a hash of their tokens. The input is computed only once,
+    and kept in the shared folder until its ids have been counted and ranked.
     """
     spark = docs.sparkSession
-    ids = F.coalesce(F.col("token_ids"), F.array()).cast("array<int>")
-    ended = ids if end_id is None else F.concat(ids, F.array(F.lit(end_id)))
-    tokens = docs.select(F.col("doc_id").cast("long"), ended.alias("token_ids"))
+    ids = F.col("token_ids").cast("array<int>")
+    coded = apply_kernel(lambda: partial(stage_documents, end_id), ids, STAGED).alias("coded")
+    tokens = docs.select(F.col("doc_id").cast("long"), coded).select("doc_id", "coded.*")
 
     staging = files.OwnedFolder(spark, run_folder(spark, "token_staging"))
     try:
         tokens.write.parquet(f"{staging.path}/tokens", compression="zstd")
         staged = spark.read.schema(tokens.schema).parquet(f"{staging.path}/tokens")
         id_of_rank = _ids_by_frequency(staged)
-        part_starts = _write_blocks(_coded(staged, id_of_rank), path, block_tokens, blocks_per_file)
+        part_starts = _write_blocks(staged, id_of_rank, path, block_tokens, blocks_per_file)
     finally:
         staging.remove()
     manifest = {"id_of_rank": id_of_rank, "part_starts": part_starts}
@@ -62,7 +63,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's `doc_id`, `token_ids` and `start`, the number of tokens before it.
+    """Each document's `doc_id`, `start` (the number of tokens before it), `n_tokens`, `token_ids`.
 
     A damaged file fails the job.
     """
@@ -71,39 +72,33 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     manifest = json.loads(files.read_text(spark, f"{path}/{MANIFEST}"))
     id_of_rank = np.array(manifest["id_of_rank"], np.int32)
     contents = spark.read.format("binaryFile").load(path).select("path", "content")
-    reader = partial(read_blocks, id_of_rank, dict(manifest["part_starts"]))
-    return contents.mapInArrow(reader, DOCUMENTS)
+    docs = contents.mapInArrow(partial(split_blocks, dict(manifest["part_starts"])), DOCUMENTS)
+    ids = apply_kernel(lambda: partial(decode_records, id_of_rank), docs.record, "array<int>")
+    return docs.withColumn("token_ids", ids).drop("record")
 
 
 def _ids_by_frequency(tokens: DataFrame) -> list[int]:
     """The ids that occur, the most frequent first, and the smaller one of two as frequent."""
-    ids = tokens.select(F.explode("token_ids").alias("id"))
-    checked = F.when(ids.id.between(0, ID_LIMIT - 1), ids.id).alias("id")
-    counts = ids.groupBy(checked).count().toArrow()
-    if counts["id"].null_count:
+    tallies = tokens.select(F.inline("tally"))
+    counts = tallies.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    if -1 in counts["id"].to_numpy():
         raise ValueError(f"token ids must be 0 to {ID_LIMIT - 1}")
     return counts.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_pylist()
 
 
-def _coded(tokens: DataFrame, id_of_rank: list[int]) -> DataFrame:
-    """Documents are coded before they are sorted, so that only their coded bytes are shuffled."""
-    rank_of_id = np.zeros(max(id_of_rank, default=0) + 1, np.uint32)
-    rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
-    coded = apply_kernel(lambda: partial(code_documents, rank_of_id), F.col("token_ids"), CODED)
-    return tokens.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
-
-
 def _write_blocks(
-    coded: DataFrame, path: str, block_tokens: int, blocks_per_file: int
+    staged: DataFrame, id_of_rank: list[int], path: str, block_tokens: int, blocks_per_file: int
 ) -> list[tuple[int, int]]:
     """Write each range of ids as a part, and return the number of tokens before each part.
 
     Spark's text writer copies bytes as they are. Going through it leaves it to Spark's commit
     protocol that a lost or repeated task leaves no stray file, on any file system.
     """
-    in_order = coded.sort("doc_id", F.xxhash64("n_tokens", "control", "data"))
+    rank_of_id = np.zeros(max(id_of_rank, default=0) + 1, np.uint32)
+    rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
+    in_order = staged.drop("tally").sort("doc_id", F.xxhash64("n_tokens", "control", "data"))
     blocks = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(
-        partial(build_blocks, block_tokens), BLOCKS
+        partial(build_blocks, rank_of_id, block_tokens), BLOCKS
     )
     written = Observation()
     part_ends = F.collect_set(F.when(F.col("is_last"), F.struct("part", "end"))).alias("ends")
