@@ -1,8 +1,9 @@
 """Every report and job, ready to run on a folder of tables.
 
 Each query takes a session and `sf_dir`, the folder that holds `<table>.parquet`, and returns a
-DataFrame. Those that store something do so in a new folder under `spark.checkpoint.dir`, and those
-that train use the `QUICK` settings; call `plans` and `streaming` directly to choose either.
+DataFrame. Those that store something do so in a new folder under `spark.checkpoint.dir`; call
+`plans` and `streaming` directly to choose it. Those that train also take `settings`, and by default
+fit few trees.
 
 The `*_sql` modules state the same results in plain DuckDB SQL, as an independent check.
 """

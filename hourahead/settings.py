@@ -6,6 +6,58 @@ from datetime import date, datetime, time
 from pathlib import Path
 from typing import Any
 
+from hourahead.columns import (
+    DEMAND,
+    READING_MEASURES,
+    REDUNDANT_WEATHER,
+    SPARSE_MEASURES,
+    WEATHER_MEASURES,
+)
+
+
+class SettingsError(ValueError):
+    """The settings are unknown, or do not make sense for the job."""
+
+
+@dataclass(frozen=True)
+class Measures:
+    """The numeric columns of the feeds. Columns that are not listed are never read.
+
+    Attributes:
+        readings: What the meters report. All but the `sparse` ones serve to find similar hours.
+        sparse: Readings that are reported too rarely to be of use.
+        leaky: Readings that give away the demand of their hour, and so are never features. By
+            default these are all of them; any other becomes the feature `<name>_now`.
+        weather: What the stations report. All but the `redundant` ones become features.
+        redundant: Weather columns that are dropped.
+    """
+
+    readings: tuple[str, ...] = READING_MEASURES
+    sparse: tuple[str, ...] = SPARSE_MEASURES
+    leaky: tuple[str, ...] | None = None
+    weather: tuple[str, ...] = WEATHER_MEASURES
+    redundant: tuple[str, ...] = REDUNDANT_WEATHER
+
+    def __post_init__(self):
+        if DEMAND not in self.kept:
+            raise SettingsError(f"{DEMAND} must be among the readings, and not be sparse")
+
+    @property
+    def kept(self) -> tuple[str, ...]:
+        """The readings that are resampled and cleaned."""
+        return tuple(name for name in self.readings if name not in self.sparse)
+
+    @property
+    def modelled(self) -> tuple[str, ...]:
+        """The readings that models need: demand, and then those that are not leaky."""
+        leaky = self.kept if self.leaky is None else (DEMAND, *self.leaky)
+        return (DEMAND, *(name for name in self.kept if name not in leaky))
+
+    @property
+    def kept_weather(self) -> tuple[str, ...]:
+        """The weather that becomes features."""
+        return tuple(name for name in self.weather if name not in self.redundant)
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -15,7 +67,8 @@ class Cleaning:
         cap_mw: Demand above this is physically impossible.
         iqr_multiplier: How many interquartile ranges beyond a quartile demand is still plausible.
         neighbours: How many similar hours make up an imputed value.
-        donor_radius_hours: If set, similar hours are sought only this far away in time.
+        donor_radius_hours: If set, similar hours are sought only this far away in time. Live
+            forecasts need it, and their models should be trained with the same value.
         learn_before: If set, fences and imputation learn only from earlier hours. Set it to the
             start of the test period to keep that period from leaking into training.
         weather_start: Earlier weather is dropped.
@@ -59,7 +112,7 @@ class Features:
 
     def __post_init__(self):
         if not self.lags or min(*self.lags, *self.mean_windows, self.std_window) < 1:
-            raise ValueError("lags are needed, and they and all windows must be at least 1 row")
+            raise SettingsError("lags are needed, and they and all windows must be at least 1 row")
 
     @property
     def history_rows(self) -> int:
@@ -110,6 +163,7 @@ class Settings:
             shallow trees would otherwise spend all their splits on telling the sizes apart.
     """
 
+    measures: Measures = Measures()
     cleaning: Cleaning = Cleaning()
     indicators: Indicators = Indicators()
     features: Features = Features()
@@ -128,21 +182,18 @@ class Settings:
 
 FULL = Settings()
 
-# Fewer, shallower trees with a higher learning rate, for trials and frequent retraining. Still
-# higher rates, or smaller leaves, overfit when there are only a few grids, or noisy ones.
+# Fewer, shallower trees with a higher learning rate, for trials and frequent retraining.
 QUICK = Settings(
-    forest=replace(FULL.forest, trees=10, max_depth=7, max_bins=32),
-    deep=replace(
-        FULL.deep, trees=10, max_depth=5, learning_rate=0.3, min_leaf_rows=20, max_bins=32
-    ),
-    compact=replace(FULL.compact, trees=10, max_leaves=16, learning_rate=0.5, max_bins=32),
+    forest=replace(FULL.forest, trees=10, max_depth=7),
+    deep=replace(FULL.deep, trees=10, max_depth=5, learning_rate=0.3),
+    compact=replace(FULL.compact, trees=10, max_leaves=16, learning_rate=0.5),
     anchor="demand_lag_1h",
 )
 
-# Early stopping needs more rounds than it waits for an improvement.
-QUICK_EARLY_STOP = replace(QUICK.deep, trees=24)
+# The same for training and serving live forecasts, which impute from the hours within a week.
+LIVE = replace(QUICK, cleaning=Cleaning(donor_radius_hours=168))
 
-PRESETS = {"full": FULL, "quick": QUICK}
+PRESETS = {"full": FULL, "quick": QUICK, "live": LIVE}
 
 
 def load_settings(path: str | Path, base: Settings = FULL) -> Settings:
@@ -154,7 +205,7 @@ def _override(current: Any, given: Any) -> Any:
     if is_dataclass(current):
         unknown = set(given) - {field.name for field in fields(current)}
         if unknown:
-            raise ValueError(f"unknown settings for {type(current).__name__}: {sorted(unknown)}")
+            raise SettingsError(f"unknown settings for {type(current).__name__}: {sorted(unknown)}")
         changes = {name: _override(getattr(current, name), given[name]) for name in given}
         return replace(current, **changes)
     if isinstance(given, list):

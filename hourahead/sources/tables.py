@@ -8,56 +8,63 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourahead.columns import READING_MEASURES, WEATHER_MEASURES
 from hourahead.operators.selection import nan_to_null
-
-
-def _doubles(names: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} double" for name in names)
-
+from hourahead.settings import Measures
 
 _WORKBOOKS = (
     "file_id bigint, grid_id bigint, file_path string, received_at timestamp_ntz, payload binary"
 )
 
-# `econ_indicators` has no entry: it gains a column every year, so its files say what it holds.
-SCHEMAS = {
-    "grids": "grid_id bigint, area_id bigint, grid_name string",
-    "grid_readings": (
-        f"grid_id bigint, ts timestamp_ntz, {_doubles(READING_MEASURES)}, remarks string, "
-        "received_at timestamp_ntz"
-    ),
-    "weather_obs": (
-        f"obs_id bigint, grid_id bigint, ts timestamp_ntz, {_doubles(WEATHER_MEASURES)}, "
-        "month_period string"
-    ),
-    "forecast_log": (
-        "grid_id bigint, ts timestamp_ntz, actual_mw double, forest_mw double, deep_mw double, "
-        "compact_mw double, logged_at timestamp_ntz"
-    ),
-    "reading_workbooks": _WORKBOOKS,
-    "weather_workbooks": _WORKBOOKS,
-    "indicator_files": (
-        "file_id bigint, area_id bigint, file_path string, received_at timestamp_ntz, "
-        "payload string"
-    ),
-}
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def schemas(measures: Measures = Measures()) -> dict[str, str]:
+    """Each table's columns. `econ_indicators` gains one every year, so its files must say."""
+    readings, weather = (
+        ", ".join(f"{name} double" for name in names)
+        for names in (measures.readings, measures.weather)
+    )
+    return {
+        "grids": "grid_id bigint, area_id bigint, grid_name string",
+        "grid_readings": (
+            f"grid_id bigint, ts timestamp_ntz, {readings}, remarks string, "
+            "received_at timestamp_ntz"
+        ),
+        "weather_obs": (
+            f"obs_id bigint, grid_id bigint, ts timestamp_ntz, {weather}, month_period string"
+        ),
+        "forecast_log": (
+            "grid_id bigint, ts timestamp_ntz, actual_mw double, forest_mw double, deep_mw double, "
+            "compact_mw double, logged_at timestamp_ntz"
+        ),
+        "reading_workbooks": _WORKBOOKS,
+        "weather_workbooks": _WORKBOOKS,
+        "indicator_files": (
+            "file_id bigint, area_id bigint, file_path string, received_at timestamp_ntz, "
+            "payload string"
+        ),
+    }
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, measures: Measures = Measures()
+) -> DataFrame:
     """The table `<folder>/<name>.parquet`, which is one Parquet file or a folder of them."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    schema = schemas(measures).get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
     return nan_to_null(reader.parquet(f"{folder}/{name}.parquet"))
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 << 30
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    measures: Measures = Measures(),
+    max_bytes_per_batch: int = 64 << 30,
 ) -> DataFrame:
     """The same table as a stream that picks up each file added to it.
 
     A backlog is worked off in micro-batches of about `max_bytes_per_batch`.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schemas(measures)[name])
     reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # By default Spark skips a file that is copied in with a date a week before the newest one's.
     reader = reader.option("maxFileAge", "36500d")
@@ -79,10 +86,10 @@ class RawTables:
     grids: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "RawTables":
+    def read(cls, spark: SparkSession, folder: str, measures: Measures = Measures()) -> "RawTables":
         """The inputs as stored in a folder of tables."""
         names = ("grid_readings", "weather_obs", "econ_indicators", "grids")
-        return cls(*(read_table(spark, folder, name) for name in names))
+        return cls(*(read_table(spark, folder, name, measures) for name in names))
 
     @property
     def spark(self) -> SparkSession:

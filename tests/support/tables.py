@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from hourahead.sources.tables import SCHEMAS
+from hourahead.sources.tables import schemas
 
+SCHEMAS = schemas()
 START = datetime(2023, 12, 1)
 
 _TYPES = {
@@ -66,3 +67,8 @@ def tuples_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, by default all, as a sorted list of tuples."""
     names = list(columns) or df.columns
     return [tuple(row) for row in df.select(names).orderBy(names).collect()]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files at any depth below a folder."""
+    return set(Path(folder).rglob("part-*.parquet"))
