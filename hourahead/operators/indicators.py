@@ -8,27 +8,37 @@ the single array `econ`, in that order, which keeps plans small however many ind
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.operators.fill import fill_array_gaps
+from hourahead.operators.skew import Lookup
 from hourahead.settings import Indicators
 
-# Every selected indicator becomes a feature, which only works for so many.
-MAX_INDICATORS = 1_000
-
 _YEAR_COLUMN = re.compile(r"y([0-9]{4})|([0-9]+)")
 _ALIAS = re.compile(r"econ_[0-9]+")
+# The room that a name is given when a join is planned, in values of fixed width.
+_NAME_WIDTH = 64
 
 
 @dataclass(frozen=True)
 class AnnualDimension:
-    """Rows of `area_id`, `year` and `econ`, and the indicator behind each entry of `econ`."""
+    """Rows of `area_id`, `year` and `econ`, which has `width` entries.
+
+    The `legend` has the `indicator_name` and `alias` behind each `position` of `econ`.
+    """
 
     rows: DataFrame
-    names: Sequence[str]
+    legend: DataFrame
+    width: int
+
+    @cached_property
+    def names(self) -> list[str]:
+        """The names in order. Only a job that gives each a column of its own collects them."""
+        return [name for _, name in sorted(self.legend["position", "indicator_name"].collect())]
 
 
 def aliases_of(names: Sequence[str]) -> list[str]:
@@ -72,34 +82,30 @@ def relevant_values(indicators: DataFrame, settings: Indicators = Indicators())
     return yearly_values(filter_keywords(indicators, settings.keywords))
 
 
-def indicator_names(values: DataFrame) -> list[str]:
-    """The distinct indicator names, in the order of their aliases. Runs a job."""
-    found = values.select("indicator_name").distinct().take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"over {MAX_INDICATORS} indicators are selected; narrow the keywords")
-    return sorted(row.indicator_name for row in found)
-
-
 def alias_indicators(values: DataFrame) -> DataFrame:
     """Each indicator's alias, with the number of areas and the span of years that it covers."""
-    return values.groupBy("indicator_name").agg(
-        F.format_string("econ_%d", _position(indicator_names(values))).alias("alias"),
+    coverage = values.groupBy("indicator_name").agg(
         F.count_distinct("area_id").alias("n_areas"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
+    return _with_aliases(coverage).select("indicator_name", "alias", *coverage.columns[1:])
 
 
 def pivot_indicators(values: DataFrame) -> AnnualDimension:
     """One row per area and year that has any value, with the mean of each indicator's values."""
-    names = indicator_names(values)
-    means = values.groupBy("area_id", "year", _position(names).alias("position")).agg(
-        F.avg("value").alias("mean")
-    )
-    found = "map_from_entries(collect_list(struct(position, mean))) as found"
-    years = means.repartition("area_id").groupBy("area_id", "year").agg(F.expr(found))
-    econ = f"transform(array_repeat(0, {len(names)}), (_, i) -> try_element_at(found, i)) as econ"
-    return AnnualDimension(years.selectExpr("area_id", "year", econ), names)
+    names = values.select("indicator_name").distinct()
+    legend = Lookup(_with_aliases(names), ["indicator_name"], _NAME_WIDTH)
+    cells = legend.join(values).groupBy("area_id", "year", "position")
+    means = cells.agg(F.avg("value").alias("mean"))
+    # Each value is followed by nulls up to the next position that has one, so nothing is looked up.
+    in_order = Window.partitionBy("area_id", "year").orderBy("position")
+    gap = F.lead("position", 1, legend.n_rows).over(in_order) - F.col("position") - 1
+    runs = "sort_array(collect_list(struct(position, mean, gap)))"
+    padded = f"transform({runs}, run -> array_prepend(array_repeat(double(null), run.gap), run.mean))"
+    econ = F.expr(f"array_repeat(double(null), min(position)) || flatten({padded}) as econ")
+    years = means.repartition("area_id").withColumn("gap", gap).groupBy("area_id", "year")
+    return AnnualDimension(years.agg(econ), legend.rows, legend.n_rows)
 
 
 def annual_indicators(
@@ -109,19 +115,14 @@ def annual_indicators(
     pivoted = pivot_indicators(relevant_values(indicators, settings))
     filled = fill_array_gaps(pivoted.rows, "econ", ["area_id"], "year")
     clipped = filter_year_range(filled, settings.first_year, settings.last_year)
-    return AnnualDimension(clipped, pivoted.names)
+    return replace(pivoted, rows=clipped)
 
 
 def unpivot_dimension(annual: AnnualDimension) -> DataFrame:
     """The values of a yearly dimension as one row each, with `indicator_name` and `alias`."""
     cells = annual.rows.select("area_id", "year", F.posexplode("econ").alias("position", "value"))
-    return cells.where("value is not null").select(
-        "area_id",
-        "year",
-        _strings(annual.names)[F.col("position")].alias("indicator_name"),
-        F.format_string("econ_%d", "position").alias("alias"),
-        "value",
-    )
+    named = Lookup(annual.legend, ["position"], _NAME_WIDTH).join(cells.where("value is not null"))
+    return named.select("area_id", "year", "indicator_name", "alias", "value")
 
 
 def spread_indicators(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -140,9 +141,8 @@ def pack_indicators(df: DataFrame, after: str) -> DataFrame:
     return df.selectExpr(kept)
 
 
-def _strings(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
-
-
-def _position(names: Sequence[str]) -> Column:
-    return (F.array_position(_strings(names), F.col("indicator_name")) - 1).cast("int")
+def _with_aliases(names: DataFrame) -> DataFrame:
+    """One task numbers the distinct names: they are as many as the entries of a single `econ`."""
+    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("indicator_name")) - 1
+    numbered = names.withColumn("position", position)
+    return numbered.withColumn("alias", F.format_string("econ_%d", "position"))

@@ -1,6 +1,8 @@
 """Attaching weather and yearly indicators to hourly rows."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from hourahead.operators.fill import fill_array_gaps, fill_gaps
 from hourahead.operators.indicators import AnnualDimension
 from hourahead.operators.skew import allow_skew_split, crowded_days, join_lookup
 
+# A scan is given at most this many ranges of time, which skip the longest gaps.
+_MAX_SCAN_RANGES = 16
+
 
 def join_covariates(
     hourly: DataFrame, covariates: DataFrame, keys: Sequence[str] = SERIES
@@ -30,6 +35,27 @@ def join_covariates(
     return unmatched.unionByName(join_lookup(covariates, hourly, on), allowMissingColumns=True)
 
 
+def within_periods_of(
+    covariates: DataFrame, hourly: DataFrame, keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """The covariate rows of the series in `hourly`, as far as they can match one of its hours.
+
+    The scan skips long runs of days without hours, so one series that lies years back does not make
+    it read all the years between. `hourly` is read twice, and should be cached.
+    """
+    days = sorted(day for (day,) in hourly.select(F.col("ts").cast("date")).distinct().collect())
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_SCAN_RANGES - 1]
+    skipped = sorted(day for gap in gaps if gap[1] - gap[0] > timedelta(days=1) for day in gap)
+    edges = [*days[:1], *skipped, *days[-1:]]
+    ranges = [
+        f"ts between timestamp_ntz '{first}' and timestamp_ntz '{last} 23:59:59.999999'"
+        for first, last in zip(edges[::2], edges[1::2])
+    ]
+    periods = hourly.groupBy(*keys).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    scanned = join_lookup(covariates.where(" or ".join(ranges) or "false"), periods, keys)
+    return scanned.where("ts between _first and _last").select(covariates.columns)
+
+
 def latest_observations(weather: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and time: the one with the highest `obs_id`, even if it holds nulls."""
     measures = [name for name in weather.columns if name not in (*keys, "ts", "obs_id")]
@@ -47,7 +73,7 @@ def join_annual(
     """
     by_area = allow_skew_split(_pack_years(annual.rows, ["area_id"], ["econ"]))
     by_series = grids.select(*keys, "area_id").join(by_area, "area_id", "left")
-    econ = f"coalesce(_year.econ, array_repeat(double(null), {len(annual.names)})) as econ"
+    econ = f"coalesce(_year.econ, array_repeat(double(null), {annual.width})) as econ"
     return _attach_year(hourly, by_series, keys).selectExpr("*", econ).drop("_year")
 
 

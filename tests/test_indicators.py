@@ -5,8 +5,11 @@ import pytest
 from hourahead.operators import indicators
 from hourahead.operators.joins import join_annual
 from hourahead.plans.prepare import write_annual_indicators
+from hourahead.queries import indicators as queries
+from hourahead.queries import indicators_sql
 from hourahead.settings import Indicators, Settings
-from tests.support.tables import demand_series, frame, tuples_of
+from tests.support.compare import assert_same_rows, run_sql
+from tests.support.tables import add_file, demand_series, frame, tuples_of
 
 LONG = "area_id bigint, year int, indicator_name string, value double"
 
@@ -56,7 +59,10 @@ def test_without_any_relevant_indicator_hours_get_an_empty_array(spark):
     assert indicators.unpivot_dimension(annual).isEmpty()
 
 
-def test_more_indicators_than_can_be_features_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(indicators, "MAX_INDICATORS", 2)
-    with pytest.raises(ValueError, match="narrow the keywords"):
-        indicators.indicator_names(frame(spark, "indicator_name string", zip("abc")))
+def test_thousands_of_indicators(spark, tmp_path):
+    schema = "area_id bigint, indicator_name string, indicator_code string, y2020 double, y2021 double"
+    rows = [(i % 2, f"Industry {i}", "", i, None if i % 3 else -i) for i in range(5_000)]
+    add_file(tmp_path, "econ_indicators", rows, schema)
+    for name in ("alias_indicators", "pivot_indicators", "annual_indicators"):
+        expected = run_sql(getattr(indicators_sql, f"{name.upper()}_SQL"), tmp_path)
+        assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), expected)
