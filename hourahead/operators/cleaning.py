@@ -27,12 +27,14 @@ def clean_readings(
     keys: Sequence[str] = SERIES,
     *,
     wanted: Sequence[str] | None = None,
+    newest: int | None = None,
 ) -> DataFrame:
     """Resample to hours, blank out demand outliers and impute what is missing.
 
     `is_outlier` marks the hours whose demand was blanked out, and `filled` names each hour's
     measures that were null before imputing. All measures serve to find similar hours, but only
-    those `wanted` (by default all) are imputed and returned.
+    those `wanted` (by default all) are imputed and returned; with `newest`, they are imputed only in
+    that many of each series' latest hours.
     """
     wanted = measures if wanted is None else wanted
     before = cleaning.learn_before
@@ -41,7 +43,7 @@ def clean_readings(
     masked = mask_outliers(hourly, cleaning, DEMAND, keys, learn_from=learn_from)
     imputer = KnnImputer(cleaning.neighbours, measures, keys, cleaning.donor_radius_hours)
     noted = masked.withColumn("filled", null_names(wanted))
-    imputed = imputer.fill(noted, wanted, learn_from=learn_from)
+    imputed = imputer.fill(noted, wanted, learn_from=learn_from, newest=newest)
     return imputed.select(*keys, "ts", *wanted, "is_outlier", "filled")
 
 
@@ -75,6 +77,10 @@ def daily_before_after(
     return fill_calendar(days, ["n_hours"], keys)
 
 
-def clean_weather(weather: DataFrame, start: datetime = Cleaning.weather_start) -> DataFrame:
+def clean_weather(
+    weather: DataFrame,
+    start: datetime = Cleaning.weather_start,
+    redundant: Sequence[str] = REDUNDANT_WEATHER,
+) -> DataFrame:
     """The weather from `start` on, without redundant columns. Repeated hours stay."""
-    return drop_columns(filter_since(weather, start), REDUNDANT_WEATHER)
+    return drop_columns(filter_since(weather, start), redundant)

@@ -25,7 +25,7 @@ from hourahead.settings import Cleaning
 
 @dataclass(frozen=True)
 class KnnImputer:
-    """Nearest-neighbour imputation of hourly rows; exact unless `slack` is above 1.
+    """Nearest-neighbour imputation of hourly rows; exact unless given `slack` or a `lead`.
 
     Attributes:
         neighbours: How many donors make an estimate. Equal distances go to the earlier hour.
@@ -33,6 +33,8 @@ class KnnImputer:
         radius_hours: If set, donors lie at most this many clock hours away, which makes the
             cost linear in the length of a series.
         slack: The farthest donor may be this many times as far as in an exact search.
+        lead: If set, a measure that most others follow. In a series too long for one tile, donors
+            are then sought only among the hours that are close in it, at a cost that is linear.
         tile_receivers: About the most receivers in a tile.
         tile_donors: About the most donors in a tile.
     """
@@ -42,6 +44,7 @@ class KnnImputer:
     keys: Sequence[str] = SERIES
     radius_hours: int | None = None
     slack: float = 1.0
+    lead: str | None = None
     tile_receivers: int = 4_096
     tile_donors: int = 32_768
 
@@ -73,13 +76,18 @@ class KnnImputer:
         targets: Sequence[str] | None = None,
         *,
         learn_from: Column | None = None,
+        newest: int | None = None,
     ) -> DataFrame:
         """The hourly rows with the nulls in `targets`, by default in all measures, estimated.
 
         With `learn_from`, only the hours that meet that condition are donors or enter the means.
+        With `newest`, only that many of each series' latest hours are filled, though from all.
         """
         targets = self.measures if targets is None else targets
         prepared = self._prepare(hourly, targets, F.lit(True) if learn_from is None else learn_from)
+        if newest is not None:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("ts")))
+            prepared = prepared.withColumn("_receiver", F.col("_receiver") & (age <= newest))
         hour = [*self.keys, "ts"]
         side_by_side = (
             F.expr(f"max(if(measure = '{name}', value, null)) as _estimate_{i}")
@@ -87,7 +95,7 @@ class KnnImputer:
         )
         estimated = self._from_donors(prepared, targets).groupBy(*hour).agg(*side_by_side)
         filled = {
-            name: F.expr(f"coalesce(`{name}`, _estimate_{i}, _mean_{i})")
+            name: F.expr(f"coalesce(`{name}`, _estimate_{i}, if(_receiver, _mean_{i}, null))")
             for i, name in enumerate(targets)
         }
         return prepared.join(estimated, hour, "left").withColumns(filled).select(hourly.columns)
@@ -108,7 +116,9 @@ class KnnImputer:
 
     def _from_donors(self, prepared: DataFrame, targets: Sequence[str]) -> DataFrame:
         """The estimates of the cells that have donors."""
-        cut_tiles = self._hash_tiles if self.radius_hours is None else self._time_tiles
+        cut_tiles = self._hash_tiles if self.lead is None else self._range_tiles
+        if self.radius_hours is not None:
+            cut_tiles = self._time_tiles
         tile, hour = [*self.keys, "tile"], [*self.keys, "ts"]
         search = DonorSearch(
             self.keys, self.measures, targets, self.neighbours, self.slack, self.radius_hours
@@ -163,6 +173,42 @@ class KnnImputer:
             )
         )
 
+    def _range_tiles(self, prepared: DataFrame) -> DataFrame:
+        """Cut a series into ranges of the `lead` measure, with donors that overlap at the cuts.
+
+        The overlap is counted among the donors of each measure, so a rare measure reaches far and
+        no receiver runs short. Hours without the lead have no place in that order: they donate to
+        all ranges, and receive as in an exact search.
+        """
+        series = Window.partitionBy(*self.keys)
+        in_order = series.orderBy(F.col(self.lead).asc_nulls_last(), "ts")
+        has_lead, size = F.col(self.lead).isNotNull(), self.tile_receivers
+        own, last = F.col("_range"), F.col("_last_range")
+        ranged = prepared.withColumn(
+            "_last_range", F.floor(F.greatest(F.count_if(has_lead).over(series) - 1, F.lit(0)) / size)
+        ).withColumn(
+            "_range",
+            F.when(last == 0, 0).when(has_lead, F.floor((F.row_number().over(in_order) - 1) / size)),
+        )
+
+        def reach(direction: str, name: str, otherwise: Column) -> Column:
+            offers = f"_donor and `{name}` is not null"
+            beyond = f"{direction}(if({offers}, _range, null), {max(size // 8, self.neighbours)})"
+            found = F.expr(f"{beyond} ignore nulls").over(in_order)
+            return F.when(F.expr(offers), F.coalesce(F.when(has_lead, found), otherwise))
+
+        lowest = F.least(own, *(reach("lag", name, F.lit(0)) for name in self.measures))
+        highest = F.greatest(own, *(reach("lead", name, last) for name in self.measures))
+        spread = ranged.withColumn("_ranges", F.sequence(lowest, highest))
+        roles = {
+            "receives": F.col("_receiver") & own.eqNullSafe(F.col("tile")),
+            "donates": F.col("_donor"),
+            "tile": -1 - F.col("tile"),
+        }
+        by_range = spread.withColumn("tile", F.explode("_ranges")).withColumns(roles)
+        unplaced = ranged.where(last > 0).withColumn("_receiver", F.col("_receiver") & ~has_lead)
+        return by_range.unionByName(self._hash_tiles(unplaced), allowMissingColumns=True)
+
     def _time_tiles(self, prepared: DataFrame) -> DataFrame:
         """Cut a series by time; donors near a cut also go to the tile on its other side."""
         radius = self.radius_hours * HOUR

@@ -16,6 +16,8 @@ TRAIN = "train"
 TEST = "test"
 
 _LABEL_COLUMNS = ("target", "target_ts", "split")
+# What cleaning and merging have noted about an hour.
+NOTE_COLUMNS = ("is_outlier", "imputed", "filled")
 
 
 class SplitError(ValueError):
@@ -58,10 +60,10 @@ def rows_of(labelled: DataFrame, *splits: str) -> DataFrame:
 def select_features(df: DataFrame, keys: Sequence[str] = SERIES) -> list[str]:
     """The columns that a model may use, in order.
 
-    These are all but the keys, the time, the labels and the meter's own measures, which describe
-    the hour that is still running when the forecast is made.
+    These are all but the keys, the time, the labels, the notes and the meter's own measures, which
+    describe the hour that is still running when the forecast is made.
     """
-    excluded = {*keys, "ts", *_LABEL_COLUMNS, *READING_MEASURES}
+    excluded = {*keys, "ts", *_LABEL_COLUMNS, *NOTE_COLUMNS, *READING_MEASURES}
     return [name for name in df.columns if name not in excluded]
 
 

@@ -1,14 +1,14 @@
 """The stored tables between raw data and a model: cleaned, merged, with features, and scaled."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hourahead.columns import SERIES
+from hourahead.columns import DEMAND, SERIES
 from hourahead.operators import cleaning, splits
-from hourahead.operators.features import feature_frame
+from hourahead.operators.features import feature_frame, newest_rows
 from hourahead.operators.fill import fill_report
 from hourahead.operators.indicators import (
     AnnualDimension,
@@ -21,24 +21,36 @@ from hourahead.operators.joins import merge_sources
 from hourahead.operators.scaling import Scaler, apply_scaler, fit_scaler
 from hourahead.settings import Settings
 from hourahead.sources.tables import RawTables
-from hourahead.storage.output import OutputFolder, small_table
+from hourahead.storage.output import OutputFolder
 from hourahead.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)
 class LabelledHours:
-    """Every cleaned hour with its demand, unscaled features, `target` and `split`."""
+    """Every cleaned hour with its demand, unscaled features, `target` and `split`.
+
+    `is_outlier`, `imputed` and `filled` note what cleaning and merging did to it.
+    """
 
     rows: DataFrame
     indicator_names: Sequence[str]
 
     @classmethod
-    def build(cls, raw: RawTables, settings: Settings = Settings()) -> "LabelledHours":
-        """Plan the whole way from raw tables. Models need no other measure than demand."""
-        annual = annual_indicators(raw.indicators, settings.indicators)
-        demand = cleaning.clean_demand(raw.readings, settings.cleaning)
-        featured = spread_indicators(add_features(demand, raw, annual, settings), annual.names)
-        return cls(splits.label_hours(featured, settings), annual.names)
+    def build(
+        cls, raw: RawTables, settings: Settings = Settings(), *, only_newest: bool = False
+    ) -> "LabelledHours":
+        """Plan the whole way from raw tables, imputing only the measures that models need.
+
+        With `only_newest`, each grid has just its latest hour. All hours still serve as donors and
+        fill gaps, but only those that this one's lags reach are imputed and given features.
+        """
+        annual, measures = annual_indicators(raw.indicators, settings.indicators), settings.measures
+        newest = settings.features.history_rows + 1 if only_newest else None
+        cleaned = cleaning.clean_readings(
+            raw.readings, settings.cleaning, measures.kept, wanted=measures.modelled, newest=newest
+        ).withColumnRenamed("filled", "imputed")
+        rows = splits.label_hours(model_inputs(cleaned, raw, annual, settings, newest), settings)
+        return cls(rows.where("target_ts is null") if only_newest else rows, annual.names)
 
     def checkpoint(self) -> "LabelledHours":
         """Compute the rows once, for the several passes that training and scoring make."""
@@ -64,12 +76,29 @@ class LabelledHours:
         """The names of the features, in model order."""
         return splits.select_features(self.rows)
 
+    def cleaning_report(self) -> DataFrame:
+        """Per grid, the demand outliers masked and the nulls before and after imputing."""
+        noted = self.rows.selectExpr(*SERIES, DEMAND, "is_outlier", "imputed as filled")
+        return cleaning.cleaning_report(noted, [DEMAND])
 
-def add_features(
-    hourly: DataFrame, raw: RawTables, annual: AnnualDimension, settings: Settings
+    def fill_report(self, weather: Sequence[str]) -> DataFrame:
+        """The nulls before and after filling, in the given weather and in every indicator."""
+        present = [name for name in weather if name in self.rows.columns]
+        return fill_report(self.rows, [DEMAND, *present, *aliases_of(self.indicator_names)])
+
+
+def model_inputs(
+    cleaned: DataFrame,
+    raw: RawTables,
+    annual: AnnualDimension,
+    settings: Settings,
+    newest: int | None = None,
 ) -> DataFrame:
-    """Give cleaned hours their weather, `econ` and calendar, lag and rolling features."""
-    return feature_frame(_merge(hourly, raw, annual, settings).drop("filled"), settings.features)
+    """Give cleaned hours, or each grid's `newest` ones, a column for every feature."""
+    current = {name: f"{name}_now" for name in settings.measures.modelled if name != DEMAND}
+    merged = _merge(cleaned.withColumnsRenamed(current), raw, annual, settings)
+    hours = merged if newest is None else newest_rows(merged, newest)
+    return spread_indicators(feature_frame(hours, settings.features), annual.names)
 
 
 def write_clean_readings(
@@ -77,9 +106,10 @@ def write_clean_readings(
 ) -> dict[str, DataFrame]:
     """Write `clean_readings`, and the `cleaning_report` of what was masked and imputed."""
     folder = OutputFolder(readings.sparkSession, output)
-    clean = partial(cleaning.clean_readings, readings, settings.cleaning)
+    measures = settings.measures.kept
+    clean = partial(cleaning.clean_readings, readings, settings.cleaning, measures)
     cleaned = folder.table("clean_readings", clean)
-    report = folder.table("cleaning_report", partial(cleaning.cleaning_report, cleaned))
+    report = folder.table("cleaning_report", partial(cleaning.cleaning_report, cleaned, measures))
     return {"clean_readings": cleaned.drop(*cleaning.NOTES), "cleaning_report": report}
 
 
@@ -87,7 +117,7 @@ def write_clean_weather(
     weather: DataFrame, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Write `clean_weather`."""
-    clean = partial(cleaning.clean_weather, weather, settings.cleaning.weather_start)
+    clean = partial(_cleaned_weather, weather, settings)
     return OutputFolder(weather.sparkSession, output).table("clean_weather", clean)
 
 
@@ -95,14 +125,12 @@ def write_annual_indicators(
     published: DataFrame, output: str, settings: Settings = Settings()
 ) -> AnnualDimension:
     """Write the wide `annual_indicators`, and the `indicator_aliases` that explain its columns."""
-    spark = published.sparkSession
     annual = annual_indicators(published, settings.indicators)
-    legend = zip(aliases_of(annual.names), annual.names)
-    stored = OutputFolder(spark, output).tables(
+    stored = OutputFolder(published.sparkSession, output).tables(
         annual_indicators=lambda: spread_indicators(annual.rows, annual.names),
-        indicator_aliases=lambda: small_table(spark, legend, "alias string, indicator_name string"),
+        indicator_aliases=lambda: annual.legend.select("alias", "indicator_name"),
     )
-    return AnnualDimension(pack_indicators(stored["annual_indicators"], "year"), annual.names)
+    return replace(annual, rows=pack_indicators(stored["annual_indicators"], "year"))
 
 
 def write_merged(
@@ -121,7 +149,8 @@ def write_merged(
 def write_features(raw: RawTables, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write `features`: the merged hours, all measures included, with every feature."""
     annual = annual_indicators(raw.indicators, settings.indicators)
-    build = partial(add_features, _cleaned(raw, settings), raw, annual, settings)
+    merged = _merge(_cleaned(raw, settings), raw, annual, settings).drop("filled")
+    build = partial(feature_frame, merged, settings.features)
     return OutputFolder(raw.spark, output).table("features", build)
 
 
@@ -152,11 +181,16 @@ def write_training_sets(raw: RawTables, output: str, settings: Settings = Settin
 
 
 def _cleaned(raw: RawTables, settings: Settings) -> DataFrame:
-    return cleaning.clean_readings(raw.readings, settings.cleaning).drop(*cleaning.NOTES)
+    cleaned = cleaning.clean_readings(raw.readings, settings.cleaning, settings.measures.kept)
+    return cleaned.drop(*cleaning.NOTES)
+
+
+def _cleaned_weather(weather: DataFrame, settings: Settings) -> DataFrame:
+    start, redundant = settings.cleaning.weather_start, settings.measures.redundant
+    return cleaning.clean_weather(weather, start, redundant)
 
 
 def _merge(
     hourly: DataFrame, raw: RawTables, annual: AnnualDimension, settings: Settings
 ) -> DataFrame:
-    weather = cleaning.clean_weather(raw.weather, settings.cleaning.weather_start)
-    return merge_sources(hourly, weather, raw.grids, annual)
+    return merge_sources(hourly, _cleaned_weather(raw.weather, settings), raw.grids, annual)

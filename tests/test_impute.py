@@ -104,6 +104,43 @@ def test_slack_keeps_every_donor_within_its_factor_of_the_exact_distance(spark):
             assert cell.value == pytest.approx(weighted_mean(donors))
 
 
+def loaded_hours(spark, n_hours):
+    """A series whose measures follow one load; `a` is seldom missing, `b` often, and `c` mostly."""
+    return spark.range(n_hours).selectExpr(
+        "1L as grid_id",
+        "timestamp_ntz '2015-01-01' + make_dt_interval(0, int(id)) as ts",
+        *(
+            f"if(pmod(hash(id, '{name}'), 1000) < {missing}, null, "
+            f"pmod(hash(id), 9000) + pmod(hash('{name}', id), 90000) / 1000) as {name}"
+            for name, missing in zip(MEASURES, (10, 300, 995))
+        ),
+    )
+
+
+def test_ranges_of_a_leading_measure_find_nearly_the_nearest_donors(spark):
+    hours = loaded_hours(spark, 4_000)
+    by_hour = {row.ts: row for row in hours.collect()}
+
+    def farthest(imputer):
+        return {
+            cell[:3]: (cell.n_donors, distance(by_hour[cell.ts], by_hour[cell.donor_ts[-1]]))
+            for cell in imputer.estimates(hours).where("n_donors > 0").collect()
+        }
+
+    exact = farthest(KnnImputer(5, MEASURES))
+    found = farthest(KnnImputer(5, MEASURES, slack=1.5, lead="a", tile_receivers=256))
+    assert {cell: n for cell, (n, _) in found.items()} == {cell: n for cell, (n, _) in exact.items()}
+    assert fmean(found[cell][1] <= 1.5 * apart for cell, (_, apart) in exact.items()) > 0.99
+
+
+def test_ranges_shuffle_rows_in_proportion_to_the_length_of_a_series(spark):
+    imputer = KnnImputer(5, MEASURES, lead="a")
+    for n_hours in (20_000, 80_000):
+        prepared = imputer._prepare(loaded_hours(spark, n_hours), MEASURES, F.lit(True))
+        assert imputer._range_tiles(prepared).count() < 3 * n_hours
+    assert imputer._hash_tiles(prepared).count() > 20 * n_hours
+
+
 def test_approximate_query_covers_the_same_cells_as_the_exact_one(spark, sample_tables):
     approximate = approx_knn_impute(spark, sample_tables).drop("donor_ts", "value")
     assert_same_rows(approximate, knn_impute(spark, sample_tables).drop("value"))
