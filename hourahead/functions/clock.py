@@ -29,6 +29,6 @@ def block_number(ts: Column, width: timedelta) -> Column:
     return whole_steps(wall_clock(datetime.min), ts, width)
 
 
-def month_number(ts: Column | str) -> Column:
-    """Year and month as one number that sorts by time, such as 202312."""
-    return F.year(ts) * 100 + F.month(ts)
+def utc_wall_clock(instant: Column | str) -> Column:
+    """What a clock in UTC shows at an instant."""
+    return wall_clock(datetime(1970, 1, 1)) + F.lit(TICK) * F.unix_micros(instant)

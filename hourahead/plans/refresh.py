@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourahead.columns import DEMAND, SERIES, lag_column
-from hourahead.functions.clock import month_number
 from hourahead.operators.features import in_time_order, lag_features
 from hourahead.operators.selection import drop_empty_rows
 from hourahead.operators.splits import next_step_target
@@ -15,31 +14,38 @@ from hourahead.settings import Features
 from hourahead.storage.merging import MergeTable
 from hourahead.storage.scratch import cached
 
+_GRID_DAY = [*SERIES, "day"]
+_DAYS_PER_YEAR = 365
+
 
 class LagTable:
     """Hourly demand with its lags and target, always equal to a rebuild from all readings.
 
     A reading changes its hour, the target of the row before it and the lags of the rows after it.
-    Each row notes the `batch` that last affected it.
+    Each row notes the `batch` that last affected it. Lags count rows across gaps of any length, so
+    a side table notes, as one number per grid and day, which hours exist.
     """
 
     def __init__(self, spark: SparkSession, output: str, lags: Sequence[int] = Features.lags):
-        self._table = MergeTable(spark, f"{output}/lag_features", [*SERIES, "ts"], "month")
+        self._table = MergeTable(spark, f"{output}/lag_features", [*SERIES, "ts"], "ts")
+        self._days = MergeTable(spark, f"{output}/lag_days", SERIES, rows_per_key=_DAYS_PER_YEAR)
         self._lags = lags
 
     def merge(self, batch: str, readings: DataFrame) -> None:
         """Add a batch of readings, unless a batch of that name has been added before."""
-        self._table.recover()
         if self._table.has_batch(batch):
             return
         totals = hourly_totals(drop_empty_rows(readings, [DEMAND]), [DEMAND])
-        touched = totals.withColumns({"month": month_number("ts"), "n_new": F.col("n_readings")})
-        if not self._table.exists():
-            self._rewrite(batch, touched)
-            return
-        with cached(touched), cached(self._months_in_reach(touched)) as months:
-            context = self._table.partitions_of(months).join(months, [*SERIES, "month"], "semi")
-            self._rewrite(batch, add_totals(context.withColumn("n_new", F.lit(0)), touched))
+        with cached(totals.withColumn("n_new", F.col("n_readings"))) as touched:
+            days = _unite_hours(_with_day(touched).selectExpr("*", "1 << hour(ts) as hours"))
+            self._days.merge(batch, days, lambda old, new: _unite_hours(old.unionByName(new)))
+            if not self._table.exists():
+                self._rewrite(batch, touched)
+                return
+            with cached(self._days_in_reach(days)) as reach:
+                stored = self._table.parts_of(reach.withColumnRenamed("day", "ts"))
+                context = _with_day(stored).join(reach, _GRID_DAY, "semi")
+                self._rewrite(batch, add_totals(context.withColumn("n_new", F.lit(0)), touched))
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those that the named batch was the last to affect."""
@@ -47,23 +53,19 @@ class LagTable:
         chosen = rows if batch is None else rows.where(F.col("batch") == batch)
         return chosen.select(*SERIES, "ts", DEMAND, *map(lag_column, self._lags), "target")
 
-    def _months_in_reach(self, touched: DataFrame) -> DataFrame:
-        """The months of each touched grid that can hold an affected row or one of its inputs.
-
-        Lags count rows across gaps of any length, so the reach is found from row counts per month.
-        """
-        month = [*SERIES, "month"]
-        ends = F.min("month").alias("low"), F.max("month").alias("high")
-        spans = touched.groupBy(*SERIES).agg(*ends)
-        sizes = self._table.read().groupBy(*month).count().join(spans, list(SERIES))
-        passed = Window.partitionBy(*SERIES).rowsBetween(Window.unboundedPreceding, -1)
-        rows_between = F.greatest(
-            F.expr("sum(if(month < low, count, 0))").over(passed.orderBy(F.desc("month"))),
-            F.expr("sum(if(month > high, count, 0))").over(passed.orderBy("month")),
-            F.lit(0),
+    def _days_in_reach(self, touched: DataFrame) -> DataFrame:
+        """The days of each touched grid that can hold an affected row or one of its inputs."""
+        known = self._days.parts_of(touched).join(touched, list(SERIES), "semi")
+        days = known.join(touched.selectExpr(*_GRID_DAY, "true as touched"), _GRID_DAY, "left")
+        grid, n_rows = Window.partitionBy(*SERIES), F.bit_count("hours")
+        counted = days.withColumn("end", F.sum(n_rows).over(grid.orderBy("day")))
+        start, end, is_touched = F.col("end") - n_rows, F.col("end"), F.col("touched")
+        rows_between = F.least(
+            start - F.max(F.when(is_touched, end)).over(grid.orderBy("day")),
+            F.min(F.when(is_touched, start)).over(grid.orderBy(F.desc("day"))) - end,
         )
-        in_reach = sizes.withColumn("apart", rows_between).where(F.col("apart") <= max(self._lags))
-        return in_reach.select(*month)
+        apart = counted.withColumn("apart", rows_between)
+        return apart.where(F.col("apart") <= max(self._lags)).select(*_GRID_DAY)
 
     def _rewrite(self, batch: str, totals: DataFrame) -> None:
         """Compute lags and targets over the totals, and merge the rows that `n_new` affects."""
@@ -75,3 +77,12 @@ class LagTable:
         affected = counted.withColumn("_affected", through_next_row > before_longest_lag)
         changes = affected.where("_affected").drop("_affected", "_touched", "n_new", "target_ts")
         self._table.merge(batch, changes.withColumn("batch", F.lit(batch)))
+
+
+def _with_day(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("day", F.col("ts").cast("date"))
+
+
+def _unite_hours(days: DataFrame) -> DataFrame:
+    """One row per grid and day, with a bit of `hours` set for each hour that any row has."""
+    return days.groupBy(*_GRID_DAY).agg(F.bit_or("hours").alias("hours"))

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.columns import KEPT_MEASURES, SERIES
-from hourahead.functions.clock import month_number, wall_clock
+from hourahead.functions.clock import wall_clock
 from hourahead.operators.indicators import yearly_values
 from hourahead.operators.resample import resample_hourly
 from hourahead.operators.totals import add_totals, hourly_totals, with_hourly_means
 from hourahead.plans.ingest import ingest
 from hourahead.session import concurrently
-from hourahead.sources.deliveries import INDICATORS, READINGS, DeliveryKind
-from hourahead.storage.merging import MergeTable, hash_bucket
+from hourahead.settings import Measures
+from hourahead.sources.deliveries import INDICATORS, DeliveryKind, delivery_kinds
+from hourahead.storage.merging import Batch, MergeTable
 
 _GRID_HOUR = (*SERIES, "ts")
 _NO_DELIVERY = ("bigint(null) as file_id", "cast(null as timestamp_ntz) as received_at")
@@ -24,21 +25,21 @@ _NO_DELIVERY = ("bigint(null) as file_id", "cast(null as timestamp_ntz) as recei
 class HourlyReadings:
     """A table of hourly means over all readings merged so far, however they were batched.
 
-    It stores sums and counts, partitioned by month, so a batch rewrites only its own months.
+    It stores sums and counts, placed by day and grid, so a batch rewrites only the parts it hits.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._table = MergeTable(spark, f"{output}/hourly_readings", _GRID_HOUR, "month")
+    def __init__(self, spark: SparkSession, output: str, measures: Sequence[str] = KEPT_MEASURES):
+        self._table = MergeTable(spark, f"{output}/hourly_readings", _GRID_HOUR, "ts")
+        self._measures = measures
 
-    def merge(self, batch: str, readings: DataFrame) -> None:
-        """Add a batch of readings, unless a batch of that name has been added before."""
-        totals = hourly_totals(readings).withColumn("month", month_number("ts"))
-        self._table.merge(batch, totals, add_totals)
+    def merge(self, batch: Batch, readings: DataFrame) -> None:
+        """Add a batch of readings, unless it has been added before."""
+        self._table.merge(batch, hourly_totals(readings, self._measures), add_totals)
 
     def read(self) -> DataFrame:
         """The rows that `resample_hourly` would give for all readings merged so far."""
         means = with_hourly_means(self._table.read())
-        return means.select(*SERIES, "ts", "n_readings", *KEPT_MEASURES)
+        return means.select(*SERIES, "ts", "n_readings", *self._measures)
 
     def read_changes(self, since: datetime) -> DataFrame:
         """The hourly means with `outcome`: what readings received from `since` on did to each."""
@@ -48,39 +49,39 @@ class HourlyReadings:
             .otherwise("kept")
         )
         means = with_hourly_means(self._table.read())
-        return means.select(*SERIES, "ts", *KEPT_MEASURES, outcome.alias("outcome"))
+        return means.select(*SERIES, "ts", *self._measures, outcome.alias("outcome"))
 
 
-def merge_workbook_deliveries(readings: DataFrame, workbooks: DataFrame, output: str) -> DataFrame:
+def merge_workbook_deliveries(
+    readings: DataFrame, workbooks: DataFrame, output: str, measures: Measures = Measures()
+) -> DataFrame:
     """Keep `delivered_hours` current: the latest workbook that holds an hour supplies all of it.
 
     The first run starts the table from `readings`; its hours have no `file_id` until replaced.
     """
 
     def hours(rows: DataFrame, *sources: str) -> DataFrame:
-        hourly = resample_hourly(rows, keys=[*SERIES, *sources])
-        return hourly.withColumn("month", month_number("ts"))
+        return resample_hourly(rows, measures.kept, [*SERIES, *sources])
 
-    table = MergeTable(readings.sparkSession, f"{output}/delivered_hours", _GRID_HOUR, "month")
-    _merge_deliveries(table, hours(readings), workbooks, READINGS, hours, output)
-    return table.read().select(*_GRID_HOUR, "file_id", "n_readings", *KEPT_MEASURES)
+    table = MergeTable(readings.sparkSession, f"{output}/delivered_hours", _GRID_HOUR, "ts")
+    kind = delivery_kinds(measures)["readings"]
+    _merge_deliveries(table, hours(readings), workbooks, kind, hours, output)
+    return table.read().select(*_GRID_HOUR, "file_id", "n_readings", *measures.kept)
 
 
-def upsert_indicator_releases(
-    published: DataFrame, releases: DataFrame, output: str, buckets: int = 16
-) -> DataFrame:
+def upsert_indicator_releases(published: DataFrame, releases: DataFrame, output: str) -> DataFrame:
     """Keep the long `indicator_values` current: the latest release that has a value supplies it.
 
     The first run starts the table from `published`, whose values stay on as `previous_value`. A
-    release covers one area and many years, so the table is partitioned into `buckets` of areas.
+    release covers one area and many years, so the table's rows are placed by area.
     """
     keys = ["area_id", "indicator_name", "year"]
 
     def values(rows: DataFrame, *sources: str) -> DataFrame:
-        means = yearly_values(rows).groupBy(*keys, *sources).agg(F.avg("value").alias("value"))
-        return means.withColumn("bucket", hash_bucket(["area_id"], buckets))
+        return yearly_values(rows).groupBy(*keys, *sources).agg(F.avg("value").alias("value"))
 
-    table = MergeTable(published.sparkSession, f"{output}/indicator_values", keys, "bucket")
+    path = f"{output}/indicator_values"
+    table = MergeTable(published.sparkSession, path, keys, owner=["area_id"])
     start = values(published).withColumn("previous_value", F.col("value"))
     _merge_deliveries(table, start, releases, INDICATORS, values, output)
     return table.read().select(*keys, "value", "previous_value", "file_id")
@@ -95,7 +96,7 @@ def _merge_deliveries(
     output: str,
 ) -> None:
     """Start the table if need be, load the new files, and merge each load that it still lacks."""
-    combine = partial(_latest_delivery_wins, keys=[*table.keys, table.partition])
+    combine = partial(_latest_delivery_wins, keys=table.keys)
     _, loaded = concurrently(
         table.spark,
         [
@@ -104,10 +105,10 @@ def _merge_deliveries(
         ],
     )
     for load in range(loaded.count_loads()):
-        if not table.has_batch(f"load-{load}"):
+        if not table.has_batch(load):
             arrivals = loaded.ledger(load).select("file_id", "received_at")
             changes = summarise(loaded.rows(load), "file_id").join(arrivals, "file_id")
-            table.merge(f"load-{load}", changes, combine)
+            table.merge(load, changes, combine)
 
 
 def _latest_delivery_wins(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,6 @@ it, with no row lost or counted twice. Without an `interval`, a job works off wh
 then ends; with one, such as "1 minute", it keeps running.
 
 Readings can be weeks late and must still count, so no watermark could ever release an aggregate
-from Spark's state store. The jobs that aggregate therefore merge each micro-batch's totals into a
+from Spark's state store. The jobs that aggregate or join therefore merge each micro-batch into a
 stored table, and hold nothing in memory between batches.
 """

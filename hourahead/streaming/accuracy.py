@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.columns import SERIES
-from hourahead.functions.clock import month_number
 from hourahead.operators.evaluation import accuracy_from_totals, comparable_scores, error_totals
 from hourahead.operators.totals import add_totals
 from hourahead.settings import Settings
 from hourahead.storage.merging import MergeTable
 from hourahead.streaming.sinks import start_batches
 
+_TABLE = "daily_accuracy"
 _GRID_DAY = (*SERIES, "day")
 
 
@@ -26,11 +26,11 @@ def start_daily_accuracy(
     """Add each logged forecast's errors to the totals of its grid, day and model."""
 
     def process(batch: DataFrame, number: int) -> None:
-        totals = error_totals(batch, keys=_GRID_DAY).withColumn("month", month_number("day"))
-        _totals(batch.sparkSession, output).merge(f"stream-{number}", totals, add_totals)
+        totals = error_totals(batch, keys=_GRID_DAY)
+        _totals(batch.sparkSession, output).merge(number, totals, add_totals)
 
     scores = comparable_scores(log, weights).withColumn("day", F.col("ts").cast("date"))
-    return start_batches(scores.drop("ts", "logged_at"), output, process, interval)
+    return start_batches(scores.drop("ts", "logged_at"), output, _TABLE, process, interval)
 
 
 def read_daily_accuracy(spark: SparkSession, output: str) -> DataFrame:
@@ -39,4 +39,4 @@ def read_daily_accuracy(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/daily_accuracy", [*_GRID_DAY, "model"], "month")
+    return MergeTable(spark, f"{output}/{_TABLE}", [*_GRID_DAY, "model"], "day")

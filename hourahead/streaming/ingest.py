@@ -12,4 +12,8 @@ def start_ingest(
     deliveries: DataFrame, kind: DeliveryKind, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the `LoadedFiles` at `output` current. Its ledger makes a replayed batch harmless."""
-    return start_batches(deliveries, output, lambda batch, _: ingest(batch, kind, output), interval)
+
+    def process(batch: DataFrame, _: int) -> None:
+        ingest(batch, kind, output)
+
+    return start_batches(deliveries, output, kind.table, process, interval)

@@ -1,55 +1,74 @@
 """Pairing live readings with live weather, whichever arrives first."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.columns import DEMAND, KEPT_WEATHER, SERIES
-from hourahead.functions.clock import TICK, wall_clock, whole_steps
 from hourahead.operators.resample import with_clock_hour
-from hourahead.session import session_settings
-from hourahead.streaming.sinks import start_appending
+from hourahead.operators.selection import drop_incomplete_rows
+from hourahead.session import concurrently
+from hourahead.storage.merging import MergeTable
+from hourahead.storage.output import OutputFolder
+from hourahead.storage.scratch import cached
+from hourahead.streaming.sinks import start_batches
 
-# The join's state can outgrow the heap, so it is kept on disk and saved as a log of changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_TABLE = "weather_pairs"
+_GRID_TIME = (*SERIES, "ts")
 
 
 def start_weather_pairs(
     readings: DataFrame,
     weather: DataFrame,
     output: str,
-    max_lateness: str | None = None,
+    measures: Sequence[str] = KEPT_WEATHER,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append to `weather_pairs` each reading with each observation of its grid and clock hour.
 
-    State is keyed by grid and hour, so a busy grid spreads over all tasks. By default rows pair up
-    however late either comes, and so all stay in the state. `max_lateness`, such as "60 days",
-    bounds it: an hour that far behind both feeds is forgotten, and later rows for it are dropped.
+    Rows pair up however late either comes, so both feeds are kept whole. They are kept in tables
+    placed by day and grid, not in Spark's state store, and a micro-batch reads only the parts that
+    its rows fall in. Each pair is made by the batch that brings the later of its two rows.
     """
-    sides = [
-        with_clock_hour(readings.select(*SERIES, "ts", DEMAND), "hour"),
-        weather.selectExpr(*SERIES, "ts as hour", "obs_id", *KEPT_WEATHER),
-    ]
-    if max_lateness is not None:
-        # A watermark needs a time with a zone, so the wall-clock hour is taken to be in UTC.
-        since_epoch = whole_steps(wall_clock(datetime(1970, 1, 1)), F.col("hour"), TICK)
-        zoned = (side.withColumn("hour", F.timestamp_micros(since_epoch)) for side in sides)
-        sides = [side.withWatermark("hour", max_lateness) for side in zoned]
-    demand, observed = sides
-    pairs = demand.join(observed, [*SERIES, "hour"]).drop("hour")
-    with session_settings(readings.sparkSession, _STATE_ON_DISK):
-        return start_appending(pairs, output, "weather_pairs", interval)
+    spark = readings.sparkSession
+    feeds = {
+        "readings": readings.select(*_GRID_TIME, DEMAND),
+        "weather": weather.select(*_GRID_TIME, "obs_id", *measures),
+    }
+
+    def store(feed: str, batch: DataFrame, number: int) -> DataFrame:
+        """Add the feed's new rows, and return all its rows that the batch may pair with."""
+        history = MergeTable(spark, f"{output}/state/{_TABLE}/{feed}", _GRID_TIME, "ts")
+        new = batch.where(F.col("feed") == feed).select(feeds[feed].columns)
+        history.append(number, new.withColumn("batch", F.lit(number).cast("long")))
+        return history.parts_of(batch)
+
+    def pairs(batch: DataFrame, number: int) -> DataFrame:
+        with cached(batch):
+            demand, observed = concurrently(spark, (partial(store, f, batch, number) for f in feeds))
+        is_new = F.col("batch") == number
+        by_readings = _pair(demand.where(is_new), observed)
+        return by_readings.union(_pair(demand.where(~is_new), observed.where(is_new)))
+
+    def process(batch: DataFrame, number: int) -> None:
+        folder = OutputFolder(spark, f"{output}/{_TABLE}", resume=True)
+        folder.table(f"batch={number}", partial(pairs, batch, number))
+
+    first, second = (rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
+    both = drop_incomplete_rows(first.unionByName(second, allowMissingColumns=True), _GRID_TIME)
+    return start_batches(both, output, _TABLE, process, interval)
 
 
 def read_weather_pairs(spark: SparkSession, output: str) -> DataFrame:
     """The pairs made so far."""
-    return spark.read.parquet(f"{output}/weather_pairs")
+    return spark.read.parquet(f"{output}/{_TABLE}").drop("batch")
+
+
+def _pair(demand: DataFrame, observed: DataFrame) -> DataFrame:
+    """A plain inner join, so that adaptive execution can split the hour of a stuck clock."""
+    left = with_clock_hour(demand.drop("batch"), "hour")
+    right = observed.drop("batch").withColumnRenamed("ts", "hour")
+    return left.join(right, [*SERIES, "hour"]).drop("hour")

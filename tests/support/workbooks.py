@@ -25,6 +25,7 @@ def workbook(
     shared_strings: bool = True,
     addresses: bool = True,
     second_sheet: Sequence[Sequence] = (),
+    compression: int = zipfile.ZIP_DEFLATED,
 ) -> bytes:
     """A workbook whose first tab holds `rows`, stored under the file name of the second sheet.
 
@@ -53,13 +54,23 @@ def workbook(
         for name, (kind, target) in links.items()
     )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{entries}</Relationships>"
-    return zipped(parts)
+    return zipped(parts, compression)
 
 
-def zipped(parts: dict[str, str]) -> bytes:
+def damaged_workbooks(rows: Sequence[Sequence]) -> list[bytes]:
+    """The workbook under each zip method, many times over, with one byte corrupted on purpose."""
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    return [
+        payload[:place] + bytes([payload[place] ^ 0x55]) + payload[place + 1 :]
+        for payload in (workbook(rows, compression=method) for method in methods)
+        for place in range(0, len(payload), 11)
+    ]
+
+
+def zipped(parts: dict[str, str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A zip archive of the given texts."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, text in parts.items():
             archive.writestr(name, text)
     return buffer.getvalue()

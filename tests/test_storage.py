@@ -7,35 +7,52 @@ import pytest
 
 from hourahead.operators.totals import add_totals
 from hourahead.storage import files, merging, scratch
-from hourahead.storage.merging import MergeTable
+from hourahead.storage.merging import Manifest, MergeTable
 from hourahead.storage.output import OutputFolder
-from tests.support.tables import frame, tuples_of
+from tests.support.tables import data_files, frame, tuples_of
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """A table of counts with keys 1 and 2 in partition 0, and key 11 in partition 1."""
-    counts = MergeTable(spark, str(tmp_path), ["key"], "part")
+    """A table of counts with the keys 1, 2 and 11."""
+    counts = counts_at(spark, tmp_path)
     add_one(counts, "start", 1, 2, 11)
     return counts
 
 
+def counts_at(spark, folder):
+    return MergeTable(spark, str(folder), ["key"], owner=["key"])
+
+
 def add_one(table, batch, *keys):
-    rows = frame(table.spark, "key int, n_seen bigint, part int", [(k, 1, k // 10) for k in keys])
+    rows = frame(table.spark, "key int, n_seen bigint", [(key, 1) for key in keys])
     table.merge(batch, rows, add_totals)
 
 
 def counts_of(table):
-    return dict(tuples_of(table.read(), "key", "n_seen"))
+    rows = tuples_of(table.read(), "key", "n_seen")
+    assert len(dict(rows)) == len(rows)
+    return dict(rows)
+
+
+def test_parts_split_as_they_grow_and_a_merge_rewrites_only_its_own(table, monkeypatch):
+    monkeypatch.setattr(merging, "ROWS_PER_PART", 16)
+    add_one(table, "2024/01 a.b", *range(200))
+    assert len(Manifest.load(table.spark, table.path).starts) == 200 // 16
 
+    before = data_files(table.path)
+    add_one(table, "late", 7)
+    (written,) = data_files(table.path) - before
+    assert 16 <= table.spark.read.parquet(str(written)).count() < 32
+    assert counts_of(table) == dict.fromkeys(range(200), 1) | dict.fromkeys([1, 2, 7, 11], 2)
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(table):
-    untouched = Path(table.path, "rows", "part=1")
-    before = sorted(untouched.iterdir())
-    add_one(table, "2024/01 a.b", 2, 3, 25)
-    assert counts_of(table) == {1: 1, 2: 2, 3: 1, 11: 1, 25: 1}
-    assert sorted(untouched.iterdir()) == before
-    assert not list(Path(table.path, "staged").iterdir())
+
+def test_numbered_batches_leave_nothing_that_grows(table):
+    for number in (0, 1, 1, 2, 0, 3):
+        add_one(table, number, 1, None)
+    assert counts_of(table) == {None: 4, 1: 5, 2: 1, 11: 1}
+    assert len(data_files(table.path)) == 2
+    assert Manifest.load(table.spark, table.path).names == ["start"]
 
 
 def test_a_batch_counts_once_however_often_it_is_applied(table):
@@ -45,7 +62,7 @@ def test_a_batch_counts_once_however_often_it_is_applied(table):
 
 
 def test_empty_batches_are_harmless_even_as_the_first(spark, tmp_path):
-    counts = MergeTable(spark, str(tmp_path), ["key"], "part")
+    counts = counts_at(spark, tmp_path)
     add_one(counts, "nothing")
     assert counts_of(counts) == {}
     add_one(counts, "something", 1)
@@ -56,7 +73,7 @@ def test_empty_batches_are_harmless_even_as_the_first(spark, tmp_path):
 @pytest.mark.parametrize("resumed_with", [("a", "b"), ("b", "a")])
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(merging, "write_table"), (MergeTable, "_publish"), (MergeTable, "_mark_applied")],
+    [(MergeTable, "_lay_out"), (MergeTable, "_write"), (Manifest, "save")],
 )
 def test_a_merge_may_stop_before_any_step(table, monkeypatch, owner, step, resumed_with):
     def stop(*_):
@@ -70,19 +87,27 @@ def test_a_merge_may_stop_before_any_step(table, monkeypatch, owner, step, resum
     assert counts_of(table) == {1: 3, 2: 1, 11: 3}
 
 
-def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(table, monkeypatch):
-    def stop_halfway(*_):
-        for file in Path(table.path, "rows", "part=0").iterdir():
-            file.unlink()
+def test_a_stop_halfway_through_the_manifest_loses_nothing(table, monkeypatch):
+    write_text = files.write_text
+
+    def stop_halfway(spark, path, text):
+        write_text(spark, path, text[: len(text) // 2])
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MergeTable, "_publish", stop_halfway)
+        patch.setattr(files, "write_text", stop_halfway)
         add_one(table, "a", 1)
-    table.recover()
+    assert counts_of(table) == {1: 1, 2: 1, 11: 1}
+    add_one(table, "a", 1)
     assert counts_of(table) == {1: 2, 2: 1, 11: 1}
 
 
+def test_a_reader_is_safe_from_the_next_batch(table):
+    rows = table.read()
+    add_one(table, "a", 1)
+    assert tuples_of(rows) == [(1, 1), (2, 1), (11, 1)]
+
+
 def test_a_table_is_reused_only_when_resuming_and_only_if_finished(spark, tmp_path):
     fresh, resumed = (OutputFolder(spark, str(tmp_path), resume) for resume in (False, True))
     (tmp_path / "notes.txt").write_text("not ours")

@@ -1,27 +1,32 @@
 """Streams give the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from hourahead.models.forecaster import Forecaster
 from hourahead.operators import skew
 from hourahead.plans.ingest import LoadedFiles
+from hourahead.plans.issue import next_hour_forecasts
+from hourahead.plans.prepare import LabelledHours
 from hourahead.plans.upsert import HourlyReadings
 from hourahead.queries import inputs, streams, streams_sql
 from hourahead.queries.ingest import ingest_reading_workbooks
-from hourahead.settings import QUICK
+from hourahead.settings import LIVE, QUICK, SettingsError
 from hourahead.sources.deliveries import READINGS
 from hourahead.sources.tables import RawTables, stream_table
+from hourahead.storage import merging
 from hourahead.streaming import accuracy, alerts, forecasts, hourly, ingest, pairing
 from tests.support.awkward import awkward_log, awkward_readings, awkward_weather
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.seasonal import seasonal_readings
-from tests.support.tables import add_file, at, tuples_of, values_of
-from tests.support.workbooks import deliveries, workbook
+from tests.support.tables import add_file, at, data_files, tuples_of, values_of
+from tests.support.workbooks import damaged_workbooks, deliveries, workbook
 
 
 class Feed:
@@ -40,7 +45,8 @@ class Feed:
             if number == 1:
                 # As if it had been stopped after writing the batch, but before noting that.
                 for name in ("1", ".1.crc"):
-                    Path(self.output, "progress", "commits", name).unlink()
+                    (commit,) = Path(self.output).glob(f"progress/*/commits/{name}")
+                    commit.unlink()
                 start().awaitTermination()
 
 
@@ -74,8 +80,19 @@ def test_latest_features(spark, feed):
     feed.deliver(start, *shuffled_readings(), {"grid_readings": [straggler]})
     expected = run_sql(streams_sql.STREAM_LATEST_FEATURES_SQL, feed.tables)
     assert_same_rows(hourly.read_latest_features(spark, feed.output), expected)
-    state = spark.read.parquet(f"{feed.output}/recent_hours/rows")
-    assert state.where("grid_id = 1").count() <= 170
+    state = merging.read_merged(spark, f"{feed.output}/state/latest_features/recent_hours")
+    assert max(tuples_of(state.groupBy("grid_id").count(), "count")) == (169,)
+
+
+def test_two_streams_may_share_an_output_folder(spark, feed):
+    add_file(feed.tables, "grid_readings", awkward_readings(random.Random(7)))
+    for start in (hourly.start_hourly_means, hourly.start_latest_features):
+        start(feed.stream("grid_readings"), feed.output).awaitTermination()
+    for found, sql in (
+        (HourlyReadings(spark, feed.output).read(), streams_sql.STREAM_RESAMPLE_HOURLY_SQL),
+        (hourly.read_latest_features(spark, feed.output), streams_sql.STREAM_LATEST_FEATURES_SQL),
+    ):
+        assert_same_rows(found, run_sql(sql, feed.tables))
 
 
 @pytest.mark.parametrize("broadcast_cells", [0, 1_000], ids=["salted", "broadcast"])
@@ -101,20 +118,24 @@ def test_weather_pairs(spark, feed):
     feed.deliver(start, *(a | b for a, b in zip(shuffled_readings(), weather)))
     expected = run_sql(streams_sql.STREAM_JOIN_WEATHER_SQL, feed.tables)
     assert_same_rows(pairing.read_weather_pairs(spark, feed.output), expected)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_weather_pairs_can_be_given_a_limit_on_lateness(spark, feed):
+def test_a_late_row_is_paired_without_reading_other_days(spark, feed, monkeypatch):
     def start():
         sides = feed.stream("grid_readings"), feed.stream("weather_obs")
-        return pairing.start_weather_pairs(*sides, feed.output, max_lateness="10 hours")
+        return pairing.start_weather_pairs(*sides, feed.output)
 
     def rows(*hours):
         return [{"grid_id": 1, "obs_id": int(hour), "ts": at(hour)} for hour in hours]
 
-    for readings, weather in ((rows(100), rows(0, 95, 100)), (rows(0.5, 95.5), [])):
-        feed.deliver(start, {"grid_readings": readings, "weather_obs": weather})
-    assert values_of(pairing.read_weather_pairs(spark, feed.output), "obs_id") == [95, 100]
+    monkeypatch.setattr(merging, "ROWS_PER_PART", 48)
+    feed.deliver(start, {"grid_readings": rows(499), "weather_obs": rows(*range(500))})
+    history = data_files(f"{feed.output}/state/weather_pairs/weather")
+    far = [file for file in history if min(pq.read_table(file)["obs_id"].to_pylist()) > 100]
+    for file in far:
+        file.write_text("made-up damage, which only a needless read would notice")
+    feed.deliver(start, {"grid_readings": rows(0.5)})
+    assert far and values_of(pairing.read_weather_pairs(spark, feed.output), "obs_id") == [0, 499]
 
 
 def test_daily_accuracy(spark, feed):
@@ -136,6 +157,10 @@ def test_workbooks_are_loaded_once_and_a_bad_one_stops_nothing(spark, feed):
     assert tuples_of(loaded.rows(), "file_id") == [(1,), (2,), (4,)]
     assert tuples_of(loaded.quarantine(), "file_id") == [(3,), (5,)]
 
+    damaged = damaged_workbooks([["datetime"], [at(0)]])
+    feed.deliver(start, {READINGS.table: deliveries(damaged, first_id=6)})
+    assert loaded.ledger().count() == 5 + len(damaged)
+
 
 def test_streamed_sample_workbooks_equal_a_batch_load(spark, sample_tables):
     streamed = streams.stream_ingest_workbooks(spark, sample_tables)
@@ -143,27 +168,47 @@ def test_streamed_sample_workbooks_equal_a_batch_load(spark, sample_tables):
 
 
 def test_each_closed_hour_gets_one_forecast_as_in_batch(spark, feed, run, seasonal_tables):
+    tables = partial(RawTables.read, spark, seasonal_tables)
+
     def start():
-        live, tables = feed.stream("grid_readings"), partial(RawTables.read, spark, seasonal_tables)
-        return forecasts.start_live_forecasts(live, tables, run.model_folder, feed.output, QUICK)
+        live = feed.stream("grid_readings")
+        return forecasts.start_live_forecasts(live, tables, run.model_folder, feed.output, LIVE)
 
-    readings = seasonal_readings(1)
+    # Grid 1 once sends a reading that is dated a year ahead, grid 2 sends one hour a day late, and
+    # grid 3 falls silent after its first delivery.
     cuts = [datetime.min, datetime(2024, 1, 1, 5), datetime(2024, 1, 2), datetime(2024, 1, 6)]
+    misdated = {"grid_id": 1, "ts": datetime(2025, 1, 1), "demand_mw": 1, "received_at": at(0)}
+    readings = [*seasonal_readings(1), *seasonal_readings(2), misdated]
+    readings += [row for row in seasonal_readings(3) if row["ts"] < cuts[1]]
+    for row in readings:
+        if (row["grid_id"], row["ts"]) == (2, datetime(2024, 1, 1, 12)):
+            row["received_at"] = row["ts"] + timedelta(days=1)
     arrivals = [
-        {"grid_readings": [row for row in readings if since <= row["ts"] < until]}
+        {"grid_readings": [row for row in readings if since <= row["received_at"] < until]}
         for since, until in zip(cuts, cuts[1:])
     ]
     feed.deliver(start, *arrivals)
 
     issued = forecasts.read_live_forecasts(spark, feed.output)
-    closed_hours = [QUICK.test_start + timedelta(hours=hour) for hour in range(5 * 24 - 1)]
-    assert values_of(issued, "ts") == closed_hours
+    assert tuples_of(issued, "grid_id", "ts") == [
+        (grid, LIVE.test_start + timedelta(hours=hour))
+        for grid, n_hours in ((1, 5 * 24), (2, 5 * 24), (3, 5))
+        for hour in range(n_hours - 1)
+    ]
     assert issued.where("forecast_ts != ts + interval 1 hour or demand_mw > 25000").isEmpty()
-    # A spike is imputed from fewer hours live than in batch, so the two agree only up to it.
-    spike = max(row["ts"] for row in readings if row["demand_mw"] > 25_000)
-    live, batch = (
-        rows.where((F.col("grid_id") == 1) & (F.col("ts") <= str(spike))).select("ts", "blend_mw")
-        for rows in (issued, run.forecasts)
-    )
-    assert spike in closed_hours
-    assert_same_rows(live, batch)
+    assert spark.read.parquet(f"{feed.output}/misdated_readings").count() == 1
+    state = merging.read_merged(spark, f"{feed.output}/state/live_forecasts/recent_hours")
+    assert tuples_of(state.groupBy("grid_id").count(), "count") == [(169 + 168,)] * 3
+
+    # The last micro-batch holds a spike, and has seen the same readings as a batch job now would.
+    arrived = inputs.readings(spark, str(feed.tables)).where("ts <= received_at")
+    hours = LabelledHours.build(replace(tables(), readings=arrived), LIVE)
+    forecaster = Forecaster.load(spark, run.model_folder)
+    batch = next_hour_forecasts(hours.rows, hours.indicator_names, forecaster, LIVE)
+    in_last_batch = f"ts >= timestamp_ntz '{cuts[2]}' and forecast_ts < timestamp_ntz '{cuts[3]}'"
+    assert_same_rows(issued.where(in_last_batch), batch.where(in_last_batch))
+
+
+def test_live_forecasts_refuse_donors_from_all_time(spark):
+    with pytest.raises(SettingsError, match="donor_radius_hours"):
+        forecasts.start_live_forecasts(spark.range(0), None, "models", "output", QUICK)
