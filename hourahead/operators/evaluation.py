@@ -39,18 +39,26 @@ def model_leaderboard(
     scores: DataFrame, forecasts: Mapping[str, str] = FORECASTS, keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """Each model's MAPE, MAE and RMSE, ranked by MAPE and then by name."""
-    ranked = _rankings(scores, forecasts, keys).select("*", F.posexplode("ranking"))
-    return ranked.selectExpr(
-        *keys, "col.model", "n_rows", "col.mape", "col.mae", "col.rmse", "pos + 1 as rank_no"
-    )
+    return leaderboard_of(rankings(scores, forecasts, keys), keys)
 
 
 def best_model(
     scores: DataFrame, forecasts: Mapping[str, str] = FORECASTS, keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """The winner of the leaderboard with its metrics, and the period that they cover."""
-    winners = _rankings(scores, forecasts, keys).selectExpr("*", "ranking[0] as best")
-    return winners.selectExpr(
+    return winner_of(rankings(scores, forecasts, keys), keys)
+
+
+def leaderboard_of(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `model_leaderboard` in the result of `rankings`."""
+    return ranked.select("*", F.posexplode("ranking")).selectExpr(
+        *keys, "col.model", "n_rows", "col.mape", "col.mae", "col.rmse", "pos + 1 as rank_no"
+    )
+
+
+def winner_of(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `best_model` in the result of `rankings`."""
+    return ranked.selectExpr("*", "ranking[0] as best").selectExpr(
         *keys,
         "best.model as best_model",
         "n_rows",
@@ -207,7 +215,7 @@ def _by_model(
     return rows.where("n_rows > 0")
 
 
-def _rankings(scores: DataFrame, forecasts: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+def rankings(scores: DataFrame, forecasts: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     """Per group: its size, its period and `ranking`, the models' metrics with the best first."""
     actual = F.col(ACTUAL)
     entries = [

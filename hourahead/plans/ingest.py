@@ -2,17 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourahead.functions.clock import wall_clock
 from hourahead.operators.skew import allow_skew_split
 from hourahead.sources.deliveries import DeliveryKind
 from hourahead.storage import files
 from hourahead.storage.output import is_finished, write_table
 from hourahead.storage.scratch import cached
 
+_ID_BUCKETS = 8_192
+
 
 @dataclass(frozen=True)
 class LoadedFiles:
@@ -31,8 +35,8 @@ class LoadedFiles:
         """Decode the files that are not in the ledger yet, and store them."""
         number = self.count_loads()
         if number:
-            deliveries = deliveries.join(self.ledger(), "file_id", "anti")
-            if deliveries.isEmpty():
+            deliveries = self._unseen(deliveries)
+            if deliveries is None:
                 return
         with cached(self.kind.decode(deliveries)) as decoded:
             for table, rows in (
@@ -61,6 +65,22 @@ class LoadedFiles:
         """Every file seen, with its verdict."""
         return self._read("ledger", load)
 
+    def _unseen(self, deliveries: DataFrame) -> DataFrame | None:
+        """The files that the ledger lacks, if any.
+
+        They are first found without their payloads. What they have in common then becomes a filter
+        that Spark applies before it opens a file, so that few old payloads are read again.
+        """
+        ledger, bucket = self.ledger(), f"pmod(file_id, {_ID_BUCKETS})"
+        arrival = F.col("received_at")
+        new = deliveries.join(ledger, "file_id", "anti")
+        earliest, buckets = new.agg(F.min(arrival), F.collect_set(F.expr(bucket))).first()
+        if not buckets:
+            return None
+        is_recent = arrival.isNull() | (arrival >= wall_clock(earliest or datetime.max))
+        likely = deliveries.where(is_recent).where(f"{bucket} in ({', '.join(map(str, buckets))})")
+        return likely.join(ledger, "file_id", "anti")
+
     def _read(self, table: str, load: int | None) -> DataFrame:
         if load is not None:
             return self.spark.read.parquet(f"{self.path}/{table}/load={load}")

@@ -4,24 +4,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourahead.columns import READING_MEASURES, WEATHER_MEASURES
+from hourahead.functions.clock import utc_wall_clock
 from hourahead.session import count_partitions
+from hourahead.settings import Measures
 from hourahead.sources.indicator_csv import decode_indicator_files
-from hourahead.sources.verdicts import ACCEPTED
+from hourahead.sources.verdicts import ACCEPTED, NO_OWNER
 from hourahead.sources.workbooks import SheetLayout, decode_workbooks
-from hourahead.storage.output import small_table
+from hourahead.storage.files import is_file, listed_files
 
-# The grid or area of a file whose path names none, as when there is only one.
+# The grid or area of all files if there is only one.
 DEFAULT_OWNER = 0
+# What makes a file newer than another. In a table ids rise with time; in a folder they are hashes.
+TABLE_ORDER = ("file_id",)
+FOLDER_ORDER = ("received_at", "file_path")
 
 _MAX_FILES_PER_TASK = 5_000
 
-READING_SHEET = SheetLayout(1, "datetime", READING_MEASURES, texts=("remarks",))
-WEATHER_SHEET = SheetLayout(4, "time", WEATHER_MEASURES, units_in_headers=True)
-
 
 @dataclass(frozen=True)
 class DeliveryKind:
@@ -62,65 +63,79 @@ class DeliveryKind:
         """One row per file, with its status, reason and number of rows."""
         return decoded.select(*self._file_columns, "status", "reason", "n_rows").distinct()
 
-    def read_folder(self, spark: SparkSession, path: str) -> DataFrame:
+    def read_folder(
+        self, spark: SparkSession, path: str, *, single_series: bool = False
+    ) -> DataFrame:
         """The file at `path`, or all such files below it, in the shape of their table.
 
-        The owner is the number in a part of the path like `grid_17` or `area_4`. A file's id
-        follows from its path, size and time of change, so a corrected file is a new delivery.
+        The owner is the number in a part of the path like `grid_17` or `area_4`. A file without
+        one is rejected, unless it is the only file or `single_series` is set. `received_at` is the
+        time of change in UTC. A file's id follows from that, its path and its size, so a corrected
+        file is a new delivery. Only `payload` requires a file to be opened.
         """
+        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in self.extension)
         found = spark.read.format("binaryFile").load(
-            path, recursiveFileLookup=True, pathGlobFilter=f"*.{self.extension}"
+            path, recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}"
+        )
+        filled = found.select(
+            _tidy_path("_metadata.file_path"),
+            "_metadata.file_size",
+            "_metadata.file_modification_time",
+            "content",
         )
-        filled = found.withColumn("file_path", F.input_file_name())
         # Files of zero length must be rejected too. Spark gives no row for them, but has their
         # names in the listing that it made for the scan.
-        listed = small_table(spark, zip(found.inputFiles()), "file_path string")
+        listed = listed_files(found).select(_tidy_path("value"))
         empty = listed.join(filled, "file_path", "anti").withColumn("content", F.lit(b""))
 
         prefix = self.owner.removesuffix("id")
         owner = F.regexp_extract("file_path", rf".*{prefix}(\d+)", 1).try_cast("long")
+        if single_series or is_file(spark, path):
+            owner = F.coalesce(owner, F.lit(DEFAULT_OWNER))
         payload = F.col("content")
         if self.extension == "csv":
             payload = F.make_valid_utf8(payload.cast("string"))
         return filled.unionByName(empty, allowMissingColumns=True).select(
-            F.xxhash64("file_path", "length", "modificationTime").alias("file_id"),
-            F.coalesce(owner, F.lit(DEFAULT_OWNER)).alias(self.owner),
+            F.xxhash64("file_path", "file_size", "file_modification_time").alias("file_id"),
+            owner.alias(self.owner),
             "file_path",
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+            utc_wall_clock("file_modification_time").alias("received_at"),
             payload.alias("payload"),
+            F.when(owner.isNull(), f"no '{prefix}<number>' in the path").alias(NO_OWNER),
         )
 
-    def read_rows(self, spark: SparkSession, path: str) -> DataFrame:
-        """The accepted rows of a file or folder, without the bookkeeping of `plans.ingest`."""
-        return self.accepted_rows(self.decode(self.read_folder(spark, path)))
-
     @property
     def _file_columns(self) -> tuple[str, ...]:
         return ("file_id", self.owner, "file_path", "received_at")
 
 
-READINGS = DeliveryKind(
-    table="reading_workbooks",
-    owner="grid_id",
-    extension="xlsx",
-    decoder=partial(decode_workbooks, layout=READING_SHEET),
-    row_key=("sheet_row",),
-    contents=READING_SHEET.columns,
-)
-WEATHER = DeliveryKind(
-    table="weather_workbooks",
-    owner="grid_id",
-    extension="xlsx",
-    decoder=partial(decode_workbooks, layout=WEATHER_SHEET),
-    row_key=("sheet_row",),
-    contents=WEATHER_SHEET.columns,
-)
-INDICATORS = DeliveryKind(
-    table="indicator_files",
-    owner="area_id",
-    extension="csv",
-    decoder=decode_indicator_files,
-    row_key=("record_no", "year"),
-    contents=("indicator_name", "indicator_code", "value"),
-)
-KINDS = {"readings": READINGS, "weather": WEATHER, "indicators": INDICATORS}
+def delivery_kinds(measures: Measures = Measures()) -> dict[str, DeliveryKind]:
+    """The kinds of file by name, for workbooks that hold the given measures."""
+    reading_sheet = SheetLayout(1, "datetime", measures.readings, texts=("remarks",))
+    weather_sheet = SheetLayout(4, "time", measures.weather, units_in_headers=True)
+    return {
+        "readings": _workbooks("reading_workbooks", reading_sheet),
+        "weather": _workbooks("weather_workbooks", weather_sheet),
+        "indicators": DeliveryKind(
+            table="indicator_files",
+            owner="area_id",
+            extension="csv",
+            decoder=decode_indicator_files,
+            row_key=("record_no", "year"),
+            contents=("indicator_name", "indicator_code", "value"),
+        ),
+    }
+
+
+def _workbooks(table: str, layout: SheetLayout) -> DeliveryKind:
+    decoder = partial(decode_workbooks, layout=layout)
+    return DeliveryKind(table, "grid_id", "xlsx", decoder, ("sheet_row",), layout.columns)
+
+
+def _tidy_path(column: str) -> Column:
+    """Spark spells a path without a host in two ways."""
+    return F.regexp_replace(column, r"^(\w+):///", "$1:/").alias("file_path")
+
+
+KINDS = delivery_kinds()
+READINGS, WEATHER, INDICATORS = KINDS.values()

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCEPTED = "accepted"
+# A column that files may have, with the reason why their owner is unknown; also their status.
+NO_OWNER = "no_owner"
 
 
 def judge(files: DataFrame, n_rows: Column, **faults: Column) -> DataFrame:
     """Add the verdict. Each fault is a reason or null; the first that applies names the status."""
+    if NO_OWNER in files.columns:
+        faults = {NO_OWNER: F.col(NO_OWNER), **faults}
     outcomes = [
         F.struct(F.lit(status).alias("status"), reason.alias("reason"))
         for status, reason in faults.items()

@@ -1,6 +1,6 @@
 """Markers and other small files, through the cluster's Hadoop file systems."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,10 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder exists and holds anything."""
-    system, location = _locate(spark, folder)
-    return system.exists(location) and system.listStatusIterator(location).hasNext()
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for a scan, as the column `value`; they stay in the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -27,14 +35,6 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location))
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is none."""
     system, location = _locate(spark, path)

@@ -1,11 +1,13 @@
 """The command line and its settings files."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from hourahead.cli import main, named_queries
 from hourahead.settings import FULL, QUICK, load_settings
+from hourahead.storage.merging import read_merged
 from tests.support.seasonal import seasonal_readings, temperature
 from tests.support.tables import tuples_of
 from tests.support.workbooks import workbook
@@ -45,25 +47,56 @@ def test_every_query_says_what_it_does():
         (["prepare", "weather"], "clean_weather"),
         (["prepare", "merged"], "merged"),
         (["evaluate"], "final_metrics"),
-        (["merge-readings", "--batch", "monday"], "lag_features/rows"),
-        (["merge-files"], "indicator_values/rows"),
+        (["merge-readings", "--batch", "monday"], "lag_features"),
+        (["merge-files"], "indicator_values"),
         (["stream", "workbooks"], "rows"),
-        (["stream", "hourly"], "hourly_readings/rows"),
-        (["stream", "features"], "latest_features/rows"),
+        (["stream", "hourly"], "hourly_readings"),
+        (["stream", "features"], "latest_features"),
         (["stream", "alerts"], "alerts"),
         (["stream", "weather"], "weather_pairs"),
-        (["stream", "accuracy"], "daily_accuracy/rows"),
+        (["stream", "accuracy"], "daily_accuracy"),
     ],
 )
 def test_commands_write_their_tables(spark, data_root, tmp_path, command, table):
     main([*command, "--tables", str(data_root / "sf0.001"), "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/{table}").count() > 0
+    is_merged = any((tmp_path / table).glob("_manifest-*"))
+    read = partial(read_merged, spark) if is_merged else spark.read.parquet
+    assert read(f"{tmp_path}/{table}").count() > 0
+
+
+def test_a_query_takes_settings_only_if_it_trains(spark, seasonal_tables, tmp_path):
+    (tmp_path / "few.toml").write_text("[forest]\ntrees = 2")
+    options = ["--tables", seasonal_tables, f"--output={tmp_path}", f"--settings={tmp_path}/few.toml"]
+    main(["query", "train_forest", *options])
+    assert spark.read.parquet(f"{tmp_path}/train_forest").first().n_trees == 2
+    with pytest.raises(SystemExit, match="takes no settings"):
+        main(["query", "hourly_gaps", *options])
+
+
+def test_further_measures_named_in_the_settings_become_features(spark, seasonal_tables, tmp_path):
+    more = {"grid_readings": ["1d as nuclear", "2d as price"], "weather_obs": ["3d as cloud_cover"]}
+    for name in ("grid_readings", "weather_obs", "econ_indicators", "grids"):
+        rows = spark.read.parquet(f"{seasonal_tables}/{name}.parquet")
+        rows.selectExpr("*", *more.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    (tmp_path / "own.toml").write_text(
+        """
+        [measures]
+        readings = ["demand_mw", "nuclear", "price"]
+        leaky = ["nuclear"]
+        weather = ["temperature_2m", "cloud_cover"]
+        """
+    )
+    options = [f"--tables={tmp_path}", f"--output={tmp_path}", f"--settings={tmp_path}/own.toml"]
+    main(["prepare", "training-sets", *options])
+    means = dict(tuples_of(spark.read.parquet(f"{tmp_path}/scaler"), "feature", "mean_value"))
+    assert (means["price_now"], means["cloud_cover"]) == (2, 3)
+    assert not any(name.startswith(("nuclear", "wind_speed")) for name in means)
 
 
 def test_forecasts_are_issued_from_the_models_of_a_run(spark, seasonal_tables, run, tmp_path):
     inputs = ["--tables", seasonal_tables, "--models", run.model_folder]
     main(["issue", *inputs, "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/issued_forecasts/rows").count() == 3
+    assert read_merged(spark, f"{tmp_path}/issued_forecasts").count() == 3
 
 
 def test_a_refused_run_ends_with_its_reason(seasonal_tables, run, run_output):

@@ -1,9 +1,12 @@
 """The whole forecast: what it stores, how it resumes, and issuing from its saved models."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +14,15 @@ from hourahead.columns import FORECASTS
 from hourahead.models import trees
 from hourahead.models.encoding import FeatureMismatchError
 from hourahead.operators.splits import SplitError
+from hourahead.plans import forecast
 from hourahead.plans.forecast import StaleOutputError, run_forecast
 from hourahead.plans.issue import issue_latest_forecasts
+from hourahead.plans.prepare import LabelledHours
 from hourahead.settings import QUICK
 from hourahead.sources.tables import RawTables
 from tests.support.compare import assert_same_rows
 from tests.support.seasonal import FIRST_HOUR, HOURS, LEVELS
-from tests.support.tables import tuples_of, values_of
+from tests.support.tables import data_files, tuples_of, values_of
 
 
 @pytest.fixture
@@ -90,6 +95,43 @@ def test_stages_from_other_inputs_or_settings_are_never_reused(raw, run, run_out
         run_forecast(fewer_rows, str(run_output), QUICK)
 
 
+def test_a_file_changed_in_place_is_other_input(spark, seasonal_tables, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    def start():
+        run_forecast(RawTables.read(spark, f"{tmp_path}/in"), f"{tmp_path}/out", QUICK)
+
+    monkeypatch.setattr(forecast, "write_labelled_hours", stop)
+    (file,) = data_files(shutil.copytree(seasonal_tables, tmp_path / "in") / "grid_readings.parquet")
+    with pytest.raises(InterruptedError):
+        start()
+    rows = pq.read_table(file)
+    doubled = pc.multiply(rows["demand_mw"], 2)
+    pq.write_table(rows.drop_columns("demand_mw").append_column("demand_mw", doubled), file)
+    with pytest.raises(StaleOutputError):
+        start()
+
+
+def test_a_run_reports_its_cleaning_filling_and_boosting(spark, run, run_output):
+    def report(name, *columns):
+        return tuples_of(spark.read.parquet(f"{run_output}/{name}"), *columns)
+
+    # Each grid has three spikes and a gap of six hours, and one has no weather and no indicators.
+    assert report("cleaning_report", "n_outliers", "nulls_before", "nulls_after") == [(3, 3, 0)] * 3
+    unfilled = dict(report("fill_report", "column_name", "nulls_after"))
+    assert unfilled["temperature_2m"] == unfilled["econ_0"] == HOURS - 6
+    final = dict(report("model_leaderboard", "model", "rmse"))["deep"]
+    curve = report("boosting_curve", "model", "round_no", "test_rmse")
+    assert curve[-1] == ("deep", 10, pytest.approx(final))
+
+
+def test_the_newest_hours_alone_get_the_features_that_they_have_among_all(spark, awkward_tables):
+    raw = RawTables.read(spark, awkward_tables)
+    among_all = LabelledHours.build(raw).rows.where("target_ts is null")
+    assert_same_rows(LabelledHours.build(raw, only_newest=True).rows, among_all)
+
+
 def test_a_run_fails_without_a_test_period(raw, tmp_path):
     settings = replace(QUICK, test_start=datetime(2030, 1, 1))
     with pytest.raises(SplitError):

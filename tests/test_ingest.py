@@ -1,12 +1,17 @@
 """Loading files once, quarantining bad ones, and auditing them. The files are made up."""
 
+import os
+from datetime import UTC, datetime
+
 import pytest
 
+from hourahead.operators.joins import latest_observations
 from hourahead.plans import ingest as loading
+from hourahead.plans.forecast import observations
 from hourahead.queries import ingest as queries
-from hourahead.sources.deliveries import INDICATORS, READINGS
+from hourahead.sources.deliveries import FOLDER_ORDER, INDICATORS, READINGS, WEATHER
 from tests.support.tables import at, frame, tuples_of
-from tests.support.workbooks import deliveries, workbook
+from tests.support.workbooks import damaged_workbooks, deliveries, workbook
 
 
 def one_reading(demand):
@@ -25,6 +30,15 @@ def test_rejected_files_are_quarantined_whole_and_the_rest_are_loaded(spark, tmp
     assert rejected.payload == b"not a workbook" and "zip" in rejected.reason
 
 
+def test_no_damage_to_an_archive_ends_the_load(spark, tmp_path):
+    payloads = damaged_workbooks([["datetime", "demand_mw"], [at(0), 1]])
+    loaded = load(spark, payloads, tmp_path)
+    statuses = dict(tuples_of(loaded.ledger().groupBy("status").count()))
+    assert statuses["accepted"] + statuses["unreadable"] == len(payloads)
+    assert tuples_of(loaded.rows(), "ts", "demand_mw") == [(at(0), 1)] * statuses["accepted"]
+    assert any("LZMAError" in reason for (reason,) in tuples_of(loaded.quarantine(), "reason"))
+
+
 def test_a_rerun_loads_only_new_files(spark, tmp_path):
     payloads = [one_reading(1), b""]
     load(spark, payloads, tmp_path)
@@ -56,7 +70,7 @@ def test_a_folder_gives_owners_from_paths_and_rejects_empty_files(spark, tmp_pat
     (inbox / "grid_17").mkdir(parents=True)
     (inbox / "grid_17" / "día 1.xlsx").write_bytes(one_reading(1))
     (inbox / "grid_17" / "empty.xlsx").write_bytes(b"")
-    (inbox / "single.xlsx").write_bytes(one_reading(2))
+    (inbox / "Grid-77.XLSX").write_bytes(one_reading(2))
     (inbox / "notes.txt").write_text("ignored")
 
     def load_folder():
@@ -64,17 +78,52 @@ def test_a_folder_gives_owners_from_paths_and_rejects_empty_files(spark, tmp_pat
         return loading.ingest(files, READINGS, str(tmp_path / "out"))
 
     loaded = load_folder()
-    assert tuples_of(loaded.rows(), "grid_id", "demand_mw") == [(0, 2.0), (17, 1.0)]
-    assert tuples_of(loaded.quarantine(), "grid_id", "status") == [(17, "unreadable")]
+    assert tuples_of(loaded.rows(), "grid_id", "demand_mw") == [(17, 1.0)]
+    rejected = tuples_of(loaded.quarantine(), "grid_id", "status")
+    assert rejected == [(None, "no_owner"), (17, "unreadable")]
+    single = READINGS.read_folder(spark, str(inbox), single_series=True)
+    assert tuples_of(single, "grid_id") == [(0,), (17,), (17,)]
 
     (inbox / "grid_17" / "empty.xlsx").write_bytes(one_reading(3))
-    assert tuples_of(load_folder().rows(), "demand_mw") == [(1.0,), (2.0,), (3.0,)]
+    assert tuples_of(load_folder().rows(), "demand_mw") == [(1.0,), (3.0,)]
+
+
+def deliver(path, payload, day):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(payload)
+    os.utime(path, (datetime(2024, 3, day, 2, 30, tzinfo=UTC).timestamp(),) * 2)
+
+
+def test_a_corrected_weather_file_wins_in_every_grid(spark, tmp_path):
+    for day, value in ((9, 1), (10, 2)):
+        for grid in range(20):
+            sheet = [["made-up site"], [], [], ["time", "temperature_2m"], [at(0), value]]
+            deliver(tmp_path / "in" / f"grid_{grid}.xlsx", workbook(sheet), day)
+        files = WEATHER.read_folder(spark, f"{tmp_path}/in")
+        loaded = loading.ingest(files, WEATHER, f"{tmp_path}/out")
+    latest = latest_observations(observations(loaded, FOLDER_ORDER))
+    assert tuples_of(latest, "temperature_2m") == [(2,)] * 20
+    # The session's zone has no such time, as its clocks went forward that night.
+    assert loaded.ledger(1).first().received_at == datetime(2024, 3, 10, 2, 30)
+
+
+def test_a_rerun_does_not_open_the_files_it_has_loaded(spark, tmp_path):
+    for day in (1, 2):
+        deliver(tmp_path / "in" / f"grid_{day}.xlsx", one_reading(day), day)
+        files = READINGS.read_folder(spark, f"{tmp_path}/in")
+        loaded = loading.ingest(files, READINGS, f"{tmp_path}/out")
+        # A made-up checksum, with which the file system refuses to read the file from now on.
+        (tmp_path / "in" / f".grid_{day}.xlsx.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(99))
+    assert tuples_of(loaded.rows(), "demand_mw") == [(1,), (2,)]
+    with pytest.raises(Exception, match="Checksum"):
+        files.collect()
 
 
 def test_a_single_csv_file_is_read_by_its_path(spark, tmp_path):
     release = tmp_path / "area_4.csv"
     release.write_text("Indicator Name,Indicator Code,2020\nÉnergie,E,5\n", encoding="utf-8-sig")
-    rows = INDICATORS.read_rows(spark, str(release))
+    files = INDICATORS.read_folder(spark, str(release))
+    rows = loading.ingest(files, INDICATORS, f"{tmp_path}/out").rows()
     assert tuples_of(rows, "area_id", "indicator_name", "value") == [(4, "Énergie", 5)]
 
 

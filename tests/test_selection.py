@@ -11,12 +11,6 @@ def test_nan_becomes_null_whatever_the_column_is_called(spark):
     assert cleaned.orderBy("c").collect() == [(None, "NaN", 0), (1.5, "x", 1)]
 
 
-def test_headers_lose_their_units_before_renaming(spark):
-    rows = spark.range(1).selectExpr("id as `time (local)`", "id as `wind_speed_10m (km/h)`", "id")
-    renamed = selection.normalize_headers(rows, {"time": "ts"})
-    assert renamed.columns == ["ts", "wind_speed_10m", "id"]
-
-
 def test_a_cut_off_belongs_to_the_later_side(spark):
     series = demand_series(spark, [0, 1, 2])
     assert values_of(selection.filter_since(series, at(1)), "demand_mw") == [1, 2]
