@@ -5,6 +5,7 @@ that they do. A lexicon always fits the texts that it came from too well, so the
 features for which each text's own fold was left out of it. Scoring shuffles nothing.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.llm.documents import apply_kernel, unwrap, valid_text, wrap
@@ -31,7 +32,8 @@ LIKELY_EVIDENCE, SURE_EVIDENCE = 6.0, 12.0
 class ToxicityTraining:
     """At most `max_docs` labelled documents are used, and at most `max_terms` terms are learned.
 
-    One in `calibrate_every` of the documents is kept from the trees, to calibrate them on.
+    One in `calibrate_every` of the documents is kept from the trees, to calibrate them on. If one
+    kind is scarce, leaves may be as small as a fifth of it.
     """
 
     max_docs: int = 12_000
@@ -40,6 +42,7 @@ class ToxicityTraining:
     calibrate_every: int = 4
     trees: int = 12
     depth: int = 3
+    min_leaf_docs: int = 10
     learning_rate: float = 0.3
     seed: int = 0
 
@@ -140,7 +143,9 @@ def _evidence(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Colum
     return F.when(is_telling, surprise(toxic, n_toxic) + surprise(clean, n_clean)).otherwise(0.0)
 
 
-def _fit(spark, examples: list, training: ToxicityTraining) -> tuple:
+def _fit(
+    spark: SparkSession, examples: list[Row], training: ToxicityTraining
+) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
     """The trees and their calibration. The examples are sorted by label, so both see both kinds."""
     rows = [
         (float(label), features, turn % training.calibrate_every == 0)
@@ -149,10 +154,12 @@ def _fit(spark, examples: list, training: ToxicityTraining) -> tuple:
     ]
     table = small_table(spark, rows, "label double, features array<double>, calibrates boolean")
     table = table.withColumn("features", array_to_vector("features"))
+    n_scarce = min(Counter(row.label for row in examples).values())
     enable_checkpoints(spark)
     trees = GBTClassifier(
         maxIter=training.trees,
         maxDepth=training.depth,
+        minInstancesPerNode=max(1, min(training.min_leaf_docs, n_scarce // 5)),
         stepSize=training.learning_rate,
         maxBins=128,
         seed=training.seed,
