@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from hourahead.llm.documents import apply_kernel, valid_text
 from hourahead.llm.kernels.chunks import TextEncoder
+from hourahead.llm.kernels.digests import ROUND_TRIP, round_trip
 from hourahead.llm.kernels.vocabulary import Decoder, LibraryModel, SpeculativeModel
 from hourahead.llm.kernels.words import WordSplitter
 from hourahead.storage import files
@@ -49,6 +50,20 @@ def decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("decoded", text)
 
 
+def decode_to_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Like `decode`, but add only `n_tokens`, `ids_sha256` and `decoded_sha256`.
+
+    That is enough to compare two runs, or two tokenizers, and spares moving a second corpus out of
+    the Python workers. The ids are hashed as little-endian 32-bit numbers, and the text as UTF-8.
+    """
+    decoder = Decoder(_read_spec(docs.sparkSession, tokenizer_path))
+    kernel = partial(round_trip, decoder.decode)
+    found = apply_kernel(lambda: kernel, F.col("token_ids"), ROUND_TRIP)
+    # The struct borrows the name of one of its fields, so that it cannot clash with another column.
+    fields = {name: F.col("n_tokens")[name] for name in ("n_tokens", "ids_sha256", "decoded_sha256")}
+    return docs.withColumn("n_tokens", found).withColumns(fields)
+
+
 def _encode(docs: DataFrame, tokenizer_path: str, model_class: type) -> DataFrame:
     spec = _read_spec(docs.sparkSession, tokenizer_path)
     start = partial(TextEncoder, WordSplitter(spec), model_class(spec).encode)

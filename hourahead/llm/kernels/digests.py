@@ -2,16 +2,21 @@
 
 import hashlib
 import zlib
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
-from hourahead.llm.kernels.arrays import flat_items
+from hourahead.llm.kernels.arrays import flat_items, sizes_of
 
+ROUND_TRIP = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-def sha256_of_ids(id_lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list, in lower-case hex."""
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _each(id_lists)], pa.string())
+
+def round_trip(decode: Callable[[pa.Array], pa.Array], id_lists: pa.Array) -> pa.StructArray:
+    """Each list's length and SHA-256, and the SHA-256 of its text, in the form `ROUND_TRIP`."""
+    texts = decode(id_lists).cast(pa.binary()).to_pylist()
+    fields = [sizes_of(id_lists).astype(np.int64), _sha256(_each(id_lists)), _sha256(texts)]
+    return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def crc32_of_ids(id_lists: pa.Array) -> pa.Array:
@@ -19,6 +24,10 @@ def crc32_of_ids(id_lists: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids) for ids in _each(id_lists)], pa.int64())
 
 
+def _sha256(contents: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+
 def _each(id_lists: pa.Array) -> list[np.ndarray]:
     ids, offsets = flat_items(id_lists)
     return np.split(ids.astype("<u4"), offsets[1:-1])

@@ -60,8 +60,8 @@ class Merges:
         failed[words[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]]] = True
 
         redone = np.flatnonzero(failed)
-        spelled, spans = symbols.tolist(), zip(offsets[redone].tolist(), offsets[redone + 1].tolist())
-        merged = [self.merge(spelled[start:end]) for start, end in spans]
+        spans = zip(offsets[redone].tolist(), offsets[redone + 1].tolist())
+        merged = [self.merge(symbols[start:end].tolist()) for start, end in spans]
         exact_tokens = np.array([token for word in merged for token in word], np.int32)
         exact_words = np.repeat(redone, np.array([len(word) for word in merged], np.intp))
 

@@ -14,7 +14,7 @@ from hourahead.llm.decontamination import flag_contaminated
 from hourahead.llm.documents import apply_kernel, whole_text
 from hourahead.llm.exact_dedup import mark_copies
 from hourahead.llm.html_text import extract_main_text
-from hourahead.llm.kernels.digests import crc32_of_ids, sha256_of_ids
+from hourahead.llm.kernels.digests import crc32_of_ids
 from hourahead.llm.language import identify_language, train_language_model
 from hourahead.llm.quality import score_quality, train_quality_model
 from hourahead.llm.sharding import assign_shards
@@ -89,13 +89,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     tokenizer = tokenizer_path()
-    decoded = bpe.decode(bpe.encode(_documents(spark, sf_dir), tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        apply_kernel(lambda: sha256_of_ids, F.col("token_ids"), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    decoded = bpe.decode_to_digests(bpe.encode(_documents(spark, sf_dir), tokenizer), tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
