@@ -8,7 +8,6 @@ of null, empty and repeated rows; an empty table passes through every stage.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourahead.llm import bpe
 from hourahead.llm.decontamination import drop_contaminated
@@ -41,11 +40,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by `token_ids`, `n_tokens` and the digest of what the ids decode to."""
+    """Replace each text by `token_ids`, with their number, their digest and that of their text."""
     tokenizer = tokenizer_path()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return decoded.withColumns(summary).drop("text", "decoded")
+    return bpe.decode_to_digests(bpe.encode(docs, tokenizer).drop("text"), tokenizer)
 
 
 STAGES = [
