@@ -193,6 +193,9 @@ QUICK = Settings(
 # The same for training and serving live forecasts, which impute from the hours within a week.
 LIVE = replace(QUICK, cleaning=Cleaning(donor_radius_hours=168))
 
+# The same for early stopping: all rounds are allowed, at a rate that soon leaves nothing to learn.
+EARLY_STOP = replace(QUICK, deep=replace(QUICK.deep, trees=FULL.deep.trees, learning_rate=1.0))
+
 PRESETS = {"full": FULL, "quick": QUICK, "live": LIVE}
 
 
