@@ -33,8 +33,8 @@ def clean_readings(
 
     `is_outlier` marks the hours whose demand was blanked out, and `filled` names each hour's
     measures that were null before imputing. All measures serve to find similar hours, but only
-    those `wanted` (by default all) are imputed and returned; with `newest`, they are imputed only in
-    that many of each series' latest hours.
+    those `wanted` (by default all) are imputed and returned; with `newest`, they are imputed only
+    in that many of each series' latest hours.
     """
     wanted = measures if wanted is None else wanted
     before = cleaning.learn_before

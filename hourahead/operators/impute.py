@@ -184,11 +184,10 @@ class KnnImputer:
         in_order = series.orderBy(F.col(self.lead).asc_nulls_last(), "ts")
         has_lead, size = F.col(self.lead).isNotNull(), self.tile_receivers
         own, last = F.col("_range"), F.col("_last_range")
-        ranged = prepared.withColumn(
-            "_last_range", F.floor(F.greatest(F.count_if(has_lead).over(series) - 1, F.lit(0)) / size)
-        ).withColumn(
-            "_range",
-            F.when(last == 0, 0).when(has_lead, F.floor((F.row_number().over(in_order) - 1) / size)),
+        last_place = F.greatest(F.count_if(has_lead).over(series) - 1, F.lit(0))
+        place = F.row_number().over(in_order) - 1
+        ranged = prepared.withColumn("_last_range", F.floor(last_place / size)).withColumn(
+            "_range", F.when(last == 0, 0).when(has_lead, F.floor(place / size))
         )
 
         def reach(direction: str, name: str, otherwise: Column) -> Column:

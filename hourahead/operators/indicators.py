@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.operators.fill import fill_array_gaps
+from hourahead.operators.ordering import with_rank
 from hourahead.operators.skew import Lookup
 from hourahead.settings import Indicators
 
@@ -102,7 +103,7 @@ def pivot_indicators(values: DataFrame) -> AnnualDimension:
     in_order = Window.partitionBy("area_id", "year").orderBy("position")
     gap = F.lead("position", 1, legend.n_rows).over(in_order) - F.col("position") - 1
     runs = "sort_array(collect_list(struct(position, mean, gap)))"
-    padded = f"transform({runs}, run -> array_prepend(array_repeat(double(null), run.gap), run.mean))"
+    padded = f"transform({runs}, run -> array(run.mean) || array_repeat(double(null), run.gap))"
     econ = F.expr(f"array_repeat(double(null), min(position)) || flatten({padded}) as econ")
     years = means.repartition("area_id").withColumn("gap", gap).groupBy("area_id", "year")
     return AnnualDimension(years.agg(econ), legend.rows, legend.n_rows)
@@ -142,7 +143,5 @@ def pack_indicators(df: DataFrame, after: str) -> DataFrame:
 
 
 def _with_aliases(names: DataFrame) -> DataFrame:
-    """One task numbers the distinct names: they are as many as the entries of a single `econ`."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("indicator_name")) - 1
-    numbered = names.withColumn("position", position)
-    return numbered.withColumn("alias", F.format_string("econ_%d", "position"))
+    numbers = {"position": F.col("rank").cast("int"), "alias": F.format_string("econ_%d", "rank")}
+    return with_rank(names, "indicator_name").withColumns(numbers).drop("rank")

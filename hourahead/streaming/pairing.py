@@ -48,7 +48,8 @@ def start_weather_pairs(
 
     def pairs(batch: DataFrame, number: int) -> DataFrame:
         with cached(batch):
-            demand, observed = concurrently(spark, (partial(store, f, batch, number) for f in feeds))
+            stores = (partial(store, feed, batch, number) for feed in feeds)
+            demand, observed = concurrently(spark, stores)
         is_new = F.col("batch") == number
         by_readings = _pair(demand.where(is_new), observed)
         return by_readings.union(_pair(demand.where(~is_new), observed.where(is_new)))

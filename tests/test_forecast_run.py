@@ -103,7 +103,8 @@ def test_a_file_changed_in_place_is_other_input(spark, seasonal_tables, tmp_path
         run_forecast(RawTables.read(spark, f"{tmp_path}/in"), f"{tmp_path}/out", QUICK)
 
     monkeypatch.setattr(forecast, "write_labelled_hours", stop)
-    (file,) = data_files(shutil.copytree(seasonal_tables, tmp_path / "in") / "grid_readings.parquet")
+    shutil.copytree(seasonal_tables, tmp_path / "in")
+    (file,) = data_files(tmp_path / "in" / "grid_readings.parquet")
     with pytest.raises(InterruptedError):
         start()
     rows = pq.read_table(file)

@@ -129,7 +129,7 @@ def test_ranges_of_a_leading_measure_find_nearly_the_nearest_donors(spark):
 
     exact = farthest(KnnImputer(5, MEASURES))
     found = farthest(KnnImputer(5, MEASURES, slack=1.5, lead="a", tile_receivers=256))
-    assert {cell: n for cell, (n, _) in found.items()} == {cell: n for cell, (n, _) in exact.items()}
+    assert len(found) == len(exact) and all(found[cell][0] == exact[cell][0] for cell in exact)
     assert fmean(found[cell][1] <= 1.5 * apart for cell, (_, apart) in exact.items()) > 0.99
 
 
