@@ -40,6 +40,7 @@ _COMMENTS_HEADING = re.compile(
     r"|leave a (comment|reply)",
     re.IGNORECASE,
 )
+_SMALL_PRINT = re.compile(r"©|copyright\b|all rights reserved", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = ",،、，"
@@ -49,7 +50,9 @@ _TEXT_PARTS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre
 # The shares of a paragraph's points that reach its container, that one's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_DECLARED_BONUS = 1.5
+_PROSE_CHARS = 100
+# What a container's points are multiplied by if it is an article, or if a name hints at that.
+_DECLARED_BONUS, _HINTED_BONUS = 3, 1.5
 _SIBLING_SHARE = 0.2
 _MENU_LINK_DENSITY = 0.6
 
@@ -82,6 +85,8 @@ class _ScoredTree:
         self.chars = _totals(page, ((p.element, len(p.text)) for p in paragraphs))
         self.link_chars = _totals(page, ((p.element, p.link_chars) for p in paragraphs))
         self.n_paragraphs = _totals(page, ((p.element, 1) for p in paragraphs))
+        self.small_print = {p.element for p in paragraphs if _SMALL_PRINT.match(p.text)}
+
         # An element that holds nothing but one other is the same container as that one.
         outermost, self.innermost, bonuses = {}, {}, Counter()
         for element in filter(self.chars.get, page.elements):
@@ -107,8 +112,10 @@ class _ScoredTree:
         if best is None or self.scores[best] <= 0:
             return []
         bar = _SIBLING_SHARE * self.scores[best]
-        declared = next(filter(_is_declared, _lineage(self.innermost[best])), None)
-        best = declared or self._widen(best)
+        around, best = list(_lineage(self.innermost[best])), self._widen(best)
+        bounds = (e for e in around if _is_main(e) and self.chars[e] <= self.chars[best])
+        declared = next(filter(_is_declared, around), None) or next(bounds, None)
+        best = declared or best
         siblings = [e for e in self.page.elements if e.parent is best.parent and self.chars[e]]
         if declared:
             titles = [e for e in siblings[: siblings.index(best)] if e.name == "h1"]
@@ -119,7 +126,7 @@ class _ScoredTree:
     def menus(self) -> list[Element]:
         """The blocks that hold little but links, and no prose."""
         n_links = _totals(self.page, ((e, 1) for e in self.page.elements if e.name == "a"))
-        prose = (p for p in self.paragraphs if len(p.text) - p.link_chars > 4 * _FULL_PARAGRAPH_CHARS)
+        prose = (p for p in self.paragraphs if len(p.text) - p.link_chars > _PROSE_CHARS)
         has_prose = _totals(self.page, ((p.element, 1) for p in prose))
         return [
             element
@@ -146,6 +153,8 @@ class _ScoredTree:
         return best
 
     def _belongs(self, sibling: Element, best: Element, bar: float) -> bool:
+        if sibling in self.small_print:
+            return False
         if sibling.name in _TEXT_PARTS or sibling.name in ("header", "hgroup"):
             return self._link_density(sibling) < _MENU_LINK_DENSITY
         if self._link_density(sibling) > _MENU_LINK_DENSITY / 2:
@@ -162,8 +171,13 @@ def _points(text: str) -> float:
 
 
 def _bonus(element: Element) -> float:
-    says_so = element.name == "main" or _is_declared(element) or _words(element) & _ARTICLE_WORDS
-    return _DECLARED_BONUS if says_so else 1
+    if _is_declared(element) or _is_main(element):
+        return _DECLARED_BONUS
+    return _HINTED_BONUS if _words(element) & _ARTICLE_WORDS else 1
+
+
+def _is_main(element: Element) -> bool:
+    return element.name == "main" or element.attributes.get("role") == "main"
 
 
 def _is_declared(element: Element) -> bool:
