@@ -60,8 +60,9 @@ def decode_to_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     kernel = partial(round_trip, decoder.decode)
     found = apply_kernel(lambda: kernel, F.col("token_ids"), ROUND_TRIP)
     # The struct borrows the name of one of its fields, so that it cannot clash with another column.
-    fields = {name: F.col("n_tokens")[name] for name in ("n_tokens", "ids_sha256", "decoded_sha256")}
-    return docs.withColumn("n_tokens", found).withColumns(fields)
+    packed = docs.withColumn("n_tokens", found)
+    names = packed.schema["n_tokens"].dataType.names
+    return packed.withColumns({name: F.col("n_tokens")[name] for name in names})
 
 
 def _encode(docs: DataFrame, tokenizer_path: str, model_class: type) -> DataFrame:

@@ -20,7 +20,7 @@ from hourahead.llm.documents import document_key, unwrap, whole_text, with_decis
 from hourahead.operators.skew import Lookup
 
 # Kana and Han characters, which are written without spaces.
-_UNSPACED = r"ぁ-ヿ㐀-鿿"
+_UNSPACED = r"\x{3041}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 

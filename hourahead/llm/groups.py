@@ -1,16 +1,10 @@
-"""Grouping and ranking narrow rows when one group may hold most of them."""
-
-from itertools import accumulate
+"""Grouping narrow rows when one group may hold most of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.storage.output import small_table
 from hourahead.storage.scratch import checkpoint
 
-# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 class SaltedGroups:
     """Does the work of a window over `key` without ever bringing a group into one task.
@@ -37,19 +31,3 @@ class SaltedGroups:
         repeated = summaries.withColumn("salt", F.explode("salts")).drop("salts")
         joined = self._members.join(repeated, [self.key, "salt"], "left").drop("salt")
         return joined.unionByName(self.rows.where(F.isnull(self.key)), allowMissingColumns=True)
-
-
-def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add each row's `rank` in the given order, without gaps from 0.
-
-    The rows are sorted in parallel and stored, so that a retried task cannot rank them otherwise.
-    Only one count per partition is collected and broadcast.
-    """
-    placed = checkpoint(rows.sort(*order).withColumn("rank", F.monotonically_increasing_id()))
-    placed = placed.withColumn("partition", F.shiftright("rank", _ROW_BITS))
-    counts = dict(sorted(placed.groupBy("partition").count().collect()))
-    firsts = accumulate(counts.values(), initial=0)
-    gaps = [(number, (number << _ROW_BITS) - first) for number, first in zip(counts, firsts)]
-    gap_table = small_table(rows.sparkSession, gaps, "partition long, gap long")
-    ranked = placed.join(F.broadcast(gap_table), "partition")
-    return ranked.withColumn("rank", F.col("rank") - F.col("gap")).drop("partition", "gap")

@@ -23,8 +23,8 @@ SECOND_PERSON = """
     tu toi ton vous votre
     tú usted ustedes vosotros eres
 """.split()
-# Characters that are written in place of the letters that they resemble.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+# Characters that are written in place of letters, and the letters that they resemble.
+LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
 
 # A term is a word, or the start of a word followed by this mark.
 STEM_MARK = "-"

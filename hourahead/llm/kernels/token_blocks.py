@@ -101,8 +101,9 @@ def decode_records(id_of_rank: np.ndarray, records: pa.Array) -> pa.ListArray:
     content, offsets = flat_bytes(records)
     lengths = content[offsets[:-1, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
     padding = -lengths % GROUP
-    cuts = np.stack([offsets[:-1] + 4, offsets[:-1] + 4 + (lengths + padding) // GROUP, offsets[1:]])
-    pieces = np.split(content, cuts.T.ravel())
+    control_starts = offsets[:-1] + 4
+    data_starts = control_starts + (lengths + padding) // GROUP
+    pieces = np.split(content, np.column_stack([control_starts, data_starts, offsets[1:]]).ravel())
     ranks = decode(np.concatenate(pieces[1::3]), np.concatenate(pieces[2::3]))
     pads = np.repeat(np.cumsum(lengths + padding), padding) - 1 - positions_within(padding)
     return as_lists(id_of_rank.take(np.delete(ranks, pads)), offsets_of(lengths))

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.llm.documents import unwrap, whole_text, wrap
-from hourahead.llm.groups import SaltedGroups, with_rank
+from hourahead.llm.groups import SaltedGroups
+from hourahead.operators.ordering import with_rank
+from hourahead.operators.skew import Lookup
 from hourahead.storage.output import small_table
 
 # The schedule is handed out in runs of at most this many groups, so that tasks can share it.
@@ -30,17 +32,10 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
     lowest shard, and shards stay empty if there are too few groups. Slots count the rows of a shard
     from 0, in an order that is shuffled but the same in every run. No text is shuffled or stored.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
-    name = whole_text() if group is None else F.to_json(F.array(group))
-    rows = wrap(docs, group=F.unhex(F.md5(name)), size=F.octet_length(whole_text()).cast("long") + 1)
+    rows = _sized(docs, group)
     groups = SaltedGroups(rows.withColumn("row", F.col("row").dropFields("text")), "group")
-
-    ranked = with_rank(groups.summarise(F.sum("size").alias("load")), F.desc("load"), "group")
-    scheduled = ranked.join(_shard_of_each_rank(ranked, n_shards), "rank")
-    placed = groups.attach(scheduled.select("group", "salts", "shard"))
-
-    lined_up = with_rank(placed, "shard", F.xxhash64("row.doc_id", "group"), "place")
+    placed = groups.attach(_with_shards(groups.summarise(F.sum("size").alias("load")), n_shards))
+    lined_up = with_rank(placed, *_slot_order(), "place")
     firsts = lined_up.groupBy("shard").agg(F.min("rank").alias("first"))
     return unwrap(
         lined_up.join(F.broadcast(firsts), "shard"),
@@ -50,6 +45,18 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | None = None) -
     )
 
 
+def write_shards(docs: DataFrame, path: str, n_shards: int, group: Column | None = None) -> None:
+    """Write the whole rows to the new folder `path`, as `assign_shards` places them.
+
+    Each shard is a subfolder whose files, in the order of their names, hold its rows by slot. Many
+    tasks write one shard, so it may be of any size.
+    """
+    rows = _sized(docs, group)
+    shards = _with_shards(rows.groupBy("group").agg(F.sum("size").alias("load")), n_shards)
+    lined_up = Lookup(shards, ["group"], width=4).join(rows).sort(*_slot_order())
+    unwrap(lined_up, shard=F.col("shard")).write.partitionBy("shard").parquet(path)
+
+
 def schedule(counts: Iterable[tuple[int, int]], n_shards: int) -> Iterator[tuple[int, int]]:
     """For the (size, number of groups) in falling order of size, the (shard, number) they go to."""
     heap = [(0, shard) for shard in range(n_shards)]
@@ -57,7 +64,7 @@ def schedule(counts: Iterable[tuple[int, int]], n_shards: int) -> Iterator[tuple
         if n_groups > n_shards:
             shares = _fill_evenly([load for load, _ in heap], size, n_groups)
             yield from ((shard, share) for (_, shard), share in zip(heap, shares) if share)
-            heap = sorted((load + share * size, shard) for (load, shard), share in zip(heap, shares))
+            heap = sorted((load + n * size, shard) for (load, shard), n in zip(heap, shares))
             n_groups -= sum(shares)
         for _ in range(n_groups):
             load, shard = heap[0]
@@ -78,6 +85,25 @@ def _fill_evenly(loads: list[int], size: int, n_groups: int) -> list[int]:
     return shares(levels[bisect_right(levels, n_groups, key=lambda level: sum(shares(level))) - 1])
 
 
+def _sized(docs: DataFrame, group: Column | None) -> DataFrame:
+    """Groups go by a digest. If two ever had the same, they would merely share a shard."""
+    name = whole_text() if group is None else F.to_json(F.array(group))
+    size = F.octet_length(whole_text()).cast("long") + 1
+    return wrap(docs, group=F.unhex(F.md5(name)), size=size)
+
+
+def _slot_order() -> list[Column]:
+    return [F.col("shard"), F.xxhash64("row.doc_id", "group")]
+
+
+def _with_shards(groups: DataFrame, n_shards: int) -> DataFrame:
+    """Replace each group's `load` by its `shard`."""
+    if n_shards < 1:
+        raise ValueError("there must be at least one shard")
+    ranked = with_rank(groups, F.desc("load"), "group")
+    return ranked.join(_shard_of_each_rank(ranked, n_shards), "rank").drop("rank", "load")
+
+
 def _shard_of_each_rank(ranked: DataFrame, n_shards: int) -> DataFrame:
     counts = ranked.groupBy("load").count().toArrow().sort_by([("load", "descending")])
     runs, rank = [], 0

@@ -133,7 +133,7 @@ def _learn_lexicons(sample: DataFrame, totals: np.ndarray, max_terms: int) -> li
 
 
 def _evidence(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Column:
-    """How much better a term's own share of toxic texts explains its counts than the overall one."""
+    """How much better a term's own share of toxic texts explains its counts than the sample's."""
 
     def surprise(count: Column, total: int) -> Column:
         expected = (clean + toxic) * (total / (n_clean + n_toxic))

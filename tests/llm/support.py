@@ -62,7 +62,7 @@ def assert_clashes_survive(rows) -> None:
     assert rows and all(row[name] == name for row in rows for name in CLASHING)
 
 
-def random_words(rng: random.Random, count: int, letters: str = string.ascii_lowercase) -> list[str]:
+def random_words(rng: random.Random, count: int, letters=string.ascii_lowercase) -> list[str]:
     return ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(count)]
 
 

@@ -28,7 +28,11 @@ from tests.support.tables import frame
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 # Pieces of text that meet at every kind of boundary that tokenizers care about.
-PIECES = [*" \n\t\r.,!'\x1c\x85\xa0 　́aZ7Σİßé中🙂", "'s", "'ll", "<|endoftext|>", "the", "aaa"]
+PIECES = [
+    *" \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}",
+    *".,!#'aZ7Σİßé中🙂",
+    *("'s", "'ll", "<|endoftext|>", "the", "aaa"),
+]
 
 
 @cache
@@ -76,13 +80,15 @@ def test_random_vocabularies_of_three_symbols(seed):
     words = [rng.choices(range(3), [6, 3, 1], k=rng.choice([1, 2, 5, 9, 150])) for _ in range(200)]
     symbols, offsets = np.concatenate(words).astype(np.int32), offsets_of(list(map(len, words)))
     tokens, cuts = Merges(rules, 28).encode(symbols, offsets)
-    assert [tokens[a:b].tolist() for a, b in pairwise(cuts)] == [plain_merge(rules, w) for w in words]
+    found = [tokens[start:end].tolist() for start, end in pairwise(cuts)]
+    assert found == [plain_merge(rules, word) for word in words]
 
 
 def test_only_words_whose_guess_fails_are_merged(monkeypatch):
     a, b, c, bc, ab = range(5)
     merges, merged = Merges([(b, c, bc), (a, b, ab)], 5), []
-    monkeypatch.setattr(merges, "merge", lambda word: merged.append(word) or Merges.merge(merges, word))
+    merge = merges.merge
+    monkeypatch.setattr(merges, "merge", lambda word: merged.append(word) or merge(word))
     tokens, _ = merges.encode(np.array([a, b, a, a, b, c], np.int32), np.array([0, 3, 6]))
     assert tokens.tolist() == [ab, a, a, bc] and merged == [[a, b, c]]
 
@@ -110,7 +116,9 @@ def test_a_full_memo_is_forgotten_without_harm(monkeypatch):
         assert encode(pa.array([text])).to_pylist() == [round_trip(FILES[0], text)[0]]
 
 
-@pytest.mark.parametrize(("name", "encode"), list(zip(FILES, [bpe.encode, bpe.encode_with_library])))
+@pytest.mark.parametrize(
+    ("name", "encode"), [(FILES[0], bpe.encode), (FILES[1], bpe.encode_with_library)]
+)
 def test_odd_rows_and_an_endless_word(spark, monkeypatch, name, encode):
     monkeypatch.setattr(shared, "KERNEL_INPUT_SIZE", 16)
     endless = "".join(random.Random(1).choices("etaoin", k=100_000))
@@ -131,7 +139,10 @@ def test_ids_that_mean_nothing_are_skipped(spark):
 
 @pytest.mark.parametrize(
     ("step", "change", "complaint"),
-    [("model", {"dropout": 0.1}, "dropout"), ("pre_tokenizer", {"add_prefix_space": True}, "split")],
+    [
+        ("model", {"dropout": 0.1}, "dropout"),
+        ("pre_tokenizer", {"add_prefix_space": True}, "split"),
+    ],
 )
 def test_tokenizers_that_would_give_other_ids_are_refused(spark, tmp_path, step, change, complaint):
     spec = json.loads(definition_of(FILES[1]))

@@ -75,7 +75,8 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_cells):
     items = [rng.choices(vocabulary, k=n) for n in (3, 7, 8, 9, 10, 12, 13, 14, 30, 30)]
     texts = []
     for _ in range(60):
-        leak = [w if rng.random() < 0.88 else "other" for w in rng.choice(items)[rng.randrange(2) :]]
+        quoted = rng.choice(items)[rng.randrange(2) :]
+        leak = [word if rng.random() < 0.88 else "other" for word in quoted]
         around = [rng.choices(vocabulary, k=rng.randrange(12)) for _ in range(2)]
         texts.append(rng.choice([" ", ", ", "\n"]).join(around[0] + leak + around[1]).title())
     items = [" ".join(words) for words in [*items, items[-1]]]

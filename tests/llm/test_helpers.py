@@ -1,4 +1,4 @@
-"""Salted groups, ranks, the Bloom filter, components and samples."""
+"""Salted groups, the Bloom filter, components and samples."""
 
 import random
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourahead.llm import bloom
 from hourahead.llm.components import connected_components
-from hourahead.llm.groups import SaltedGroups, with_rank
+from hourahead.llm.groups import SaltedGroups
 from hourahead.llm.sampling import balanced_excerpts, labelled_sample
 from hourahead.operators import skew
 from tests.llm.support import documents, in_any_order
@@ -15,7 +15,7 @@ from tests.support.tables import frame
 
 
 def test_a_hot_group_is_dealt_over_all_salts_and_every_row_gets_its_summary(spark):
-    rows = spark.range(1_000).selectExpr("id", "case when id < 900 then 0 when id < 990 then id end key")
+    rows = spark.range(1_000).selectExpr("case when id < 900 then 0 when id < 990 then id end key")
     groups = SaltedGroups(rows, "key")
     summaries = groups.summarise(F.count("*").alias("n"))
     assert {row.n: len(row.salts) for row in summaries.collect()} == {900: 8, 1: 1}
@@ -23,15 +23,8 @@ def test_a_hot_group_is_dealt_over_all_salts_and_every_row_gets_its_summary(spar
     assert dict(attached.collect()) == {900: 900, 1: 90, None: 10}
 
 
-def test_ranks_have_no_gaps_across_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    ranked = with_rank(session.range(1_000), F.desc("id"))
-    assert sorted(ranked.select("rank", "id").collect()) == [(i, 999 - i) for i in range(1_000)]
-
-
 @pytest.mark.parametrize(("max_words", "most_false"), [(bloom.MAX_WORDS, 100), (16, 99_000)])
-def test_a_bloom_filter_misses_no_key_even_when_it_is_full(spark, monkeypatch, max_words, most_false):
+def test_even_a_full_bloom_filter_misses_no_key(spark, monkeypatch, max_words, most_false):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
     passed = bloom.BloomFilter(spark.range(1_000), "id", 1_000).filter(spark.range(100_000))
     found = passed.agg(F.count_if(F.col("id") < 1_000), F.count_if(F.col("id") >= 1_000)).first()
@@ -59,7 +52,8 @@ def test_a_labelled_sample_ignores_unusable_labels_and_copies(spark):
 
 def test_samples_are_bounded_and_do_not_depend_on_partitioning(spark):
     def samples(n_parts):
-        docs = spark.range(0, 2_000, 1, n_parts).selectExpr("id doc_id", "repeat(id || ' ', 50) text")
+        ids = spark.range(0, 2_000, 1, n_parts)
+        docs = ids.selectExpr("id doc_id", "repeat(id || ' ', 50) text")
         labelled = labelled_sample(docs, docs.selectExpr("doc_id", "doc_id % 2 label"), 50)
         examples = docs.selectExpr("text", "if(doc_id < 5, 'rare', 'common') label")
         return sorted(labelled.collect()), sorted(balanced_excerpts(examples, 40, 30).collect())

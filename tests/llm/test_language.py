@@ -37,7 +37,7 @@ def prose(language, n_words, seed=0):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(language, 60, seed), language) for language in ALPHABETS for seed in range(1, 30)]
+    rows = [(prose(name, 60, seed), name) for name in ALPHABETS for seed in range(1, 30)]
     unusable = [(None, "soft"), ("123", "digits"), ("no language", None)]
     return train_language_model(frame(spark, LABELLED, rows + unusable), LanguageTraining(steps=40))
 
@@ -87,7 +87,7 @@ def test_unwanted_and_unsure_texts_are_rejected(spark, model):
 
 def test_without_examples_nothing_is_identified_and_only_letterless_texts_go(spark, model):
     blank, docs = train_language_model(frame(spark, LABELLED, [])), numbered(spark, ["a", "1"])
-    assert {(r.lang_pred, r.score) for r in identify_language(docs, blank).collect()} == {("und", 0)}
+    assert {row[2:] for row in identify_language(docs, blank).collect()} == {("und", 0)}
     assert keep_identified(docs, blank).collect() == [(0, "a")]
     assert identify_language(documents(spark, []), model).collect() == []
 

@@ -5,15 +5,22 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourahead.llm import queries, sharding
-from hourahead.llm.sharding import assign_shards, schedule
+from hourahead.llm.sharding import assign_shards, schedule, write_shards
 from hourahead.llm.tables import read_table
-from tests.llm.support import ODD_ROWS, assert_clashes_survive, documents, in_any_order, with_clashes
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_clashes_survive,
+    documents,
+    in_any_order,
+    with_clashes,
+)
 
 
 def plain_loads(group_sizes, n_shards):
@@ -52,7 +59,7 @@ def test_a_billion_equal_groups_take_few_steps():
 def test_odd_rows_and_a_hot_text_land_alike_in_any_layout(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_RUN", 7)
     rng = random.Random(2)
-    rows = ODD_ROWS + [(i, "hot" if i % 3 == 0 else str(rng.randrange(900))) for i in range(10, 900)]
+    rows = ODD_ROWS + [(i, str(rng.randrange(900)) if i % 3 else "hot") for i in range(10, 900)]
     docs = with_clashes(documents(spark, rows), "shard").selectExpr("*", "nvl(text, '') as copy")
     placed = assign_shards(docs, 5).collect()
     assert_scheduled(placed, lambda row: row.copy, 5)
@@ -67,6 +74,18 @@ def test_any_column_can_be_the_group_and_null_is_one_too(spark):
     assert_scheduled(placed, lambda row: row.doc_id, 20)
 
 
+def test_written_shards_hold_the_whole_rows_by_slot(spark, tmp_path):
+    rows = ODD_ROWS + [(i, str(i // 2)) for i in range(10, 90)]
+    docs = documents(spark, rows)
+    write_shards(docs, str(tmp_path / "out"), 3)
+    files = sorted(tmp_path.glob("out/shard=*/part-*"))
+    written = [(file.parent.name, row) for file in files for row in pq.read_table(file).to_pylist()]
+    placed = assign_shards(docs, 3).orderBy("shard", "slot").collect()
+    expected = [(f"shard={row.shard}", row.doc_id) for row in placed]
+    assert [(folder, row["doc_id"]) for folder, row in written] == expected
+    assert in_any_order((row["doc_id"], row["text"]) for _, row in written) == in_any_order(rows)
+
+
 def test_an_empty_table_and_no_shards(spark):
     assert assign_shards(documents(spark, []), 8).collect() == []
     with pytest.raises(ValueError, match="at least one"):
