@@ -5,6 +5,7 @@ All but the last return some of those rows unchanged. The package `hourahead.llm
 of null, empty and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder to write each stage into")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    tokenized = run(builder.getOrCreate(), args.tables, args.output)
+    tokenized.selectExpr("count(*) as documents", "sum(n_tokens) as tokens").show()
+
+
+if __name__ == "__main__":
+    main()
