@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hourahead.llm.bloom import BloomFilter
 from hourahead.llm.documents import document_key, unwrap, whole_text, with_decisions
 from hourahead.operators.skew import Lookup
+from hourahead.storage.scratch import checkpoint
 
 # Kana and Han characters, which are written without spaces.
 _UNSPACED = r"\x{3041}-\x{30FF}\x{3400}-\x{9FFF}"
@@ -112,6 +113,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     seeds = _seeds(docs, document_key().alias("document"), rule)
     likely = BloomFilter(item_seeds.rows, "seed", item_seeds.n_rows).filter(seeds)
     hits = likely.select("document", "position", "seed", _context(rule).alias("context"))
+    if not item_seeds.is_small:
+        # A salted join reads the hits twice, which must not mean reading the corpus twice.
+        hits = checkpoint(hits)
     closest = F.min(F.struct("substitutions", "item_id")).alias("closest")
     verified = _verify(item_seeds.join(hits), rule)
     return verified.groupBy("document", "first_word", "n_words").agg(closest)
