@@ -45,12 +45,20 @@ def fill_gaps(
 
 def fill_array_gaps(rows: DataFrame, column: str, keys: Sequence[str], order: str) -> DataFrame:
     """`fill_gaps` for each entry of an array column, in series as short as one row per year."""
-    in_order, arrays = Window.partitionBy(*keys).orderBy(order), F.collect_list(column)
-    # The sources of a value, best first: this row, the earlier ones backwards, then all forwards.
-    sources = F.concat(F.reverse(arrays.over(_so_far(in_order))), arrays.over(_whole(in_order)))
-    first_present = "(found, source) -> zip_with(found, source, (a, b) -> coalesce(a, b))"
-    filled = F.expr(f"aggregate(_sources, get(_sources, 0), {first_present})")
-    return rows.withColumn("_sources", sources).withColumn(column, filled).drop("_sources")
+    others = [name for name in rows.columns if name not in (*keys, order)]
+    series = F.sort_array(F.collect_list(F.struct(order, *others))).alias("_rows")
+    arrays = F.col("_rows")[column]
+
+    def patch(values: Column, fallback: Column) -> Column:
+        return F.zip_with(values, fallback, lambda value, other: F.coalesce(value, other))
+
+    def carry_on(done: Column, values: Column) -> Column:
+        return F.concat(done, F.array(patch(values, F.element_at(done, -1))))
+
+    first_values = F.aggregate(arrays, F.get(arrays, 0), patch)
+    filled = F.slice(F.aggregate(arrays, F.array(first_values), carry_on), 2, F.size(arrays))
+    each_row = F.inline(F.zip_with("_rows", filled, lambda row, new: row.withField(column, new)))
+    return rows.groupBy(*keys).agg(series).select(*keys, each_row).select(rows.columns)
 
 
 def fill_raw_gaps(
