@@ -54,6 +54,9 @@ _PROSE_CHARS = 100
 # What a container's points are multiplied by if it is an article, or if a name hints at that.
 _DECLARED_BONUS, _HINTED_BONUS = 3, 1.5
 _SIBLING_SHARE = 0.2
+# Comments and teasers keep this share of their points: they win only if the page has nothing else.
+_ENTRY_SHARE = 0.02
+_MAX_BYLINES = 3
 _MENU_LINK_DENSITY = 0.6
 
 
@@ -94,9 +97,10 @@ class _ScoredTree:
             outer = outermost[element] = outermost[element.parent] if is_all else element
             self.innermost[outer], bonuses[outer] = element, max(bonuses[outer], _bonus(element))
 
-        points = Counter()
+        points, listed = Counter(), _with_descendants(page, self._entries())
         for paragraph in paragraphs:
             earned = _points(paragraph.text) * (1 - paragraph.link_chars / len(paragraph.text))
+            earned *= _ENTRY_SHARE if paragraph.element in listed else 1
             container = self._container_of(paragraph)
             for share in _SHARES:
                 points[outermost[container]] += share * earned
@@ -138,6 +142,20 @@ class _ScoredTree:
             and not _is_declared(element)
         ]
 
+    def _entries(self) -> list[Element]:
+        """Like siblings that each have a byline or a linked title, as comments and teasers do."""
+        bylines = _totals(self.page, ((p.element, 1) for p in self.paragraphs if _is_byline(p)))
+        alike = defaultdict(list)
+        for element, n_paragraphs in self.n_paragraphs.items():
+            if n_paragraphs > 1 and ("class" in element.attributes or element.name == "li"):
+                alike[element.parent, element.name, element.attributes.get("class")].append(element)
+        return [
+            element
+            for group in alike.values()
+            if len(group) > 1 and all(0 < bylines[each] <= _MAX_BYLINES for each in group)
+            for element in group
+        ]
+
     def _container_of(self, paragraph: _Paragraph) -> Element:
         element = paragraph.element
         holds_more = self.n_paragraphs[element] > 1 or _bonus(element) > 1 and element.name != "p"
@@ -170,6 +188,11 @@ def _points(text: str) -> float:
     return points * min(1, len(text) / _FULL_PARAGRAPH_CHARS)
 
 
+def _is_byline(paragraph: _Paragraph) -> bool:
+    is_label = paragraph.element.name not in _TEXT_PARTS and 2 * len(paragraph.text) < _PROSE_CHARS
+    return is_label or 2 * paragraph.link_chars > len(paragraph.text)
+
+
 def _bonus(element: Element) -> float:
     if _is_declared(element) or _is_main(element):
         return _DECLARED_BONUS

@@ -20,6 +20,7 @@ A, B, C, D = (
 )
 MENU = "".join(f'<li><a href="/{n}">Section number {n}, with a long name</a>' for n in range(9))
 CHATTER = "<p>Well, yes, no, maybe, I think, really, that this is, in a way, a remark.</p>" * 9
+SIGNED = f'<div class="x7"><b>Someone</b> wrote:{CHATTER}</div>'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{MENU}</ul></nav>
@@ -47,6 +48,7 @@ LAYOUTS = {
     "links inside": f"<article><p>{A}<p>{B}<ul>{MENU}</ul><p>{C}<p>{D}</article>",
     "comments by heading": f"""<div><p>{A}<p>{B}<p>{C}<p>{D}</div>
         <div><h3>9 Comments</h3>{CHATTER}</div>""",
+    "comments by their form": f"<div><p>{A}<p>{B}<p>{C}<p>{D}</div><div>{SIGNED * 3}</div>",
     "hidden": f"""<p>{A}<p hidden>Unseen<p>{B}<span style="display: none">Unseen</span>
         <script>if (a < b) write("</p><p>Unseen")</script><!-- <p>Unseen --><p>{C}<p>{D}<a hre""",
 }
@@ -58,6 +60,10 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page).split("\n\n") == [A, B, C, D]
 
 
+def test_a_page_of_nothing_but_comments_keeps_them():
+    assert main_text(f"<ul>{MENU}</ul><div>{SIGNED * 3}</div>").count("a remark") == 27
+
+
 def test_every_kind_of_block_is_kept_in_order_however_short():
     page = f"""<ARTICLE><header><h1>Title</h1></header><p title="a > b">{A}</p><h2>Hm</h2>
         <ul><li>one<li>t<b>w</b>o<ul><li>three</ul></ul><blockquote>Said so.</blockquote>
