@@ -145,6 +145,7 @@ class _ScoredTree:
     def _entries(self) -> list[Element]:
         """Like siblings that each have a byline or a linked title, as comments and teasers do."""
         bylines = _totals(self.page, ((p.element, 1) for p in self.paragraphs if _is_byline(p)))
+        titles = _totals(self.page, ((e, 1) for e in self.chars if e.name == "h1"))
         alike = defaultdict(list)
         for element, n_paragraphs in self.n_paragraphs.items():
             if n_paragraphs > 1 and ("class" in element.attributes or element.name == "li"):
@@ -154,6 +155,7 @@ class _ScoredTree:
             for group in alike.values()
             if len(group) > 1 and all(0 < bylines[each] <= _MAX_BYLINES for each in group)
             for element in group
+            if not titles[element]
         ]
 
     def _container_of(self, paragraph: _Paragraph) -> Element:
