@@ -22,6 +22,7 @@ CHARACTER_OF_BYTE = sorted(_BYTE_OF_CHARACTER, key=_BYTE_OF_CHARACTER.get)
 _ADDED_MARK = b"\xff"
 _SEPARATOR = "\0"
 _CHUNKS_AT_ONCE = 200
+_END_OF_LATIN = 0x250
 
 
 def bytes_of(spelling: str) -> bytes:
@@ -45,14 +46,20 @@ class WordSplitter:
         no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._definition = json.dumps(spec | no_model)
 
+        # Latin letters never combine, so a run of those that the normaliser spares is spared too.
+        normalise, _ = self._steps
+        spared = (c for c in map(chr, range(_END_OF_LATIN)) if c.isalpha() and normalise(c) == c)
+        self._always_normal = f"^ ?[{''.join(spared)}]+$"
+
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_steps"}
 
     def split(self, chunks: pa.Array) -> pa.ListArray:
         """The words of each chunk, as bytes."""
         chunks = chunks.cast(pa.string())
-        is_special = np.any([pc.match_substring(chunks, text) for text in self._reserved], axis=0)
-        normal = self._normalise_all(pc.if_else(is_special, "", chunks))
+        is_unusual = pc.invert(pc.match_substring_regex(chunks, self._always_normal))
+        normalised = self._normalise(chunks.filter(is_unusual))
+        normal = pc.replace_with_mask(chunks, is_unusual, normalised)
         is_plain = np.array(pc.match_substring_regex(normal, r"^ ?\pL+$"))
 
         plain = normal.filter(is_plain)
@@ -63,10 +70,12 @@ class WordSplitter:
         origins = np.concatenate([np.flatnonzero(is_plain), np.flatnonzero(~is_plain)])
         return pa.concat_arrays([simple, others]).take(np.argsort(origins))
 
-    def _normalise_all(self, chunks: pa.Array) -> pa.Array:
-        """Many chunks go in one call, as a call costs far more than a chunk."""
+    def _normalise(self, chunks: pa.Array) -> pa.Array:
+        """Many chunks go in one call. Those that hold an added token come back empty."""
         normalise, _ = self._steps
-        groups = batched(chunks.to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
+        is_special = np.any([pc.match_substring(chunks, text) for text in self._reserved], axis=0)
+        ordinary = pc.if_else(is_special, "", chunks)
+        groups = batched(ordinary.to_numpy(zero_copy_only=False), _CHUNKS_AT_ONCE)
         joined = pa.array([normalise(_SEPARATOR.join(group)) for group in groups], pa.string())
         return pc.split_pattern(joined, _SEPARATOR).flatten()
 
