@@ -50,17 +50,19 @@ def decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("decoded", text)
 
 
-def decode_to_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def decode_to_digests(docs: DataFrame, tokenizer_path: str, *, keep_ids: bool = True) -> DataFrame:
     """Like `decode`, but add only `n_tokens`, `ids_sha256` and `decoded_sha256`.
 
-    That is enough to compare two runs, or two tokenizers, and spares moving a second corpus out of
-    the Python workers. The ids are hashed as little-endian 32-bit numbers, and the text as UTF-8.
+    That is enough to compare two runs, or two tokenizers. Straight after `encode`, it needs no
+    second Python worker and moves no second corpus out of the first. The ids are hashed as
+    little-endian 32-bit numbers, and the text as UTF-8. Without `keep_ids`, `token_ids` is dropped.
     """
     decoder = Decoder(_read_spec(docs.sparkSession, tokenizer_path))
-    kernel = partial(round_trip, decoder.decode)
-    found = apply_kernel(lambda: kernel, F.col("token_ids"), ROUND_TRIP)
+    kernel = partial(round_trip, decoder.decode, keep_ids)
+    fields = f"token_ids array<int>, {ROUND_TRIP}" if keep_ids else ROUND_TRIP
+    found = apply_kernel(lambda: kernel, F.col("token_ids").cast("array<int>"), fields)
     # The struct borrows the name of one of its fields, so that it cannot clash with another column.
-    packed = docs.withColumn("n_tokens", found)
+    packed = docs.withColumn("n_tokens", found).drop("token_ids")
     names = packed.schema["n_tokens"].dataType.names
     return packed.withColumns({name: F.col("n_tokens")[name] for name in names})
 

@@ -12,11 +12,15 @@ from hourahead.llm.kernels.arrays import flat_items, sizes_of
 ROUND_TRIP = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-def round_trip(decode: Callable[[pa.Array], pa.Array], id_lists: pa.Array) -> pa.StructArray:
-    """Each list's length and SHA-256, and the SHA-256 of its text, in the form `ROUND_TRIP`."""
-    texts = decode(id_lists).cast(pa.binary()).to_pylist()
-    fields = [sizes_of(id_lists).astype(np.int64), _sha256(_each(id_lists)), _sha256(texts)]
-    return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
+def round_trip(
+    decode: Callable[[pa.Array], pa.Array], keep_ids: bool, id_lists: pa.Array
+) -> pa.StructArray:
+    """Each list's `ROUND_TRIP` figures, after its `token_ids` if those are to be kept."""
+    fields = {"token_ids": id_lists} if keep_ids else {}
+    fields["n_tokens"] = sizes_of(id_lists).astype(np.int64)
+    fields["ids_sha256"] = _sha256(_each(id_lists))
+    fields["decoded_sha256"] = _sha256(decode(id_lists).cast(pa.binary()).to_pylist())
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def crc32_of_ids(id_lists: pa.Array) -> pa.Array:

@@ -89,7 +89,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     tokenizer = tokenizer_path()
-    decoded = bpe.decode_to_digests(bpe.encode(_documents(spark, sf_dir), tokenizer), tokenizer)
+    encoded = bpe.encode(_documents(spark, sf_dir), tokenizer)
+    decoded = bpe.decode_to_digests(encoded, tokenizer, keep_ids=False)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 

@@ -24,6 +24,7 @@ from hourahead.llm.kernels.vocabulary import Decoder, LibraryModel, SpeculativeM
 from hourahead.llm.kernels.words import WordSplitter
 from hourahead.llm.tables import read_table, tokenizer_path
 from tests.llm.support import ODD_ROWS, assert_clashes_survive, documents, with_clashes
+from tests.support.plans import physical_plan
 from tests.support.tables import frame
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -158,3 +159,11 @@ def test_the_query_equals_the_library_on_the_samples(spark, sample_tables):
         digests = (hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4"), decoded.encode()))
         expected.append((doc.doc_id, len(ids), *digests))
     assert sorted(queries.token_round_trip(spark, sample_tables).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("keep_ids", [True, False])
+def test_a_round_trip_to_digests_takes_one_python_worker(spark, sample_tables, keep_ids):
+    encoded = bpe.encode(read_table(spark, sample_tables, "documents"), tokenizer_path())
+    digested = bpe.decode_to_digests(encoded, tokenizer_path(), keep_ids=keep_ids)
+    assert physical_plan(digested).count(") ArrowEvalPython") == 1
+    assert ("token_ids" in digested.columns) == keep_ids
