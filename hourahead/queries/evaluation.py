@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourahead.columns import BLEND, FORECASTS, SERIES
-from hourahead.operators import blending, evaluation
+from hourahead.operators import blending, evaluation, intervals
 from hourahead.operators.cleaning import clean_demand
 from hourahead.operators.evaluation import ACTUAL
 from hourahead.plans.evaluate import write_evaluation
@@ -56,6 +56,13 @@ def residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.residuals(_scores(spark, sf_dir).select(*_ACTUAL_AND_BLEND), _BLEND_MW)
 
 
+def forecast_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A 90% band around each blended forecast, from the past week's errors as known by then."""
+    blended = blending.blend_predictions(inputs.forecast_log(spark, sf_dir))
+    log = blended.select(*_ACTUAL_AND_BLEND, "logged_at")
+    return intervals.forecast_intervals(log, _BLEND_MW).drop("logged_at")
+
+
 def error_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The blend's residuals and percentage errors over all grids, in 80 bins each."""
     return evaluation.error_histograms(_scores(spark, sf_dir), _BLEND_MW)

@@ -124,3 +124,21 @@ FROM (
 )
 GROUP BY ALL
 """
+
+FORECAST_INTERVALS_SQL = f"""
+WITH log AS (
+    SELECT *, actual_mw - blend_mw AS residual FROM ({_BLENDED}) WHERE blend_mw IS NOT NULL
+),
+bands AS (
+    SELECT t.grid_id, t.ts, count(*) AS n,
+           if(n >= 24, quantile_cont(h.residual, 0.05), NULL) AS low,
+           if(n >= 24, quantile_cont(h.residual, 0.95), NULL) AS high
+    FROM (SELECT DISTINCT grid_id, ts FROM log) t
+    JOIN log h ON h.grid_id = t.grid_id AND h.residual IS NOT NULL AND h.logged_at <= t.ts
+              AND h.ts < t.ts AND h.ts >= t.ts - INTERVAL 168 HOUR
+    GROUP BY t.grid_id, t.ts
+)
+SELECT grid_id, ts, actual_mw, blend_mw, coalesce(n, 0) AS n_history, blend_mw + low AS lower_mw,
+       blend_mw + high AS upper_mw, residual BETWEEN low AND high AS covered
+FROM log LEFT JOIN bands USING (grid_id, ts)
+"""

@@ -17,7 +17,8 @@ READINGS_SQL = f"SELECT * REPLACE ({each(_NAN_AS_NULL, READING_MEASURES)}) FROM
 WEATHER_SQL = f"SELECT * REPLACE ({each(_NAN_AS_NULL, WEATHER_MEASURES)}) FROM weather_obs"
 
 FORECAST_LOG_SQL = f"""
-SELECT grid_id, ts, {each(_NAN_AS_NULL, ["actual_mw", "forest_mw", "deep_mw", "compact_mw"])}
+SELECT grid_id, ts, {each(_NAN_AS_NULL, ["actual_mw", "forest_mw", "deep_mw", "compact_mw"])},
+       logged_at
 FROM forecast_log
 """
 
