@@ -51,6 +51,11 @@ def forecast_column(model: str) -> str:
     return f"{model}_mw"
 
 
+def current_column(measure: str) -> str:
+    """The feature that holds a reading of the hour in which the forecast is made."""
+    return f"{measure}_now"
+
+
 def lag_column(rows: int) -> str:
     """The feature that holds the demand of `rows` steps earlier."""
     return f"demand_lag_{rows}h"

@@ -60,7 +60,8 @@ def latest_observations(weather: DataFrame, keys: Sequence[str] = SERIES) -> Dat
     """One row per series and time: the one with the highest `obs_id`, even if it holds nulls."""
     measures = [name for name in weather.columns if name not in (*keys, "ts", "obs_id")]
     latest = (F.expr(f"max_by(`{name}`, obs_id) as `{name}`") for name in measures)
-    return weather.groupBy(*keys, "ts").agg(*latest)
+    times = weather.groupBy(*keys, "ts")
+    return times.agg(*latest) if measures else weather.select(*keys, "ts").distinct()
 
 
 def join_annual(

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.functions.clock import wall_clock
 from hourahead.operators.skew import allow_skew_split
+from hourahead.session import concurrently
 from hourahead.sources.deliveries import DeliveryKind
 from hourahead.storage import files
 from hourahead.storage.output import is_finished, write_table
@@ -95,6 +96,16 @@ def ingest(deliveries: DataFrame, kind: DeliveryKind, output: str) -> LoadedFile
     return loaded
 
 
+def ingest_each(deliveries: Mapping[DeliveryKind, DataFrame], output: str) -> list[LoadedFiles]:
+    """`ingest` several kinds of file side by side, each into the subfolder named for its table."""
+    spark = next(iter(deliveries.values())).sparkSession
+    loads = (
+        partial(ingest, delivered, kind, f"{output}/{kind.table}")
+        for kind, delivered in deliveries.items()
+    )
+    return concurrently(spark, loads)
+
+
 def audit_deliveries(deliveries: Mapping[DeliveryKind, DataFrame]) -> DataFrame:
     """Each file's status and row count without loading it, and the earliest file it repeats.
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hourahead.columns import DEMAND, SERIES
+from hourahead.columns import DEMAND, SERIES, current_column
 from hourahead.operators import cleaning, splits
 from hourahead.operators.features import feature_frame, newest_rows
 from hourahead.operators.fill import fill_report
@@ -95,7 +95,7 @@ def model_inputs(
     newest: int | None = None,
 ) -> DataFrame:
     """Give cleaned hours, or each grid's `newest` ones, a column for every feature."""
-    current = {name: f"{name}_now" for name in settings.measures.modelled if name != DEMAND}
+    current = {name: current_column(name) for name in settings.measures.modelled if name != DEMAND}
     merged = _merge(cleaned.withColumnsRenamed(current), raw, annual, settings)
     hours = merged if newest is None else newest_rows(merged, newest)
     return spread_indicators(feature_frame(hours, settings.features), annual.names)

@@ -26,6 +26,12 @@ def forecast_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_log")
 
 
+def deliveries(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The delivered meter workbooks, weather workbooks and indicator files, and the grids."""
+    names = ("reading_workbooks", "weather_workbooks", "indicator_files", "grids")
+    return [read_table(spark, folder, name) for name in names]
+
+
 def hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each grid's mean demand per hour, outliers included."""
     return resample.hourly_demand(readings(spark, folder))

@@ -8,6 +8,7 @@ from typing import Any
 
 from hourahead.columns import (
     DEMAND,
+    KEPT_MEASURES,
     READING_MEASURES,
     REDUNDANT_WEATHER,
     SPARSE_MEASURES,
@@ -59,6 +60,20 @@ class Measures:
         return tuple(name for name in self.weather if name not in self.redundant)
 
 
+@dataclass(frozen=True)
+class OpenSchema:
+    """The exceptions where measures are discovered in workbooks. Any other becomes a feature.
+
+    Attributes:
+        dropped_readings, dropped_weather: Headers that are ignored.
+        leaky: Readings that serve to find similar hours, but give away the demand of their own.
+    """
+
+    dropped_readings: tuple[str, ...] = ("remarks", *SPARSE_MEASURES)
+    dropped_weather: tuple[str, ...] = REDUNDANT_WEATHER
+    leaky: tuple[str, ...] = tuple(name for name in KEPT_MEASURES if name != DEMAND)
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """How readings and weather are cleaned.
@@ -150,6 +165,19 @@ class Boosting:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """The depths and rates to try for the deep model, and how many last train days judge them."""
+
+    depths: tuple[int, ...] = (4, 6, 8)
+    learning_rates: tuple[float, ...] = (0.03, 0.3)
+    validation_days: int = 1
+
+    def __post_init__(self):
+        if not (self.depths and self.learning_rates):
+            raise SettingsError("tuning needs at least one depth and one learning rate")
+
+
 @dataclass(frozen=True)
 class Settings:
     """The settings of a whole forecast.
@@ -164,6 +192,7 @@ class Settings:
     """
 
     measures: Measures = Measures()
+    open_schema: OpenSchema = OpenSchema()
     cleaning: Cleaning = Cleaning()
     indicators: Indicators = Indicators()
     features: Features = Features()
@@ -173,6 +202,7 @@ class Settings:
     compact: Boosting = Boosting(max_depth=10, max_leaves=32, row_fraction=1.0, min_leaf_rows=20)
     blend_weights: tuple[float, float, float] = (0.2, 0.4, 0.4)
     anchor: str | None = None
+    tuning: Tuning = Tuning()
 
     @property
     def models(self) -> dict[str, Forest | Boosting]:

@@ -1,7 +1,7 @@
 """The three kinds of delivered file, taken from a table of payloads or from a folder."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,8 @@ TABLE_ORDER = ("file_id",)
 FOLDER_ORDER = ("received_at", "file_path")
 
 _MAX_FILES_PER_TASK = 5_000
+_READING_SHEET = SheetLayout(1, "datetime", measures=())
+_WEATHER_SHEET = SheetLayout(4, "time", measures=(), units_in_headers=True)
 
 
 @dataclass(frozen=True)
@@ -111,8 +113,18 @@ class DeliveryKind:
 
 def delivery_kinds(measures: Measures = Measures()) -> dict[str, DeliveryKind]:
     """The kinds of file by name, for workbooks that hold the given measures."""
-    reading_sheet = SheetLayout(1, "datetime", measures.readings, texts=("remarks",))
-    weather_sheet = SheetLayout(4, "time", measures.weather, units_in_headers=True)
+    return _kinds(
+        replace(_READING_SHEET, measures=measures.readings, texts=("remarks",)),
+        replace(_WEATHER_SHEET, measures=measures.weather),
+    )
+
+
+def open_delivery_kinds() -> dict[str, DeliveryKind]:
+    """The same for workbooks with any columns, whose rows hold all their `numbers` by header."""
+    return _kinds(*(replace(sheet, all_numbers=True) for sheet in (_READING_SHEET, _WEATHER_SHEET)))
+
+
+def _kinds(reading_sheet: SheetLayout, weather_sheet: SheetLayout) -> dict[str, DeliveryKind]:
     return {
         "readings": _workbooks("reading_workbooks", reading_sheet),
         "weather": _workbooks("weather_workbooks", weather_sheet),

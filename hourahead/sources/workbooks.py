@@ -12,12 +12,16 @@ from hourahead.kernels.xlsx import SHEET, SheetReader
 from hourahead.operators.selection import with_column_once
 from hourahead.sources import verdicts
 
+# The column that maps each header to the row's number under it, if it has one.
+NUMBERS = "numbers"
+
 
 @dataclass(frozen=True)
 class SheetLayout:
     """Where a kind of workbook keeps its data. Columns may come in any order, or be absent.
 
-    With `units_in_headers`, a header counts only up to its first space.
+    With `units_in_headers`, a header counts only up to its first space. With `all_numbers`, rows
+    also get the map `numbers`, for every header but the time's.
     """
 
     header_row: int
@@ -25,11 +29,12 @@ class SheetLayout:
     measures: tuple[str, ...]
     texts: tuple[str, ...] = ()
     units_in_headers: bool = False
+    all_numbers: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns of the decoded rows."""
-        return ("ts", *self.measures, *self.texts)
+        return ("ts", *self.measures, *self.texts, *([NUMBERS] if self.all_numbers else []))
 
 
 def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
@@ -47,6 +52,8 @@ def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
     wanted = (layout.time_header, *layout.measures, *layout.texts)
     places = F.transform(F.lit(list(wanted)), lambda name: F.array_position(headers, name) - 1)
     located = with_column_once(sheets, "_places", places.cast("array<int>"))
+    if layout.all_numbers:
+        located = with_column_once(located, "_all_places", _places_by_header(headers, layout))
 
     def cell(cells: Column, header: str) -> Column:
         return F.get(cells, F.expr(f"_places[{wanted.index(header)}]"))
@@ -65,14 +72,28 @@ def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
     )
     rows = judged.select("*", F.inline_outer(verdicts.if_accepted(F.col("sheet.rows"))))
     cells, measure_places = F.col("cells"), F.slice("_places", 2, len(layout.measures))
-    numbers = F.transform(measure_places, lambda place: parse_number(F.get(cells, place).text))
+    numbers = F.transform(measure_places, lambda place: _number(cells, place))
     typed = {
         "ts": _time(cell(cells, layout.time_header)),
         **{name: F.expr(f"_numbers[{i}]") for i, name in enumerate(layout.measures)},
         **{name: cell(cells, name).text for name in layout.texts},
     }
+    if layout.all_numbers:
+        parsed = F.transform_values("_all_places", lambda _, place: _number(cells, place))
+        typed[NUMBERS] = F.map_filter(parsed, lambda _, number: number.isNotNull())
     decoded = rows.withColumn("_numbers", numbers).withColumns(typed)
-    return decoded.drop("sheet", "_places", "cells", "_numbers")
+    return decoded.drop("sheet", "_places", "_all_places", "cells", "_numbers")
+
+
+def _places_by_header(headers: Column, layout: SheetLayout) -> Column:
+    """A map from each header that is neither empty nor the time's to its leftmost column."""
+    names = F.array_except(F.array_compact(headers), F.lit(["", layout.time_header]))
+    places = F.transform(names, lambda name: (F.array_position(headers, name) - 1).cast("int"))
+    return F.map_from_arrays(names, places)
+
+
+def _number(cells: Column, place: Column) -> Column:
+    return parse_number(F.get(cells, place).text)
 
 
 def _time(cell: Column) -> Column:
