@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourahead.columns import DEMAND, KEPT_WEATHER, SERIES
-from hourahead.operators import features, scaling, splits
+from hourahead.operators import drift, features, scaling, splits
 from hourahead.operators.indicators import pack_indicators
+from hourahead.plans import open_schema
 from hourahead.plans.prepare import LabelledHours, write_features, write_training_sets
 from hourahead.queries import inputs
+from hourahead.settings import Settings
 from hourahead.sources.tables import RawTables
 from hourahead.storage.scratch import run_folder
 
@@ -69,5 +71,22 @@ def training_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_indicators(stored, after=KEPT_WEATHER[-1])
 
 
+def open_schema_features(
+    spark: SparkSession, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Store training sets from workbooks with any columns, and return the features discovered."""
+    output = run_folder(spark, "open_schema")
+    found = open_schema.discover_measures(*inputs.deliveries(spark, sf_dir), output, settings)
+    sets = open_schema.write_open_training_sets(found, output)
+    return open_schema.discovered_values(sets, found.measures)
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each scaled feature has moved since training, to tell when to retrain."""
+    hours = LabelledHours.build(RawTables.read(spark, sf_dir)).checkpoint()
+    scaler = scaling.Scaler.from_table(scaling.fit_scaler(hours.train, hours.features))
+    return drift.feature_drift(scaling.apply_scaler(hours.usable, scaler), hours.features)
+
+
 def _labelled_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     return splits.label_hours(lag_features(spark, sf_dir))

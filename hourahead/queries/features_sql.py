@@ -134,3 +134,26 @@ SELECT grid_id, ts, split, target, {each(_SCALED, KEPT_WEATHER)},
 FROM cells JOIN scaler USING (feature, feature_no)
 GROUP BY ALL
 """
+
+FEATURE_DRIFT_SQL = f"""
+{_FEATURE_CELLS},
+scaled AS (
+    SELECT feature, (x - mean_value) / scale AS z,
+           if(split = 'train', z, NULL) AS train, if(split = 'test', z, NULL) AS test
+    FROM cells JOIN scaler USING (feature, feature_no)
+),
+steps AS (
+    SELECT feature, train, test,
+           abs(count(train) OVER rising / nullif(count(train) OVER whole, 0)
+               - count(test) OVER rising / nullif(count(test) OVER whole, 0))
+               * coalesce(lead(z) OVER rising - z, 0) AS area,
+           test < min(train) OVER whole - 1e-6 OR test > max(train) OVER whole + 1e-6 AS is_outside
+    FROM scaled
+    WINDOW whole AS (PARTITION BY feature), rising AS (PARTITION BY feature ORDER BY z)
+)
+SELECT feature, count(train) AS n_train, count(test) AS n_test,
+       favg(test) - favg(train) AS mean_shift, fsum(area) AS distance,
+       if(n_train > 0 AND n_test > 0, count(*) FILTER (is_outside), NULL) AS n_outside
+FROM steps
+GROUP BY feature
+"""
