@@ -1,5 +1,8 @@
 """Markers and other small files, through the cluster's Hadoop file systems."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +38,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location))
 
 
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the few files that match a pattern with wildcards."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().getName() for status in system.globStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is none."""
     system, location = _locate(spark, path)
@@ -57,6 +66,17 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file appear whole or not at all. One that exists stays as it is."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        return
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
 class OwnedFolder:
     """A folder that this run has created, and that it may therefore remove again."""
 
