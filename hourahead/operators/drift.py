@@ -49,7 +49,8 @@ def feature_drift(labelled: DataFrame, features: Sequence[str], margin: float =
         F.when(F.count("area") > 0, n_outside).alias("n_outside"),
     )
     listed = small_table(labelled.sparkSession, enumerate(features), "position int, feature string")
-    return listed.join(figures, "position", "left").fillna(0, ["n_train", "n_test"]).drop("position")
+    named = listed.join(figures, "position", "left").drop("position")
+    return named.fillna(0, ["n_train", "n_test"])
 
 
 def _distinct_values(labelled: DataFrame, features: Sequence[str]) -> DataFrame:

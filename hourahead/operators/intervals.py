@@ -69,7 +69,7 @@ def forecast_intervals(
 def _known_residuals(
     rows: DataFrame, residual: Column, lookback: timedelta, keys: Sequence[str]
 ) -> DataFrame:
-    """Per block, the sorted `_pool` of residuals that count at some time in it, and when they do."""
+    """Per block, the sorted `_pool` of residuals that count at some time in it, and when."""
     spans = rows.select(
         *keys,
         residual.alias("residual"),

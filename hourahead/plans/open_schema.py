@@ -8,7 +8,6 @@ only in case, which Spark's column names cannot. Measures therefore go by aliase
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from hourahead.settings import Measures, Settings
 from hourahead.sources.deliveries import TABLE_ORDER, open_delivery_kinds
 from hourahead.sources.tables import RawTables
 from hourahead.sources.workbooks import NUMBERS
-from hourahead.storage.output import OutputFolder, small_table
+from hourahead.storage.output import small_table, write_table
 
 _MEASURE_SCHEMA = "source_name string, header string, alias string, feature string"
 
@@ -60,8 +59,9 @@ def discover_measures(
     does not drop it. It is null in the files that lack it. Of a repeated header, the leftmost
     counts. The result can be given to any job that takes raw tables and settings.
     """
-    deliveries = zip(open_delivery_kinds().values(), (reading_files, weather_files, indicator_files))
-    meters, stations, releases = ingest_each(dict(deliveries), output)
+    kinds = open_delivery_kinds().values()
+    deliveries = dict(zip(kinds, (reading_files, weather_files, indicator_files)))
+    meters, stations, releases = ingest_each(deliveries, output)
     lists, known = settings.open_schema, settings.measures
 
     metered = [Measure(meters.kind.table, DEMAND, DEMAND, None)]
@@ -72,8 +72,8 @@ def discover_measures(
         Measure(stations.kind.table, header, f"weather_{n}", f"weather_{n}")
         for n, header in enumerate(_headers(stations, known.weather, lists.dropped_weather))
     ]
-    spark, found = grids.sparkSession, [*metered, *observed]
-    OutputFolder(spark, output).table("measures", partial(small_table, spark, found, _MEASURE_SCHEMA))
+    found = [*metered, *observed]
+    write_table(small_table(grids.sparkSession, found, _MEASURE_SCHEMA), f"{output}/measures")
 
     measures = Measures(
         readings=tuple(measure.alias for measure in metered),
@@ -92,16 +92,16 @@ def write_open_training_sets(discovery: Discovery, output: str) -> DataFrame:
     spark = sets.sparkSession
     origins = small_table(spark, discovery.measures, _MEASURE_SCHEMA).drop("alias")
     explained = spark.read.parquet(f"{output}/scaler").join(origins, "feature", "left")
-    OutputFolder(spark, output).table("feature_list", partial(explained.orderBy, "feature_no"))
+    write_table(explained.orderBy("feature_no"), f"{output}/feature_list")
     return sets
 
 
 def discovered_values(sets: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """One row per row of the training sets and discovered feature, which its header names."""
     cells = [
-        F.struct(F.lit(measure.source_name), F.lit(measure.header), F.col(measure.feature).alias("x"))
-        for measure in measures
-        if measure.feature
+        F.struct(F.lit(source_name), F.lit(header), F.col(feature).alias("value"))
+        for source_name, header, _, feature in measures
+        if feature
     ]
     named = F.array(*cells).cast("array<struct<source_name string, feature string, value double>>")
     return sets.select(*SERIES, "ts", "split", "target", F.inline(named)).select(
@@ -120,5 +120,5 @@ def _headers(loaded: LoadedFiles, known: Sequence[str], dropped: Sequence[str])
 
 
 def _spread(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    cells = {measure.alias: F.try_element_at(NUMBERS, F.lit(measure.header)) for measure in measures}
+    cells = {alias: F.try_element_at(NUMBERS, F.lit(header)) for _, header, alias, _ in measures}
     return rows.withColumns(cells).drop(NUMBERS)

@@ -1,5 +1,7 @@
 """The command line and its settings files."""
 
+import json
+import shutil
 from datetime import datetime
 from functools import partial
 
@@ -105,10 +107,41 @@ def test_a_refused_run_ends_with_its_reason(seasonal_tables, run, run_output):
         main(["forecast", "--tables", seasonal_tables, "--output", str(run_output)])
 
 
-def test_one_grid_is_forecast_from_its_three_files(spark, tmp_path, capsys):
+@pytest.fixture
+def single_trees(tmp_path) -> list[str]:
+    """Options for models of one tree each, and for the output folder `out`."""
+    models = "".join(f"[{name}]\ntrees = 1\nmax_depth = 2\n" for name in QUICK.models)
+    (tmp_path / "few.toml").write_text(f"{models}[tuning]\ndepths = [2, 1]\nlearning_rates = [0.5]")
+    return ["--preset=quick", f"--settings={tmp_path}/few.toml", f"--output={tmp_path}/out"]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "n_rows"),
+    [("tune", "candidates", 2), ("day-ahead", "accuracy_by_horizon", 48)],
+)
+def test_commands_that_train_write_their_reports(
+    spark, seasonal_tables, single_trees, tmp_path, command, table, n_rows
+):
+    main([command, "--tables", seasonal_tables, *single_trees])
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == n_rows
+
+
+def test_the_models_of_a_run_stay_in_service_against_worse_ones(
+    seasonal_tables, run, single_trees, tmp_path, capsys
+):
+    models = shutil.copytree(run.model_folder, tmp_path / "models")
+    inputs = ["--tables", seasonal_tables, f"--models={models}"]
+    main(["retrain", *inputs, "--cutoff=2024-01-08", *single_trees])
+    assert "version in service: first" in capsys.readouterr().out
+    assert (models / "in_service" / "20240108T000000").read_text() == "first"
+
+
+@pytest.fixture
+def three_files(tmp_path) -> list[str]:
+    """Options that name one grid's files. Its workbook has a column that no setting lists."""
     readings = seasonal_readings(1)
-    sheet = [["datetime", "demand_mw", "generation_mw"]]
-    sheet += [[row["ts"], row["demand_mw"], row["generation_mw"]] for row in readings]
+    sheet = [["datetime", "demand_mw", "generation_mw", "Spot price"]]
+    sheet += [[row["ts"], row["demand_mw"], row["generation_mw"], 7] for row in readings]
     weather = [["made-up site"], [], [], ["time", "temperature_2m (°C)"]]
     weather += [[row["ts"].isoformat(), temperature(row["ts"])] for row in readings]
     inputs = {
@@ -118,14 +151,27 @@ def test_one_grid_is_forecast_from_its_three_files(spark, tmp_path, capsys):
     }
     for name, payload in inputs.items():
         (tmp_path / name).write_bytes(payload)
-    options = [f"--{name.partition('.')[0]}={tmp_path / name}" for name in inputs]
-    main(["forecast-files", *options, "--preset=quick", f"--output={tmp_path}/out"])
+    return [f"--{name.partition('.')[0]}={tmp_path / name}" for name in inputs]
+
+
+def test_an_open_schema_gives_the_models_unlisted_columns(
+    spark, three_files, single_trees, tmp_path
+):
+    main(["forecast-files", "--open-schema", *three_files, *single_trees])
+    features = dict(tuples_of(spark.read.parquet(f"{tmp_path}/out/measures"), "header", "feature"))
+    scaler = json.loads((tmp_path / "out/models/encoding.json").read_text())["scaler"]
+    assert dict(zip(scaler["features"], scaler["means"]))[features["Spot price"]] == 7
+    assert features["generation_mw"] is None
+
+
+def test_one_grid_is_forecast_from_its_three_files(spark, three_files, tmp_path, capsys):
+    main(["forecast-files", *three_files, "--preset=quick", f"--output={tmp_path}/out"])
 
     assert "blend" in capsys.readouterr().out
     best = spark.read.parquet(f"{tmp_path}/out/best_forecasts")
     errors = best.selectExpr("avg(abs(actual_mw - predicted_mw))", "avg(abs(actual_mw - lag_mw))")
     assert errors.first()[0] < errors.first()[1] / 2
     summary = spark.read.parquet(f"{tmp_path}/out/profile/summary")
-    assert tuples_of(summary, "n_rows") == [(len(readings),)] * 2
+    assert tuples_of(summary, "n_rows") == [(len(seasonal_readings(1)),)] * 2
     for table in ("first_days", "error_histograms", "top_features", "feature_preview"):
         assert spark.read.parquet(f"{tmp_path}/out/{table}").count() > 0
