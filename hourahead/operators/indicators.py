@@ -18,11 +18,14 @@ from hourahead.operators.fill import fill_array_gaps
 from hourahead.operators.ordering import with_rank
 from hourahead.operators.skew import Lookup
 from hourahead.settings import Indicators
+from hourahead.storage.output import small_table
 
 _YEAR_COLUMN = re.compile(r"y([0-9]{4})|([0-9]+)")
 _ALIAS = re.compile(r"econ_[0-9]+")
 # The room that a name is given when a join is planned, in values of fixed width.
 _NAME_WIDTH = 64
+# Up to this many names are numbered in this process, which saves the jobs of a parallel sort.
+_FEW_NAMES = 2_000
 
 
 @dataclass(frozen=True)
@@ -95,8 +98,7 @@ def alias_indicators(values: DataFrame) -> DataFrame:
 
 def pivot_indicators(values: DataFrame) -> AnnualDimension:
     """One row per area and year that has any value, with the mean of each indicator's values."""
-    names = values.select("indicator_name").distinct()
-    legend = Lookup(_with_aliases(names), ["indicator_name"], _NAME_WIDTH)
+    legend = _legend(values.select("indicator_name").distinct())
     cells = legend.join(values).groupBy("area_id", "year", "position")
     means = cells.agg(F.avg("value").alias("mean"))
     # Each value is followed by nulls up to the next position that has one, so nothing is looked up.
@@ -122,7 +124,8 @@ def annual_indicators(
 def unpivot_dimension(annual: AnnualDimension) -> DataFrame:
     """The values of a yearly dimension as one row each, with `indicator_name` and `alias`."""
     cells = annual.rows.select("area_id", "year", F.posexplode("econ").alias("position", "value"))
-    named = Lookup(annual.legend, ["position"], _NAME_WIDTH).join(cells.where("value is not null"))
+    legend = Lookup(annual.legend, ["position"], _NAME_WIDTH, annual.width)
+    named = legend.join(cells.where("value is not null"))
     return named.select("area_id", "year", "indicator_name", "alias", "value")
 
 
@@ -142,6 +145,16 @@ def pack_indicators(df: DataFrame, after: str) -> DataFrame:
     return df.selectExpr(kept)
 
 
+def _legend(names: DataFrame) -> Lookup:
+    """The `position` and `alias` of each distinct name, of which there may be any number."""
+    found = sorted(name for (name,) in names.take(_FEW_NAMES + 1))
+    if len(found) > _FEW_NAMES:
+        return Lookup(_with_aliases(names), ["indicator_name"], _NAME_WIDTH)
+    rows = zip(found, range(len(found)), aliases_of(found))
+    few = small_table(names.sparkSession, rows, "indicator_name string, position int, alias string")
+    return Lookup(few, ["indicator_name"], _NAME_WIDTH, len(found))
+
+
 def _with_aliases(names: DataFrame) -> DataFrame:
     numbers = {"position": F.col("rank").cast("int"), "alias": F.format_string("econ_%d", "rank")}
     return with_rank(names, "indicator_name").withColumns(numbers).drop("rank")

@@ -38,13 +38,20 @@ class Lookup:
     """A dimension that is computed and counted once, to be joined without a hot key stalling it.
 
     It holds few rows per key, each of `width` fixed-width values; by default, one per column.
-    A small dimension is broadcast, and a large one is joined with salted keys.
+    A small dimension is broadcast, and a large one is joined with salted keys. Give `n_rows` for
+    one that is stored and counted already.
     """
 
-    def __init__(self, dimension: DataFrame, keys: Sequence[str], width: int | None = None):
-        self.rows = checkpoint(dimension)
+    def __init__(
+        self,
+        dimension: DataFrame,
+        keys: Sequence[str],
+        width: int | None = None,
+        n_rows: int | None = None,
+    ):
+        self.rows = checkpoint(dimension) if n_rows is None else dimension
         self.keys = list(keys)
-        self.n_rows = self.rows.count()
+        self.n_rows = self.rows.count() if n_rows is None else n_rows
         self.is_small = self.n_rows * (width or len(dimension.columns)) <= MAX_BROADCAST_CELLS
 
     def join(
