@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourahead.columns import SERIES
 from hourahead.functions.clock import TICK, block_number
 from hourahead.operators.evaluation import ACTUAL
-from hourahead.operators.selection import drop_incomplete_rows, with_column_once
+from hourahead.operators.selection import drop_incomplete_rows
 from hourahead.operators.skew import allow_skew_split
 
 
@@ -41,22 +41,10 @@ def forecast_intervals(
     in_blocks = rows.withColumn("_block", block_number(ts, lookback))
     times = in_blocks.groupBy(*block).agg(F.collect_set(ts).alias("_times"))
     pooled = times.join(_known_residuals(rows, residual, lookback, keys), block)
-    each_time = pooled.select(*keys, "_pool", F.explode("_times").alias("ts"))
-    known = F.filter("_pool", lambda entry: ts.between(entry["since"], entry["until"]))
-    histories = with_column_once(each_time, "_history", known)
-    size = F.aggregate("_history.count", F.lit(0).cast("long"), lambda total, n: total + n)
-    counted = with_column_once(histories, "n_history", size)
-
     # A decimal share keeps a position that should be whole from falling just beside its value.
-    position = (F.col("n_history") - 1) * F.lit((1 - Decimal(str(coverage))) / 2)
-    has_band = F.col("n_history") >= max(min_history, 1)
-    bands = counted.select(
-        *keys,
-        "ts",
-        "n_history",
-        F.when(has_band, _interpolate(F.col("_history"), position)).alias("_low"),
-        F.when(has_band, _interpolate(F.reverse("_history"), position)).alias("_high"),
-    )
+    tail = (1 - Decimal(str(coverage))) / 2
+    each_time = F.transform("_times", lambda time: _band(F.col("_pool"), time, tail, min_history))
+    bands = pooled.select(*keys, F.inline(each_time))
     return rows.join(allow_skew_split(bands), [*keys, "ts"], "left").select(
         *rows.columns,
         F.coalesce("n_history", F.lit(0)).alias("n_history"),
@@ -79,8 +67,31 @@ def _known_residuals(
     distinct = spans.where("residual is not null and since <= until").groupBy(spans.columns).count()
     blocks = F.sequence(*(block_number(F.col(end), lookback) for end in ("since", "until")))
     entries = F.collect_list(F.struct("residual", "since", "until", "count"))
-    by_block = distinct.withColumn("_block", F.explode(blocks)).groupBy(*keys, "_block")
-    return by_block.agg(F.sort_array(entries).alias("_pool"))
+    # Pools are small but costly to search, so adaptive execution must not merge their partitions.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_block = distinct.withColumn("_block", F.explode(blocks)).repartition(parts, *keys, "_block")
+    return by_block.groupBy(*keys, "_block").agg(F.sort_array(entries).alias("_pool"))
+
+
+def _band(pool: Column, time: Column, tail: Decimal, min_history: int) -> Column:
+    """The time's `n_history`, and the quantiles `_low` and `_high` that cut off each `tail`."""
+
+    def describe(history: Column) -> Column:
+        def with_size(size: Column) -> Column:
+            position, has_band = (size - 1) * F.lit(tail), size >= max(min_history, 1)
+            return F.struct(
+                time.alias("ts"),
+                size.alias("n_history"),
+                F.when(has_band, _interpolate(history, position)).alias("_low"),
+                F.when(has_band, _interpolate(F.reverse(history), position)).alias("_high"),
+            )
+
+        none = F.lit(0).cast("long")
+        return F.aggregate(history["count"], none, lambda total, n: total + n, with_size)
+
+    # As the only entry of an array, the history is filtered once however often it is used.
+    known = F.filter(pool, lambda entry: time.between(entry["since"], entry["until"]))
+    return F.transform(F.array(known), describe)[0]
 
 
 def _interpolate(entries: Column, position: Column) -> Column:
