@@ -1,12 +1,36 @@
 """Telling whether an input is still what an earlier result was built from."""
 
+import json
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourahead.session import concurrently
+from hourahead.storage import files
+
 _FILE_FACTS = ("file_path", "file_size", "file_modification_time")
 
 
+class StaleOutputError(RuntimeError):
+    """The output folder holds stages that were built from other inputs or settings."""
+
+
+def claim_output(tables: Sequence[DataFrame], output: str, settings: dict) -> None:
+    """Note what a run is made from, or check that a resumed run is made from the same."""
+    spark = tables[0].sparkSession
+    versions = concurrently(spark, (partial(version_of, table) for table in tables))
+    manifest = {"settings": settings, "inputs": versions}
+    path, wanted = f"{output}/run.json", json.dumps(manifest, indent=2, default=str)
+    found = files.read_text(spark, path)
+    if not found:
+        files.write_text(spark, path, wanted)
+    elif found != wanted:
+        raise StaleOutputError(f"{path} records other inputs or settings; use a new output folder")
+
+
 def version_of(table: DataFrame) -> str:
     """A short text that changes when the table does.
 

@@ -15,11 +15,12 @@ from hourahead.models import trees
 from hourahead.models.encoding import FeatureMismatchError
 from hourahead.operators.splits import SplitError
 from hourahead.plans import forecast
-from hourahead.plans.forecast import StaleOutputError, run_forecast
+from hourahead.plans.forecast import run_forecast
 from hourahead.plans.issue import issue_latest_forecasts
 from hourahead.plans.prepare import LabelledHours
 from hourahead.settings import QUICK
 from hourahead.sources.tables import RawTables
+from hourahead.storage.versions import StaleOutputError
 from tests.support.compare import assert_same_rows
 from tests.support.seasonal import FIRST_HOUR, HOURS, LEVELS
 from tests.support.tables import data_files, tuples_of, values_of
