@@ -18,6 +18,7 @@ from hourahead.llm.simhash import drop_near_copies
 from hourahead.llm.tables import read_table, tokenizer_path
 from hourahead.storage.output import OutputFolder
 from hourahead.storage.scratch import run_folder
+from hourahead.storage.versions import claim_output
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +61,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written as Parquet and read back, so a lost executor costs part of one stage at
     most. They go to subfolders of `output`, by default a new folder under `spark.checkpoint.dir`.
+    A run that is started again on the same `output` goes on after its last finished stage, and
+    raises `StaleOutputError` if the tables or the tokenizer's path have changed since.
     """
-    folder = OutputFolder(spark, output or run_folder(spark, "corpus_pipeline"))
     docs = read_table(spark, sf_dir, "documents")
+    if output:
+        tables = [docs, read_table(spark, sf_dir, "benchmark")]
+        claim_output(tables, output, {"tokenizer": tokenizer_path()})
+    folder = OutputFolder(spark, output or run_folder(spark, "corpus_pipeline"), resume=True)
     for name, stage in STAGES:
         docs = folder.table(name, partial(stage, spark, docs, sf_dir))
     return docs
