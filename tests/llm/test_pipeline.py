@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from hourahead.llm.tables import read_table
+from hourahead.storage.versions import StaleOutputError
 from tests.llm.support import assert_clashes_survive, with_clashes
 from tests.support.tables import frame
 
@@ -51,3 +52,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, clean, tmp_path)
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     result = run(spark, tmp_path, [], [])
     assert result.isEmpty() and "token_ids" in result.columns
+
+
+def test_a_stopped_run_resumes_at_its_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, folder):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.orderBy("doc_id").offset(1)
+
+    def resume():
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    with pytest.raises(InterruptedError):
+        run(spark, tmp_path, [(i, "text", None, None, None) for i in range(3)], [])
+    assert [row.doc_id for row in resume().collect()] == [2] and calls == [3, 2, 2]
+
+    item = frame(spark, "item_id bigint, text string", [(1, "new")])
+    item.write.parquet(f"{tmp_path}/benchmark.parquet", mode="append")
+    with pytest.raises(StaleOutputError):
+        resume()
