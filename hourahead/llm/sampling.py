@@ -35,10 +35,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
 def balanced_excerpts(examples: DataFrame, max_docs: int, n_chars: int) -> DataFrame:
     """The `label` and an `excerpt` of distinct texts, with `max_docs` shared evenly by the labels.
 
-    Every label is allowed one text at least. Null labels are ignored.
+    Null labels are ignored. If there are more labels than `max_docs`, the most frequent ones are
+    allowed one text each; of equally frequent ones, the first in sort order.
     """
-    counts = examples.where(F.isnotnull("label")).groupBy("label").count().collect()
-    share = max(1, max_docs // max(1, len(counts)))
+    labels = examples.where(F.isnotnull("label")).groupBy("label").count()
+    counts = labels.orderBy(F.desc("count"), "label").take(max_docs)
+    share = max_docs // max(1, len(counts))
     sizes = small_table(examples.sparkSession, counts, "label string, count long")
     drawn = examples.join(F.broadcast(sizes), "label").withColumn("draw", F.xxhash64("text"))
     thinned = drawn.where(_as_fraction(F.col("draw")) * F.col("count") < _SPARE * share)

@@ -62,3 +62,9 @@ def test_samples_are_bounded_and_do_not_depend_on_partitioning(spark):
     assert (labelled, excerpts) == samples(7)
     assert len(labelled) == 50 and {len(row.excerpt) for row in excerpts} == {30}
     assert [row.label for row in excerpts] == ["common"] * 20 + ["rare"] * 5
+
+
+def test_a_sample_stays_bounded_when_nearly_every_text_has_a_label_of_its_own(spark):
+    examples = spark.range(2_000).selectExpr("'text ' || id text", "string(least(id, 1500)) label")
+    labels = [row.label for row in balanced_excerpts(examples, 40, 30).collect()]
+    assert 39 <= len(labels) == len(set(labels)) <= 40
