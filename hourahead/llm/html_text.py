@@ -12,7 +12,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments are left out. Character references are decoded, white space inside a block becomes
     one space, and blocks are joined in page order by a blank line. Broken or cut-off markup is read
-    as far as it goes. The text is empty if `html` is null or empty, or holds no article. Of two
+    as far as it goes. The text is empty if `html` is null or empty, or holds no article. An
+    `article` or `main` element with a title and prose wins over longer text outside it, and of two
     containers that score the same, the earlier one wins.
     """
     return pages.withColumn("text", apply_kernel(lambda: main_texts, valid_text("html"), "string"))

@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 # Groups of element names from the HTML standard.
@@ -14,6 +15,7 @@ BLOCKS = HEADINGS | set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_MARKUP = "iframe noembed noframes noscript script style textarea title".split()
+_FORMATTING = {"b", "em", "font", "i", "strong", "u"}
 _IMPLIED = {"html", "head", "body"}
 # An element ends an open one of the first group, unless one of the second lies between them.
 _ENDS_OPEN = {
@@ -66,6 +68,33 @@ class Page:
     elements: list[Element] = field(default_factory=list)
     runs: list[Run] = field(default_factory=list)
 
+    @property
+    def root(self) -> Element:
+        """The element that holds all others."""
+        return self.elements[0]
+
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> Counter:
+        """For each element, the sum of the amounts in it and in its descendants."""
+        totals = Counter()
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in self.elements[:0:-1]:
+            if element in totals:
+                totals[element.parent] += totals[element]
+        return totals
+
+    def count(self, is_wanted: Callable[[Element], bool]) -> Counter:
+        """For each element, how many among it and its descendants are wanted."""
+        return self.totals((element, 1) for element in filter(is_wanted, self.elements))
+
+    def within(self, elements: Iterable[Element]) -> set[Element]:
+        """The elements with all their descendants."""
+        found = set(elements)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
 
 def parse(source: str) -> Page:
     """Read any text as HTML. Missing end tags are implied, and stray or cut-off tags ignored."""
@@ -119,6 +148,9 @@ class _Builder:
         self._current = element
 
     def end(self, name: str) -> None:
+        # In `<b><p>bold</b> plain</p>`, the paragraph goes on.
+        if name in _FORMATTING and self._depth_of_nearest([name]) < self._current.block.depth:
+            return
         self._close_nearest(HEADINGS if name in HEADINGS else [name])
         self._paragraph += name == "p"
 

@@ -5,58 +5,49 @@ its length and commas up to its ancestors, whose totals are discounted by their
 The best container is kept, with those of its siblings that read like part of it.
 """
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 
+from hourahead.llm.kernels.furniture import (
+    PROSE_CHARS,
+    furniture,
+    hints_at_content,
+    hints_at_margin,
+    is_article,
+    is_main,
+)
 from hourahead.llm.kernels.html_tree import BLOCKS, HEADINGS, Element, Page, Run, parse
 
-# Elements, ARIA roles, and words in classes and ids, that mark something other than an article.
-_FURNITURE_NAMES = set(
-    """aside audio button canvas dialog footer form header label menu nav object search select svg
-    template video""".split()
-)
-_FURNITURE_ROLES = set(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination paywall popup promo recommended related replies reply respond responses share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Words in classes and ids that mark an article, and those that start a class that tells a state.
-_ARTICLE_WORDS = set("article body content entry main post story text".split())
-_STATE_WORDS = set("category has is no tag with without".split())
 # Headings with which reader comments begin, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
-    r"\W*(\d+ )?(reader )?(comments?|responses|replies|kommentare|commentaires|comentarios)[\W\d]*"
-    r"|leave a (comment|reply)",
+    r"\W*(\d+ )?(reader )?(comments?|kommentare|commentaires|comentarios)[\W\d]*"
+    r"|(\d+|reader) (responses|replies)|(responses|replies) \(\d+\)|leave a (comment|reply)",
     re.IGNORECASE,
 )
 _SMALL_PRINT = re.compile(r"©|copyright\b|all rights reserved", re.IGNORECASE)
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = ",،、，"
+_FULL_STOPS = (".", "!", "?", "。")
 # Elements that arrange text inside an article, and so are never the article themselves.
 _TEXT_PARTS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # The shares of a paragraph's points that reach its container, that one's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_PROSE_CHARS = 100
 # What a container's points are multiplied by if it is an article, or if a name hints at that.
 _DECLARED_BONUS, _HINTED_BONUS = 3, 1.5
 _SIBLING_SHARE = 0.2
-# Comments and teasers keep this share of their points: they win only if the page has nothing else.
-_ENTRY_SHARE = 0.02
+# Comments, teasers and all outside a declared story keep this share of their points, so that they
+# win only if the page has next to nothing else.
+_OUTSIDER_SHARE = 0.02
 _MAX_BYLINES = 3
+# Entries that share no class are told from the parts of a layout only if they are this many.
+_MIN_UNNAMED_ENTRIES = 3
 _MENU_LINK_DENSITY = 0.6
 
 
@@ -65,6 +56,7 @@ class _Paragraph:
     text: str
     element: Element
     link_chars: int
+    number: int
 
 
 def main_texts(sources: pa.Array) -> pa.Array:
@@ -75,20 +67,24 @@ def main_texts(sources: pa.Array) -> pa.Array:
 def main_text(source: str) -> str:
     """The article's blocks in page order, with a blank line between them; empty if it has none."""
     page = parse(source)
-    removed = _with_descendants(page, _furniture(page))
+    removed = page.within(furniture(page))
     paragraphs = _paragraphs(run for run in page.runs if run.element not in removed)
     tree = _ScoredTree(page, _without_comments(page, paragraphs))
-    kept = _with_descendants(page, tree.article()) - _with_descendants(page, tree.menus())
+    article = page.within(tree.article())
+    kept = article - page.within([*tree.menus(), *tree.replies(article)])
     return "\n\n".join(paragraph.text for paragraph in tree.paragraphs if paragraph.element in kept)
 
 
 class _ScoredTree:
     def __init__(self, page: Page, paragraphs: list[_Paragraph]):
         self.page, self.paragraphs = page, paragraphs
-        self.chars = _totals(page, ((p.element, len(p.text)) for p in paragraphs))
-        self.link_chars = _totals(page, ((p.element, p.link_chars) for p in paragraphs))
-        self.n_paragraphs = _totals(page, ((p.element, 1) for p in paragraphs))
-        self.small_print = {p.element for p in paragraphs if _SMALL_PRINT.match(p.text)}
+        self.chars = page.totals((p.element, len(p.text)) for p in paragraphs)
+        self.link_chars = page.totals((p.element, p.link_chars) for p in paragraphs)
+        self.n_paragraphs = page.totals((p.element, 1) for p in paragraphs)
+        self.small_print = {p.element for p in paragraphs if _is_small_print(p)}
+        self.titles = page.totals((e, 1) for e in self.chars if e.name == "h1")
+        self.openings = _openings(paragraphs)
+        self.entries = self._entries()
 
         # An element that holds nothing but one other is the same container as that one.
         outermost, self.innermost, bonuses = {}, {}, Counter()
@@ -97,10 +93,8 @@ class _ScoredTree:
             outer = outermost[element] = outermost[element.parent] if is_all else element
             self.innermost[outer], bonuses[outer] = element, max(bonuses[outer], _bonus(element))
 
-        points, listed = Counter(), _with_descendants(page, self._entries())
-        for paragraph in paragraphs:
-            earned = _points(paragraph.text) * (1 - paragraph.link_chars / len(paragraph.text))
-            earned *= _ENTRY_SHARE if paragraph.element in listed else 1
+        points = Counter()
+        for paragraph, earned in self._earnings():
             container = self._container_of(paragraph)
             for share in _SHARES:
                 points[outermost[container]] += share * earned
@@ -117,45 +111,88 @@ class _ScoredTree:
             return []
         bar = _SIBLING_SHARE * self.scores[best]
         around, best = list(_lineage(self.innermost[best])), self._widen(best)
-        bounds = (e for e in around if _is_main(e) and self.chars[e] <= self.chars[best])
-        declared = next(filter(_is_declared, around), None) or next(bounds, None)
+        bounds = (e for e in around if is_main(e) and self.chars[e] <= self.chars[best])
+        declared = next(filter(is_article, around), None) or next(bounds, None)
         best = declared or best
         siblings = [e for e in self.page.elements if e.parent is best.parent and self.chars[e]]
         if declared:
             titles = [e for e in siblings[: siblings.index(best)] if e.name == "h1"]
             rest = [e for e in siblings if _look_alike(e, best) and self.scores[e] >= bar]
             return [best, *titles, *rest]
-        return [e for e in siblings if e is best or self._belongs(e, best, bar)]
+        parts = [e for e in siblings if e is best or self._belongs(e, best, bar)]
+        between = siblings[siblings.index(parts[0]) : siblings.index(parts[-1])]
+        return [*parts, *(element for element in between if element.name == "table")]
 
     def menus(self) -> list[Element]:
         """The blocks that hold little but links, and no prose."""
-        n_links = _totals(self.page, ((e, 1) for e in self.page.elements if e.name == "a"))
-        prose = (p for p in self.paragraphs if len(p.text) - p.link_chars > _PROSE_CHARS)
-        has_prose = _totals(self.page, ((p.element, 1) for p in prose))
+        n_links = self.page.count(lambda element: element.name == "a")
+        has_prose = self.page.totals((p.element, 1) for p in filter(_is_prose, self.paragraphs))
+        links = (p.element for p in self.paragraphs if p.link_chars == len(p.text))
+        buttons = {e for e in links if e.name == "div" and self.n_paragraphs[e] == 1}
         return [
             element
             for element, count in n_links.items()
             if element.name in BLOCKS
-            and count >= (3 if element.name == "p" else 2)
+            and (element in buttons or count >= (3 if element.name == "p" else 2))
             and self._link_density(element) > _MENU_LINK_DENSITY
             and not has_prose[element]
-            and not _is_declared(element)
+            and not is_article(element)
         ]
 
+    def replies(self, article: set[Element]) -> list[Element]:
+        """The entries that are comments even inside the `article`: they are signed, and end it."""
+        listed = self.page.within(self.entries)
+        prose = [p for p in self.paragraphs if _is_prose(p)]
+        has_prose = self.page.totals((p.element, 1) for p in prose)
+        own = [p for p in prose if p.element not in listed and p.element in article]
+        if sum(len(paragraph.text) for paragraph in own) <= PROSE_CHARS:
+            return []
+
+        def is_reply(entry: Element) -> bool:
+            opening = self.openings[entry]
+            is_signed = opening.link_chars > 0 and opening.element.name not in (*HEADINGS, "td")
+            return opening.number > own[-1].number and (is_signed or is_article(entry))
+
+        return [entry for entry in self.entries if has_prose[entry] and is_reply(entry)]
+
+    def _earnings(self) -> Iterable[tuple[_Paragraph, float]]:
+        """Each paragraph's points, less its share of link text and any discount for its place."""
+        declared = [element for element in self.chars if is_article(element) or is_main(element)]
+        texts = self.page.totals((p.element, 1) for p in filter(_is_prose, self.paragraphs))
+        story = self.page.within(e for e in declared if self.titles[e] and texts[e])
+        in_declared, listed = self.page.within(declared), self.page.within(self.entries)
+        for paragraph in self.paragraphs:
+            element = paragraph.element
+            if element in in_declared or not _is_small_print(paragraph):
+                earned = _points(paragraph.text) * (1 - paragraph.link_chars / len(paragraph.text))
+                is_outsider = element in listed or story and element not in story
+                yield paragraph, earned * (_OUTSIDER_SHARE if is_outsider else 1)
+
     def _entries(self) -> list[Element]:
-        """Like siblings that each have a byline or a linked title, as comments and teasers do."""
-        bylines = _totals(self.page, ((p.element, 1) for p in self.paragraphs if _is_byline(p)))
-        titles = _totals(self.page, ((e, 1) for e in self.chars if e.name == "h1"))
+        """Like siblings that each have a byline or a linked title, as comments and teasers do.
+
+        Comments follow what they are about, so before any prose only linked titles count.
+        """
+        bylines = self.page.totals((p.element, 1) for p in self.paragraphs if _is_byline(p))
+        first_prose = next((p.number for p in self.paragraphs if _is_prose(p)), math.inf)
         alike = defaultdict(list)
-        for element, n_paragraphs in self.n_paragraphs.items():
-            if n_paragraphs > 1 and ("class" in element.attributes or element.name == "li"):
-                alike[element.parent, element.name, element.attributes.get("class")].append(element)
+        for element in (e for e, count in self.n_paragraphs.items() if count > 1):
+            is_named = "class" in element.attributes or element.name in ("article", "li")
+            if is_named or _is_byline(self.openings[element]):
+                kind = element.parent, element.name, element.attributes.get("class")
+                alike[kind, 2 if is_named else _MIN_UNNAMED_ENTRIES].append(element)
+
+        def is_entry(element: Element) -> bool:
+            opening = self.openings[element]
+            is_placed = opening.number > first_prose or opening.link_chars > 0
+            return is_placed and 0 < bylines[element] <= _MAX_BYLINES
+
         return [
             element
-            for group in alike.values()
-            if len(group) > 1 and all(0 < bylines[each] <= _MAX_BYLINES for each in group)
+            for (_, least), group in alike.items()
+            if len(group) >= least and all(map(is_entry, group))
             for element in group
-            if not titles[element]
+            if not self.titles[element]
         ]
 
     def _container_of(self, paragraph: _Paragraph) -> Element:
@@ -173,13 +210,21 @@ class _ScoredTree:
         return best
 
     def _belongs(self, sibling: Element, best: Element, bar: float) -> bool:
-        if sibling in self.small_print:
+        if sibling in self.small_print or hints_at_margin(sibling):
             return False
-        if sibling.name in _TEXT_PARTS or sibling.name in ("header", "hgroup"):
+        is_title = self.n_paragraphs[sibling] == 1 and self.openings[sibling].element.name == "h1"
+        is_header = sibling.name in ("header", "hgroup") or is_title and hints_at_content(sibling)
+        if is_header or sibling.name in _TEXT_PARTS:
             return self._link_density(sibling) < _MENU_LINK_DENSITY
         if self._link_density(sibling) > _MENU_LINK_DENSITY / 2:
             return False
-        return self.scores[sibling] >= bar or _look_alike(sibling, best)
+        is_alike = _look_alike(sibling, best) or self._open_alike(sibling, best)
+        return is_alike or self.scores[sibling] >= bar
+
+    def _open_alike(self, one: Element, other: Element) -> bool:
+        """Whether both have the same tag and start with the same level of subheading."""
+        kinds = [(e.name, e.attributes, self.openings[e].element.name) for e in (one, other)]
+        return kinds[0] == kinds[1] and kinds[0][2] in HEADINGS - {"h1"}
 
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(1, self.chars[element])
@@ -190,23 +235,26 @@ def _points(text: str) -> float:
     return points * min(1, len(text) / _FULL_PARAGRAPH_CHARS)
 
 
-def _is_byline(paragraph: _Paragraph) -> bool:
-    is_label = paragraph.element.name not in _TEXT_PARTS and 2 * len(paragraph.text) < _PROSE_CHARS
-    return is_label or 2 * paragraph.link_chars > len(paragraph.text)
+def _is_prose(paragraph: _Paragraph) -> bool:
+    """Whether it is long or ends a sentence, apart from its links."""
+    n_plain = len(paragraph.text) - paragraph.link_chars
+    is_sentence = paragraph.text.endswith(_FULL_STOPS) and paragraph.element.name not in HEADINGS
+    return n_plain > (PROSE_CHARS // 10 if is_sentence else PROSE_CHARS)
 
 
-def _bonus(element: Element) -> float:
-    if _is_declared(element) or _is_main(element):
-        return _DECLARED_BONUS
-    return _HINTED_BONUS if _words(element) & _ARTICLE_WORDS else 1
+def _is_byline(paragraph: _Paragraph) -> bool:
+    is_label = paragraph.element.name not in _TEXT_PARTS and 2 * len(paragraph.text) < PROSE_CHARS
+    return is_label or 2 * paragraph.link_chars > len(paragraph.text)
 
 
-def _is_main(element: Element) -> bool:
-    return element.name == "main" or element.attributes.get("role") == "main"
+def _is_small_print(paragraph: _Paragraph) -> bool:
+    return len(paragraph.text) < 2 * PROSE_CHARS and bool(_SMALL_PRINT.match(paragraph.text))
 
 
-def _is_declared(element: Element) -> bool:
-    return element.name == "article" or element.attributes.get("role") == "article"
+def _bonus(element: Element) -> float:
+    if is_article(element) or is_main(element):
+        return _DECLARED_BONUS
+    return _HINTED_BONUS if hints_at_content(element) else 1
 
 
 def _look_alike(one: Element, other: Element) -> bool:
@@ -215,59 +263,26 @@ def _look_alike(one: Element, other: Element) -> bool:
     return kinds[0] == kinds[1] and (one.name in ("article", "section") or bool(kinds[0][1]))
 
 
-def _furniture(page: Page) -> list[Element]:
-    """The elements that are hidden, or that say they are no article and do not wrap the article."""
-    suspects = [element for element in page.elements if _looks_like_furniture(element)]
-    plain = ((run.element, len(run.text.strip())) for run in page.runs if not run.is_link)
-    chars = _totals(page, plain)
-    titles = _totals(page, ((e, 1) for e in page.elements if e.name in ("h1", "main")))
-    bodies = _totals(page, ((e, 1) for e in page.elements if e.name == "p"))
-    in_article = _with_descendants(page, filter(_is_declared, page.elements))
-
-    def is_spared(element: Element) -> bool:
-        if element.name == "header" or _words(element) & _FURNITURE_WORDS == {"header"}:
-            return element in in_article
-        is_most = 2 * chars[element] > chars[page.elements[0]]
-        return is_most and titles[element] > 0 and bodies[element] > 1
-
-    return [*filter(_is_hidden, page.elements), *(e for e in suspects if not is_spared(e))]
-
-
-def _looks_like_furniture(element: Element) -> bool:
-    if element.name in _FURNITURE_NAMES or element.attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    return element.name not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(_words(element))
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    return "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
-
-
-def _words(element: Element) -> set[str]:
-    """The words of the classes and id, but not what follows a word such as `has` in `has-menu`."""
-    found = set()
-    for name in ("class", "id"):
-        for value in element.attributes.get(name, "").split():
-            for word in map(str.lower, _NAME_WORD.findall(value)):
-                if word in _STATE_WORDS:
-                    break
-                found.add(word)
-    return found
-
-
 def _paragraphs(runs: Iterable[Run]) -> list[_Paragraph]:
     paragraphs = []
     for _, group in groupby(runs, lambda run: run.paragraph):
         parts = list(group)
         if text := " ".join("".join(run.text for run in parts).split()):
             linked = " ".join(" ".join(run.text for run in parts if run.is_link).split())
-            paragraphs.append(_Paragraph(text, parts[0].element.block, min(len(linked), len(text))))
+            n_linked = min(len(linked), len(text))
+            paragraphs.append(_Paragraph(text, parts[0].element.block, n_linked, len(paragraphs)))
     return paragraphs
 
 
+def _openings(paragraphs: list[_Paragraph]) -> dict[Element, _Paragraph]:
+    """The first paragraph in each element that has any."""
+    first = {}
+    for paragraph in paragraphs:
+        for element in takewhile(lambda each: each not in first, _lineage(paragraph.element)):
+            first[element] = paragraph
+    return first
+
+
 def _without_comments(page: Page, paragraphs: list[_Paragraph]) -> list[_Paragraph]:
     """Leave out a heading such as "3 comments" and all that follows it in the same container."""
     last_within = defaultdict(int)
@@ -286,25 +301,6 @@ def _without_comments(page: Page, paragraphs: list[_Paragraph]) -> list[_Paragra
     return kept
 
 
-def _totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
-    """For each element, the sum of the amounts in it and in its descendants."""
-    totals = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in page.elements[:0:-1]:
-        if element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _with_descendants(page: Page, elements: Iterable[Element]) -> set[Element]:
-    found = set(elements)
-    for element in page.elements:
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
 def _lineage(element: Element | None) -> Iterable[Element]:
     while element is not None:
         yield element

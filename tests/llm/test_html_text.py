@@ -19,8 +19,12 @@ A, B, C, D = (
     for name in "ABCD"
 )
 MENU = "".join(f'<li><a href="/{n}">Section number {n}, with a long name</a>' for n in range(9))
-CHATTER = "<p>Well, yes, no, maybe, I think, really, that this is, in a way, a remark.</p>" * 9
+REMARK = "<p>Well, yes, no, maybe, I think, really, that this is, in a way, a remark.</p>"
+CHATTER = REMARK * 9
 SIGNED = f'<div class="x7"><b>Someone</b> wrote:{CHATTER}</div>'
+REPLY = f'<div><div><a href="/ann">Ann</a> today</div>{REMARK}<a href="#">Reply</a></div>'
+TEASER = f'<article><h3><a href="/other">Another story</a></h3>{REMARK}</article>'
+BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p><p>{D}</p>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{MENU}</ul></nav>
@@ -49,6 +53,30 @@ LAYOUTS = {
     "comments by heading": f"""<div><p>{A}<p>{B}<p>{C}<p>{D}</div>
         <div><h3>9 Comments</h3>{CHATTER}</div>""",
     "comments by their form": f"<div><p>{A}<p>{B}<p>{C}<p>{D}</div><div>{SIGNED * 3}</div>",
+    "comments without classes": f"<div><div>{BODY}</div><div>{REPLY * 6}</div></div>",
+    "comments as inner articles": f"""<article>{BODY}<section>
+        <article><b>Ann</b>{REMARK}</article><article><b>Bo</b>{CHATTER}</article></section>""",
+    "teasers": f'<div><div class="story">{BODY}</div><div>{TEASER * 3}</div></div>',
+    "layout named after its sidebar": f"""<div class="content-sidebar-wrap">
+        <div class="content">{BODY}</div><div class="sidebar">{CHATTER}</div></div>""",
+    "article in such a layout": f"""<ul>{MENU}</ul><div class="layout sidebar-left">
+        <article>{BODY}</article><div class="sidebar">{REMARK}</div></div>""",
+    "layout without a sidebar": f'<div class="nosidebar"><div>{BODY}</div></div>',
+    "sidebar with named text": f"""<div>{BODY}</div>
+        <div class="sidebar"><div class="text">{CHATTER}</div></div>""",
+    "content in a form": f'<form><ul>{MENU}</ul><div id="content">{BODY}</div></form>',
+    "vague names": f"""<div><div class="alert">{REMARK}</div><div class="left-side">{BODY}</div>
+        <div class="side">{REMARK}</div></div>""",
+    "fused names": f"""<div><div class="cookiebar">{CHATTER}</div><div>{BODY}</div>
+        <div id="rightsidebar">{REMARK}</div><div class="sitefooter">{REMARK}</div></div>""",
+    "an advert that is one link": f"""<article><p>{A}<p>{B}</p>
+        <div><a href="/shop">Buy cheap shoes now</a></div><p>{C}<p>{D}</article>""",
+    "comments in the same container": f"<div>{BODY}{REPLY * 4}</div>",
+    "menu without an end tag": f"<nav><ul>{MENU}</ul><article>{BODY}</article>",
+    "post in a widget": f'<div class="widget"><div class="post">{BODY}</div></div>',
+    "widgets in an article": f"""<article><div class="page-widget"><p>{A}<p>{B}</div>
+        <div class="page-widget"><p>{C}<p>{D}</div></article>""",
+    "misnested tags": f"<article><b><p>{A[:9]}</b>{A[9:]}</p><p>{B}<p>{C}<p>{D}</article>",
     "hidden": f"""<p>{A}<p hidden>Unseen<p>{B}<span style="display: none">Unseen</span>
         <script>if (a < b) write("</p><p>Unseen")</script><!-- <p>Unseen --><p>{C}<p>{D}<a hre""",
 }
@@ -60,6 +88,63 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page).split("\n\n") == [A, B, C, D]
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<main><header><h1>Title</h1></header>{BODY}</main>",
+        f'<div class="post"><header><h1>Title</h1></header>{BODY}</div>',
+        f'<div><div class="entry-header"><h1>Title</h1></div><div class="entry">{BODY}</div></div>',
+        f'<article class="comments-open"><h1>Title</h1>{BODY}</article>',
+        f"<form><main><h1>Title</h1>{BODY}</main></form>",
+    ],
+    ids=["main", "post", "beside the text", "state in a class", "form"],
+)
+def test_the_title_of_the_story_stays_and_that_of_the_site_goes(story):
+    site = '<header><h1>Site</h1></header><div class="main-header"><h1>Motto</h1></div>'
+    page = f'{site}{story}<div id="comments">{CHATTER}</div>'
+    assert main_text(page).split("\n\n") == ["Title", A, B, C, D]
+
+
+def test_short_sections_and_tables_beside_the_best_container_stay():
+    page = f"""<div><div><h2>One</h2>{BODY}</div><table><tr><td>k<td>v</table>
+        <div><h2>Two</h2><p>Short.</div><div><h3>About us</h3><p>We write.</div></div>"""
+    assert main_text(page).split("\n\n") == ["One", A, B, C, D, "k", "v", "Two", "Short."]
+
+
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_a_declared_story_with_a_title_beats_any_longer_text_beside_it(name):
+    page = f"<div><{name}><h1>Title</h1><p>{A}</p></{name}><div><h3>About</h3>{CHATTER}</div></div>"
+    assert main_text(page).split("\n\n") == ["Title", A]
+
+
+def test_parts_with_bylines_or_linked_titles_are_not_taken_for_comments():
+    items = "".join(f'<div class="item"><h2><a href=x>It</a></h2><p>{t}</div>' for t in (B, C, D))
+    page = f"<article><h1>Title</h1><p>{A}<p>{A}</p>{items}</article><div>{REMARK}</div>"
+    assert main_text(page).split("\n\n") == ["Title", A, A, "It", B, "It", C, "It", D]
+    page = f"""<div><div class="col"><div>By Ann</div>{BODY}</div><div class="col"><div>Links</div>
+        <p><a href="/a">One</a></div></div><div><p>Made by us, with care.<p>Call us, soon.</div>"""
+    assert main_text(page).split("\n\n") == ["By Ann", A, B, C, D]
+
+
+def test_what_only_resembles_furniture_stays():
+    sources = ", ".join(f"<a href=x>the long source number {n}</a>" for n in range(3))
+    page = f"""<div><p>{A}<p>See {sources} for more.<blockquote><p>{B}<footer>Ann</footer>
+        </blockquote><table><tr class="header"><th>k<tr><td>v</table><h2>Responses</h2><p>{C}"""
+    cited = f"See {re.sub('<[^>]*>', '', sources)} for more."
+    assert main_text(page).split("\n\n") == [A, cited, B, "Ann", "k", "v", "Responses", C]
+
+
+def test_comments_in_code_are_part_of_the_article():
+    page = f'<article><p>{A}</p><pre>x = 1 <span class="comment"># one</span></pre></article>'
+    assert main_text(page).split("\n\n") == [A, "x = 1 # one"]
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    page = f"""<div><ul>{MENU}</ul></div><div class="sidebar">{CHATTER}</div><form>{REMARK}</form>
+        <div id="cookies"><div class="text">{REMARK}</div></div><div>&copy; 2020 Site</div>"""
+    assert main_text(page) == ""
+
+
 def test_a_page_of_nothing_but_comments_keeps_them():
     assert main_text(f"<ul>{MENU}</ul><div>{SIGNED * 3}</div>").count("a remark") == 27
 
