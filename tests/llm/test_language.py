@@ -14,6 +14,7 @@ from hourahead.llm.language import (
     language_spans,
     train_language_model,
 )
+from hourahead.llm.saved_models import load_model, save_model
 from hourahead.llm.tables import read_table
 from tests.llm.support import (
     ODD_ROWS,
@@ -92,6 +93,13 @@ def test_without_examples_nothing_is_identified_and_only_letterless_texts_go(spa
     assert identify_language(documents(spark, []), model).collect() == []
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    save_model(spark, model, f"{tmp_path}/model")
+    docs = numbered(spark, [prose("soft", 2), prose("hard", 50), "ae", None])
+    found = identify_language(docs, load_model(spark, f"{tmp_path}/model")).collect()
+    assert sorted(found) == sorted(identify_language(docs, model).collect())
+
+
 def test_held_out_sample_documents_are_identified(spark, sample_tables):
     truth = dict(read_table(spark, sample_tables, "documents").select("doc_id", "lang").collect())
     rows = queries.document_languages(spark, sample_tables).collect()

@@ -7,6 +7,7 @@ import pytest
 
 from hourahead.llm import queries
 from hourahead.llm.quality import score_quality, train_quality_model
+from hourahead.llm.saved_models import load_model, save_model
 from hourahead.llm.tables import read_table
 from tests.llm.support import (
     ODD_ROWS,
@@ -64,6 +65,12 @@ def test_the_least_text_is_enough_to_train_on(spark):
     assert tiny.judges and all(0 <= score <= 1 for score in scores_of(spark, tiny, ["good", "!!"]))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    save_model(spark, model, f"{tmp_path}/model")
+    loaded, texts = load_model(spark, f"{tmp_path}/model"), [text_of(0, 9, -1), text_of(1, 9, -1)]
+    assert scores_of(spark, loaded, texts) == scores_of(spark, model, texts)
+
+
 def test_held_out_sample_documents_are_told_apart_with_honest_scores(spark, large_sample_tables):
     labels = read_table(spark, large_sample_tables, "labels")
     scored = queries.quality_scores(spark, large_sample_tables).where("held_out")
