@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hourahead.operators.day_ahead import day_ahead_cases
 from hourahead.queries import cleaning, evaluation, features, joins, profiling
 from tests.support.plans import physical_plan
 
@@ -45,6 +46,13 @@ def test_the_asof_join_never_gathers_a_grid(spark, sample_tables):
     assert shuffles and all(len(keys) > 1 for keys in shuffles)
 
 
+def test_a_week_of_demand_is_not_copied_into_every_day_ahead_case(spark, sample_tables):
+    hours = features.lag_features(spark, sample_tables).selectExpr("*", "0 as is_weekend")
+    nodes = physical_plan(day_ahead_cases(hours)).split("\n\n")
+    (into_cases,) = (node for node in nodes if re.match(r"\(\d+\) Generate", node))
+    assert "_week#" not in into_cases
+
+
 def test_worst_hours_are_chosen_before_the_shuffle(spark, sample_tables):
     plan = physical_plan(evaluation.worst_forecast_hours(spark, sample_tables))
     assert "row_number(), 10, Partial" in plan
