@@ -187,3 +187,18 @@ def test_few_of_all_pairs_are_compared(monkeypatch, levels):
     rows = [(1, at(hour), load, load, 1 if hour % 2 else None) for hour, load in enumerate(loads)]
     assert len(search_tiles(rows, k=5)) == 5 * 5_000
     assert sum(compared) < 0.01 * 5_000**2
+
+
+def test_a_cell_whose_donors_share_a_tile_leaves_it_as_one_row_with_the_same_value(spark):
+    hourly = spark.range(300).selectExpr(
+        "1L as grid_id",
+        "timestamp_ntz '2024-01-01' + make_dt_interval(0, int(id)) as ts",
+        "if(id % 3 = 0, id % 7, 7 * sin(id)) as a",
+        "if(id % 10 = 0, null, cos(id)) as b",
+    )
+    imputer = KnnImputer(measures=["a", "b"])
+    prepared = imputer._prepare(hourly, ["b"], hourly.ts.isNotNull())
+    assert imputer._candidates(prepared, ["b"], settle=True).count() == 30
+    filled = dict(imputer.fill(hourly).select("ts", "b").collect())
+    estimated = imputer.estimates(hourly).select("ts", "value").collect()
+    assert len(estimated) == 30 and all(filled[ts] == value for ts, value in estimated)
