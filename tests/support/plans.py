@@ -2,8 +2,9 @@
 
 import contextlib
 import io
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -11,3 +12,16 @@ def physical_plan(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the action writes into shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

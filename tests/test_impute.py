@@ -14,6 +14,7 @@ from hourahead.kernels.neighbours import DonorSearch
 from hourahead.operators.impute import KnnImputer
 from hourahead.queries.cleaning import approx_knn_impute, knn_impute
 from tests.support.compare import assert_same_rows
+from tests.support.plans import bytes_shuffled
 from tests.support.tables import arrow_table, at, frame, tuples_of
 
 MEASURES = ("a", "b", "c")
@@ -202,3 +203,16 @@ def test_a_cell_whose_donors_share_a_tile_leaves_it_as_one_row_with_the_same_val
     filled = dict(imputer.fill(hourly).select("ts", "b").collect())
     estimated = imputer.estimates(hourly).select("ts", "value").collect()
     assert len(estimated) == 30 and all(filled[ts] == value for ts, value in estimated)
+
+
+def test_series_that_fit_in_one_tile_are_shuffled_once(spark):
+    hours = spark.range(40_000).selectExpr(
+        "id div 400 as grid_id",
+        "timestampadd(hour, id % 400, timestamp_ntz '2024-01-01') as ts",
+        "if(id % 400 = 7, null, sin(id)) as a",
+        "cos(id) as b",
+        "sqrt(id) as c",
+    )
+    once = bytes_shuffled(spark, hours.repartition("grid_id").toArrow)
+    estimates = KnnImputer(measures=MEASURES).estimates(hours)
+    assert 0 < bytes_shuffled(spark, estimates.collect) < 1.5 * once
