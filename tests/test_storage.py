@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hourahead.operators.totals import add_totals
+from hourahead.plans.prepare import LabelledHours
 from hourahead.storage import files, merging, scratch
 from hourahead.storage.merging import Manifest, MergeTable
 from hourahead.storage.output import OutputFolder
@@ -139,3 +140,14 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert Path(scratch.shared_folder(session("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session("yarn"))
+
+
+def test_checkpointed_hours_take_a_fraction_of_the_size_of_their_rows(spark):
+    def stored_files():
+        return {path for path in Path(scratch.shared_folder(spark)).rglob("*") if path.is_file()}
+
+    flags = (f"double(nullif(id % {n}, 1)) as x_{n}" for n in range(2, 22))
+    rows, before = spark.range(20_000).selectExpr("id", *flags), stored_files()
+    kept = LabelledHours(rows, []).checkpoint().rows
+    assert 0 < sum(path.stat().st_size for path in stored_files() - before) < 20_000 * 21 * 2
+    assert kept.orderBy("id").collect() == rows.collect()
