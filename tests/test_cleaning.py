@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hourahead.operators import fill
+from hourahead.operators import cleaning, fill, resample
 from hourahead.operators.cleaning import clean_demand, clean_readings
 from hourahead.operators.outliers import iqr_fences, mask_outliers
 from hourahead.operators.resample import resample_daily, resample_hourly
@@ -16,6 +16,7 @@ from hourahead.plans.prepare import write_clean_readings
 from hourahead.settings import Cleaning, Settings
 from hourahead.sources.tables import read_table
 from tests.support.compare import assert_same_rows
+from tests.support.plans import bytes_shuffled
 from tests.support.tables import at, demand_series, frame, tuples_of, values_of
 
 
@@ -105,3 +106,25 @@ def test_the_archive_is_whole_and_ordered_and_a_rerun_replaces_it(spark, awkward
     for file in files:
         order = [(row["grid_id"], row["ts"]) for row in pq.read_table(file).to_pylist()]
         assert order == sorted(order)
+
+
+def test_many_sparse_readings_are_cleaned_in_one_shuffle_beside_a_hot_series(spark, monkeypatch):
+    readings = spark.range(22_000).selectExpr(
+        "least(id div 400, 50) as grid_id",
+        "timestampadd(minute, if(id < 20000, id % 400 * 50, id), timestamp_ntz '2024-01-01') as ts",
+        "case when id % 97 = 0 then 900 when id % 31 > 0 then 100 + sin(id) end as demand_mw",
+        "if(id % 43 = 0, null, cos(id)) as a",
+        "sqrt(id) as b",
+    )
+    monkeypatch.setattr(resample, "_READINGS_PER_TASK", 4_000)
+
+    def cleaned():
+        return clean_readings(readings, measures=["demand_mw", "a", "b"]).toArrow()
+
+    once = bytes_shuffled(spark, readings.repartition("grid_id").toArrow)
+    assert 0 < bytes_shuffled(spark, cleaned) < 1.2 * once
+    assert len(resample.SeriesSizes.of(readings).hot) == 1
+
+    in_one_pass = cleaned()
+    monkeypatch.setattr(cleaning, "_can_search_whole", lambda *_: False)
+    assert_same_rows(in_one_pass, cleaned())
