@@ -1,14 +1,24 @@
 """How far the features of the test period have moved from those that models were trained on."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.operators.scaling import feature_array
+from hourahead.kernels.distributions import PIECE_SCHEMA, RANGE_SCHEMA, compare_range, count_values
 from hourahead.operators.splits import TEST, TRAIN, rows_of
 from hourahead.storage.output import small_table
-from hourahead.storage.scratch import checkpoint
+
+# A task sorts and counts the values of about this many rows at a time.
+_ROWS_PER_SORT = 150_000
+# A feature is cut into ranges that hold the values of about this many rows each.
+_ROWS_PER_RANGE = 1_000_000
+# The cuts come from a sample of so many rows per range, and of about so many cells at most.
+_SAMPLED_PER_RANGE = 50
+_MAX_SAMPLED_CELLS = 4_000_000
 
 
 def feature_drift(labelled: DataFrame, features: Sequence[str], margin: float = 1e-6) -> DataFrame:
@@ -20,72 +30,40 @@ def feature_drift(labelled: DataFrame, features: Sequence[str], margin: float =
     values, where trees can only repeat their outermost leaf. These three are null if either split
     has no value.
 
-    Each feature has a value for every row, so its distinct values are cut into ranges for as many
-    tasks. One row of totals per range is broadcast: at most one per partition and one per feature.
+    Tasks count their distinct values, which are shuffled once, in arrays, by feature and range of
+    values. The rows are read twice more to choose the ranges, so they should be stored.
     """
-    values = _distinct_values(labelled, features)
-    placed = values.join(F.broadcast(_range_totals(values)), ["position", "_range"])
-
-    in_order = Window.partitionBy("position", "_range").orderBy("x")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    train_share, test_share = (
-        F.try_divide(F.col(f"{split}_below") + F.sum(split).over(so_far), f"n_{split}")
-        for split in (TRAIN, TEST)
+    values = rows_of(labelled, TRAIN, TEST).selectExpr(
+        f"split = '{TRAIN}' as is_train",
+        *(f"double(`{name}`) as x_{position}" for position, name in enumerate(features)),
     )
-    x = F.col("x")
-    step = F.coalesce(F.lead(x).over(in_order), "next_x", x) - x
-    strips = placed.withColumn("area", F.abs(train_share - test_share) * step)
+    count = partial(count_values, _cuts(values.drop("is_train")), _ROWS_PER_SORT)
+    pieces = values.mapInArrow(count, PIECE_SCHEMA).groupBy("position", "range_no")
+    ranges = pieces.applyInArrow(lambda found: compare_range(margin, found), RANGE_SCHEMA)
 
-    train_mean, test_mean = (
-        F.try_divide(F.sum(x * F.col(split)), F.sum(split)) for split in (TRAIN, TEST)
-    )
-    is_outside = (F.col("lowest") - x > margin) | (x - F.col("highest") > margin)
-    n_outside = F.sum(F.when(is_outside, F.col(TEST)).otherwise(0))
-    figures = strips.groupBy("position").agg(
-        F.sum(TRAIN).alias("n_train"),
-        F.sum(TEST).alias("n_test"),
-        (test_mean - train_mean).alias("mean_shift"),
-        F.sum("area").alias("distance"),
-        F.when(F.count("area") > 0, n_outside).alias("n_outside"),
+    n_train, n_test = F.sum("n_train"), F.sum("n_test")
+    shift = F.try_divide(F.sum("test_sum"), n_test) - F.try_divide(F.sum("train_sum"), n_train)
+    has_both = (n_train > 0) & (n_test > 0)
+    figures = ranges.groupBy("position").agg(
+        n_train.alias("n_train"),
+        n_test.alias("n_test"),
+        shift.alias("mean_shift"),
+        F.when(has_both, F.sum("area")).alias("distance"),
+        F.when(has_both, F.sum("n_outside")).alias("n_outside"),
     )
     listed = small_table(labelled.sparkSession, enumerate(features), "position int, feature string")
     named = listed.join(figures, "position", "left").drop("position")
     return named.fillna(0, ["n_train", "n_test"])
 
 
-def _distinct_values(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each value `x` of the feature at a `position`, its count in each split, and its `_range`.
-
-    The ranges come from a sample, so they are stored: a retried task might cut them otherwise.
-    """
-    cell = F.posexplode("unscaled").alias("position", "x")
-    arrays = rows_of(labelled, TRAIN, TEST).select("split", feature_array(features))
-    cells = arrays.select("split", cell).where("x is not null")
-    counts = (F.count_if(F.col("split") == split).alias(split) for split in (TRAIN, TEST))
-    ranged = cells.groupBy("position", "x").agg(*counts).repartitionByRange("position", "x")
-    return checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-
-
-def _range_totals(values: DataFrame) -> DataFrame:
-    """What each range needs to know about the other ranges of its feature."""
-    trained_on = F.when(F.col(TRAIN) > 0, F.col("x"))
-    ranges = values.groupBy("position", "_range").agg(
-        *(F.sum(split).alias(split) for split in (TRAIN, TEST)),
-        F.min("x").alias("first_x"),
-        F.min(trained_on).alias("lowest"),
-        F.max(trained_on).alias("highest"),
-    )
-    feature = Window.partitionBy("position")
-    in_order = feature.orderBy("_range")
-    return ranges.select(
-        "position",
-        "_range",
-        *(F.sum(split).over(feature).alias(f"n_{split}") for split in (TRAIN, TEST)),
-        *(
-            (F.sum(split).over(in_order) - F.col(split)).alias(f"{split}_below")
-            for split in (TRAIN, TEST)
-        ),
-        F.lead("first_x").over(in_order).alias("next_x"),
-        F.min("lowest").over(feature).alias("lowest"),
-        F.max("highest").over(feature).alias("highest"),
-    )
+def _cuts(values: DataFrame) -> list[np.ndarray]:
+    """Where each column is cut into ranges. This only spreads the work: any cuts are exact."""
+    n_rows, width = values.count(), len(values.columns)
+    n_ranges = math.ceil(n_rows / _ROWS_PER_RANGE)
+    if n_ranges <= 1 or not width:
+        return [np.empty(0)] * width
+    wanted = min(n_ranges * _SAMPLED_PER_RANGE, _MAX_SAMPLED_CELLS / width, n_rows)
+    sample = values.sample(wanted / n_rows, seed=0).toArrow()
+    in_order = (np.sort(column.drop_null().to_numpy()) for column in sample.columns)
+    step = math.ceil(wanted / n_ranges)
+    return [np.unique(found[step::step]) for found in in_order]
