@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -151,3 +152,11 @@ def test_checkpointed_hours_take_a_fraction_of_the_size_of_their_rows(spark):
     kept = LabelledHours(rows, []).checkpoint().rows
     assert 0 < sum(path.stat().st_size for path in stored_files() - before) < 20_000 * 21 * 2
     assert kept.orderBy("id").collect() == rows.collect()
+
+
+def test_checkpointed_measures_are_smaller_than_in_a_plain_table(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("round(5000 * sin(id), 1) as demand_mw")
+    rows.write.parquet(str(tmp_path / "plain"))
+    (plain,) = (tmp_path / "plain").glob("*.parquet")
+    (kept,) = scratch.checkpoint_columns(rows).inputFiles()
+    assert Path(urlparse(kept).path).stat().st_size < 0.95 * plain.stat().st_size
